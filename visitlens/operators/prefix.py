@@ -64,49 +64,60 @@ def _combine(how: str, a: Column, b: Column) -> Column:
     return F.least(a, b)
 
 
-def prefix_aggregate(
+def prefix_aggregates(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column],
     buckets: Sequence[Column],
-    value: Column,
+    values: dict[str, Column],
     how: str,
-    name: str,
     inclusive: bool = True,
 ) -> DataFrame:
-    """Add ``name``: the running ``how`` (sum, max or min) of ``value``.
-
-    The running aggregate covers the rows of the same key that come before the
-    row in ``order`` (and the row itself when ``inclusive``). ``order`` must be
-    total within a key. For ``max`` and ``min`` NULL values are skipped; for
-    ``sum`` an empty prefix gives 0.
+    """Add one running ``how`` (sum, max or min) column per entry of ``values``.
+
+    Each running aggregate covers the rows of the same key that come before
+    the row in ``order`` (and the row itself when ``inclusive``). Rows that tie
+    in ``order`` are taken in an arbitrary order, so callers either use a total
+    order or make ties harmless. For ``max`` and ``min`` NULL values are
+    skipped; for ``sum`` an empty prefix gives 0. All values share the same
+    shuffles.
     """
-    prepared = _prepare(df, keys, buckets).withColumn("__v", value)
+    prepared = _prepare(df, keys, buckets)
+    tmp = {name: f"__v_{i}" for i, name in enumerate(values)}
+    for name, col in values.items():
+        prepared = prepared.withColumn(tmp[name], col)
     bucket_order = F.col(_BUCKET).asc_nulls_first()
 
-    per_bucket = prepared.groupBy(_BUCKET).agg(_agg(how, F.col("__v")).alias("__bv"))
-    earlier_buckets = (
-        per_bucket.withColumn(_GROUP, F.col(f"{_BUCKET}.{_GROUP}"))
-        .withColumn(
-            "__before",
-            _agg(how, F.col("__bv")).over(
-                Window.partitionBy(_GROUP).orderBy(bucket_order).rowsBetween(Window.unboundedPreceding, -1)
-            ),
-        )
-        .select(_BUCKET, "__before")
+    per_bucket = prepared.groupBy(_BUCKET).agg(
+        *[_agg(how, F.col(t)).alias(f"{t}_b") for t in tmp.values()]
+    )
+    earlier = Window.partitionBy(_GROUP).orderBy(bucket_order).rowsBetween(Window.unboundedPreceding, -1)
+    earlier_buckets = per_bucket.withColumn(_GROUP, F.col(f"{_BUCKET}.{_GROUP}")).select(
+        _BUCKET, *[_agg(how, F.col(f"{t}_b")).over(earlier).alias(f"{t}_before") for t in tmp.values()]
     )
 
     end = Window.currentRow if inclusive else -1
-    local = prepared.withColumn(
-        "__local",
-        _agg(how, F.col("__v")).over(
-            Window.partitionBy(_BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
-        ),
-    )
-    out = local.join(earlier_buckets, on=_BUCKET, how="inner").withColumn(
-        name, _combine(how, F.col("__before"), F.col("__local"))
-    )
-    return out.drop(_GROUP, _BUCKET, "__v", "__before", "__local")
+    within = Window.partitionBy(_BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
+    local = prepared.select("*", *[_agg(how, F.col(t)).over(within).alias(f"{t}_local") for t in tmp.values()])
+    out = local.join(earlier_buckets, on=_BUCKET, how="inner")
+    for name, t in tmp.items():
+        out = out.withColumn(name, _combine(how, F.col(f"{t}_before"), F.col(f"{t}_local")))
+    drop = [_GROUP, _BUCKET] + [c for t in tmp.values() for c in (t, f"{t}_before", f"{t}_local")]
+    return out.drop(*drop)
+
+
+def prefix_aggregate(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column],
+    buckets: Sequence[Column],
+    value: Column,
+    how: str,
+    name: str,
+    inclusive: bool = True,
+) -> DataFrame:
+    """Add ``name``: the running ``how`` of ``value``; see :func:`prefix_aggregates`."""
+    return prefix_aggregates(df, keys, order, buckets, {name: value}, how, inclusive)
 
 
 def ordinal(

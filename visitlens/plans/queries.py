@@ -11,9 +11,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from visitlens.operators import engagement, retention, usage, visits as visit_ops
+from visitlens.operators import (
+    approx,
+    calendar,
+    courses,
+    engagement,
+    intervals,
+    profiles,
+    quality,
+    retention,
+    usage,
+    visits as visit_ops,
+)
 from visitlens.plans import dashboards
-from visitlens.sources.tables import load_bookings, load_visits
+from visitlens.sources.tables import load_bookings, load_terms, load_visits
 
 
 def service_active_days(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -140,3 +151,91 @@ def tutoring_delay(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def multi_subject_students(spark: SparkSession, source_dir: str) -> DataFrame:
     return dashboards.multi_subject_students(usage.cross_subject_usage(load_visits(spark, source_dir)))
+
+
+def term_over_term_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    return calendar.term_over_term_retention(load_visits(spark, source_dir), load_terms(spark, source_dir))
+
+
+def new_vs_returning(spark: SparkSession, source_dir: str) -> DataFrame:
+    return calendar.new_vs_returning(load_visits(spark, source_dir), load_terms(spark, source_dir))
+
+
+def term_calendar_conformance(spark: SparkSession, source_dir: str) -> DataFrame:
+    return calendar.term_calendar_conformance(load_visits(spark, source_dir), load_terms(spark, source_dir))
+
+
+def weekly_usage_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return calendar.weekly_usage_trend(load_visits(spark, source_dir))
+
+
+def weekday_hour_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    return calendar.weekday_hour_load(load_visits(spark, source_dir))
+
+
+def busiest_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    return calendar.busiest_days(load_visits(spark, source_dir))
+
+
+def top_courses_per_term(spark: SparkSession, source_dir: str) -> DataFrame:
+    return courses.top_courses_per_term(load_visits(spark, source_dir))
+
+
+def course_cohort_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    return courses.course_cohort_matrix(load_visits(spark, source_dir))
+
+
+def course_communities(spark: SparkSession, source_dir: str) -> DataFrame:
+    return courses.course_communities(load_visits(spark, source_dir))
+
+
+def course_catalog_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return courses.course_catalog_conflicts(load_visits(spark, source_dir), load_bookings(spark, source_dir))
+
+
+def overlapping_visits(spark: SparkSession, source_dir: str) -> DataFrame:
+    return intervals.overlapping_visits(load_visits(spark, source_dir))
+
+
+def peak_concurrency(spark: SparkSession, source_dir: str) -> DataFrame:
+    return intervals.peak_concurrency(load_visits(spark, source_dir))
+
+
+def sessionize_visits(spark: SparkSession, source_dir: str) -> DataFrame:
+    return intervals.sessionize_visits(load_visits(spark, source_dir))
+
+
+def visit_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.visit_quality_report(load_visits(spark, source_dir))
+
+
+def normalized_visits(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.normalized_visits(load_visits(spark, source_dir))
+
+
+def booking_visit_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.booking_visit_reconciliation(load_visits(spark, source_dir), load_bookings(spark, source_dir))
+
+
+def student_term_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiles.student_term_profile(load_visits(spark, source_dir))
+
+
+def service_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiles.service_transitions(load_visits(spark, source_dir))
+
+
+def approx_students_per_week(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_students_per_week(load_visits(spark, source_dir))
+
+
+def approx_visit_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_visit_quantiles(load_visits(spark, source_dir))
+
+
+def approx_top_courses(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_top_courses(load_visits(spark, source_dir))
+
+
+def stratified_audit_sample(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.stratified_audit_sample(load_visits(spark, source_dir))
