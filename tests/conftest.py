@@ -1,3 +1,5 @@
+import tempfile
+
 import pytest
 
 from visitlens.session import local_session
@@ -5,6 +7,7 @@ from visitlens.session import local_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session(cores=4, shuffle_partitions=8, app="visitlens-tests")
+    warehouse = tempfile.mkdtemp(prefix="visitlens-warehouse-")
+    session = local_session(cores=4, shuffle_partitions=8, app="visitlens-tests", warehouse_dir=warehouse)
     yield session
     session.stop()

@@ -10,6 +10,7 @@ keep their documented defaults here.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from visitlens.operators import (
     approx,
@@ -23,8 +24,10 @@ from visitlens.operators import (
     usage,
     visits as visit_ops,
 )
-from visitlens.plans import dashboards
-from visitlens.sources.tables import load_bookings, load_terms, load_visits
+from visitlens.plans import dashboards, jobs
+from visitlens.sources import exports
+from visitlens.sources.tables import load_bookings, load_terms, load_visit_lines, load_visits
+from visitlens.streaming import final
 
 
 def service_active_days(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -239,3 +242,71 @@ def approx_top_courses(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stratified_audit_sample(spark: SparkSession, source_dir: str) -> DataFrame:
     return approx.stratified_audit_sample(load_visits(spark, source_dir))
+
+
+def ingest_visit_exports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The typed visit rows of the export lines (no table is written)."""
+    return exports.ingest_visit_exports(load_visit_lines(spark, source_dir))
+
+
+def visit_line_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    return exports.visit_line_rejects(load_visit_lines(spark, source_dir))
+
+
+def stream_visit_exports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Final content of the streamed visit log, without its load-time column."""
+    return final.accepted_lines(load_visit_lines(spark, source_dir)).select(*exports.INGEST_COLUMNS)
+
+
+def streaming_daily_service_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return final.daily_service_counts(load_visit_lines(spark, source_dir))
+
+
+def streaming_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    return final.live_segments(load_visit_lines(spark, source_dir))
+
+
+def streaming_late_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return final.late_lines(load_visit_lines(spark, source_dir))
+
+
+def streaming_replay_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    return exports.streaming_replay_dedup(load_visit_lines(spark, source_dir))
+
+
+def streaming_active_students(spark: SparkSession, source_dir: str) -> DataFrame:
+    return final.active_students(load_visit_lines(spark, source_dir))
+
+
+def build_segments_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Save the segments table (replacing it) and return its rows."""
+    return jobs.build_segments_table(load_visits(spark, source_dir))
+
+
+def build_enriched_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Save segments, then enriched bookings read against the saved segments."""
+    jobs.build_segments_table(load_visits(spark, source_dir))
+    return jobs.build_enriched_bookings(spark, load_bookings(spark, source_dir))
+
+
+def dashboard_datasets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write every dashboard dataset in one run; rows per dataset."""
+    return jobs.write_dashboard_datasets(load_visits(spark, source_dir), load_bookings(spark, source_dir))
+
+
+def refresh_term_outputs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Save the visit history and its outputs, then refresh the latest calendar term.
+
+    The corrected export of that term is the term's rows of the ingested
+    export lines; it replaces the term's visits and every output that
+    depends on them is recomputed.
+    """
+    visits = load_visits(spark, source_dir)
+    bookings = load_bookings(spark, source_dir)
+    history = jobs.save_visit_history(visits)
+    jobs.save_term_outputs(history, bookings)
+    latest = (
+        load_terms(spark, source_dir).orderBy(F.col("starts_on").desc()).select("term").limit(1).first()["term"]
+    )
+    corrected = exports.ingest_visit_exports(load_visit_lines(spark, source_dir))
+    return jobs.refresh_term(spark, corrected, latest, bookings)

@@ -18,7 +18,12 @@ JOB_CONF = {
 }
 
 
-def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: str = "visitlens") -> SparkSession:
+def local_session(
+    cores: int = 8,
+    shuffle_partitions: int | None = None,
+    app: str = "visitlens",
+    warehouse_dir: str | None = None,
+) -> SparkSession:
     """A local session for tests, development and single-machine timing.
 
     The Spark UI stays off. A checkpoint folder is set only when the session
@@ -31,6 +36,8 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: st
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions or cores))
         .config("spark.driver.memory", "8g")
     )
+    if warehouse_dir:
+        builder = builder.config("spark.sql.warehouse.dir", warehouse_dir)
     for key, value in JOB_CONF.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
