@@ -108,8 +108,8 @@ def mark_resends(lines: DataFrame) -> DataFrame:
     per distinct text instead of the text itself. Correct when lines arrive in
     load order across micro-batches, as export files do.
     """
-    content = lines.where(~is_skipped("line"))
-    return content.groupBy(F.sha2("line", 256)).applyInPandasWithState(
+    content = lines.where(~is_skipped("line")).withColumn("__text_key", F.sha2("line", 256))
+    return content.groupBy("__text_key").applyInPandasWithState(
         _mark_resends, MARKED_SCHEMA, RESEND_STATE, "append", GroupStateTimeout.NoTimeout
     )
 
