@@ -18,6 +18,7 @@ from visitlens.operators import (
     courses,
     engagement,
     intervals,
+    models,
     profiles,
     quality,
     retention,
@@ -310,3 +311,15 @@ def refresh_term_outputs(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     corrected = exports.ingest_visit_exports(load_visit_lines(spark, source_dir))
     return jobs.refresh_term(spark, corrected, latest, bookings)
+
+
+def usage_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.usage_clusters(load_visits(spark, source_dir))
+
+
+def return_next_term_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.return_next_term_model(load_visits(spark, source_dir), "Fall 2021", "Spring 2022")
+
+
+def weekly_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.weekly_demand_forecast(load_visits(spark, source_dir), load_terms(spark, source_dir))
