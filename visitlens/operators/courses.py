@@ -43,18 +43,35 @@ def top_courses_per_term(visits: DataFrame, top: int = 5, study_service: str = S
     return ranked.where(F.col("rank") <= top).select("term", "course", "students", F.col("rank").cast("int"))
 
 
-def course_pairs(taken: DataFrame) -> DataFrame:
+def course_pairs(taken: DataFrame, block: int = 64) -> DataFrame:
     """Students per (term, course_a, course_b) with course_a < course_b.
 
-    The join is on a NULL-safe (term, student) struct, so a NULL term is one
-    term. Each student-term contributes the pairs of its own distinct courses, so the
-    output is bounded by the course catalog squared per term. A student with
-    many courses is a hot join key; adaptive execution splits that partition of
-    the self-join across tasks.
+    Each student-term's distinct courses are numbered in code-point order and
+    cut into blocks of at most ``block`` courses. A pair is formed by joining
+    block ``i`` of a student-term with its block ``j >= i`` on the NULL-safe
+    (term, student, i, j) struct, so every pair is made exactly once and no
+    join key carries more than ``block`` squared pairs: a student-term with
+    thousands of courses (the shared walk-in account) is spread over many
+    tasks instead of one. A student-term with at most ``block`` courses is one
+    block and is not copied. The numbering window runs over one student-term's
+    distinct courses, bounded by the course catalog.
     """
-    key = F.struct("term", "student_id").alias("__k")
-    a = taken.select(key, "term", F.col("course").alias("course_a"))
-    b = taken.select(key, F.col("course").alias("course_b"))
+    k = F.struct("term", "student_id")
+    numbered = taken.select(
+        "term",
+        "student_id",
+        "course",
+        F.floor((F.row_number().over(Window.partitionBy(k).orderBy("course")) - 1) / block).alias("__blk"),
+        F.ceil(F.count(F.lit(1)).over(Window.partitionBy(k)) / block).alias("__nblk"),
+    )
+    a = numbered.select(
+        "term", "student_id", F.col("course").alias("course_a"), F.col("__blk").alias("__i"),
+        F.explode(F.sequence(F.col("__blk"), F.col("__nblk") - 1)).alias("__j"),
+    ).select("term", F.struct("term", "student_id", "__i", "__j").alias("__k"), "course_a")
+    b = numbered.select(
+        "term", "student_id", F.col("course").alias("course_b"), F.col("__blk").alias("__j"),
+        F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("__blk"))).alias("__i"),
+    ).select(F.struct("term", "student_id", "__i", "__j").alias("__k"), "course_b")
     return (
         a.join(b, on="__k", how="inner")
         .where(F.col("course_a") < F.col("course_b"))

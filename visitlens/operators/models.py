@@ -259,12 +259,13 @@ def tutoring_weeks(visits: DataFrame, terms: DataFrame, study_service: str = STU
     The week comes from the calendar (``starts_on`` and ``ends_on``), not the
     recorded week number, so mis-recorded weeks do not move a visit. Weeks
     without visits appear with 0 for every service seen in the term. The
-    calendar has one row per term, so its joins are broadcast-sized.
+    calendar has one row per term, so adaptive execution broadcasts it after
+    measuring it.
     """
     calendar = terms.select("term", "starts_on", "ends_on", "weeks")
     kept = distinct_visits(visits.where(is_tutoring_service("service", study_service)))
     dated = (
-        kept.join(F.broadcast(calendar), on="term", how="inner")
+        kept.join(calendar, on="term", how="inner")
         .where(F.col("visit_date").between(F.col("starts_on"), F.col("ends_on")))
         .withColumn("week", (F.floor(F.datediff("visit_date", "starts_on") / 7) + 1).cast("int"))
         .where(F.col("week") <= F.col("weeks"))
@@ -273,7 +274,7 @@ def tutoring_weeks(visits: DataFrame, terms: DataFrame, study_service: str = STU
     grid = (
         counts.select("term", "service")
         .distinct()
-        .join(F.broadcast(calendar.select("term", "weeks")), on="term", how="inner")
+        .join(calendar.select("term", "weeks"), on="term", how="inner")
         .select("term", "service", F.explode(F.sequence(F.lit(1), F.col("weeks"))).alias("week"), "weeks")
     )
     return grid.join(counts, on=["term", "service", "week"], how="left").select(
