@@ -18,7 +18,7 @@ from visitlens.operators import engagement, retention, usage
 from visitlens.plans import dashboards
 from visitlens.schema import STUDY_SERVICE, VISIT_COLUMNS
 from visitlens.sources import exports
-from visitlens.sources.tables import materialize, read_table
+from visitlens.sources.tables import materialize, read_table, replace_partition
 
 SEGMENTS_TABLE = "segments"
 ENRICHED_TABLE = "enriched"
@@ -163,12 +163,7 @@ def refresh_term(
     term.
     """
     fresh = corrected.where(F.col("term") == term).select(*VISIT_COLUMNS).checkpoint(eager=True)
-    (
-        fresh.select(*spark.table(visits_table).columns)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .insertInto(visits_table)
-    )
+    replace_partition(fresh, visits_table, "term", term)
     history = spark.table(visits_table).select(*VISIT_COLUMNS)
     term_rows = history.where(F.col("term") == term)
     term_bookings = bookings.where(F.col("term") == term)
@@ -176,10 +171,7 @@ def refresh_term(
     for name, build in PER_TERM_OUTPUTS.items():
         out = build(term_rows, term_bookings)
         table = prefix + name
-        ordered = out.select(*spark.table(table).columns)
-        ordered.checkpoint(eager=True).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).insertInto(table)
+        replace_partition(out.checkpoint(eager=True), table, "term", term)
         counts.append(spark.table(table).where(F.col("term") == term).agg(F.count(F.lit(1)).alias("rows"))
                       .select(F.lit(name).alias("output"), "rows"))
     for name, build in CROSS_TERM_OUTPUTS.items():

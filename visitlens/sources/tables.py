@@ -100,6 +100,28 @@ def materialize(
     return df.sparkSession.table(name)
 
 
+def replace_partition(df: DataFrame, table: str, column: str, value: str) -> None:
+    """Replace the rows of one partition (``column = value``) of a saved table.
+
+    Rows of ``df`` must all have ``column = value``. Other partitions are left
+    as they are: the insert runs with dynamic partition overwrite, which
+    rewrites only the partitions that the written rows fall in. When ``df`` is
+    empty the partition is dropped, so stale rows cannot survive a refresh.
+    """
+    spark = df.sparkSession
+    if df.isEmpty():
+        literal = "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({column} = {literal})")
+        return
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "dynamic")
+    try:
+        df.select(*spark.table(table).columns).write.mode("overwrite").insertInto(table)
+    finally:
+        spark.conf.set(key, previous)
+
+
 def read_table(spark: SparkSession, name: str) -> DataFrame:
     """Read a table saved by an earlier step."""
     return spark.table(name)
