@@ -111,42 +111,33 @@ def course_links(
     return linked.select("course_a", "course_b").distinct()
 
 
-def connected_components(
-    nodes: DataFrame,
-    edges: DataFrame,
-    max_rounds: int = 100,
-    checkpoint_every: int = 5,
-) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Smallest reachable node label for every node, by min-label propagation.
 
     ``nodes`` has a column ``node``; ``edges`` has ``src`` and ``dst``
     (undirected). Each round every node takes the smallest label among itself
-    and its neighbours: one join and one grouped ``min``. The loop stops when
-    no label changes; that check is one small count per round. The lineage is
-    cut by checkpointing every few rounds so that a lost executor recomputes
-    at most those rounds.
+    and its neighbours: one join and one grouped ``min`` that also keeps the
+    node's previous label, so the stop test (no label went down) reads the
+    round's result without another join. Every round is checkpointed: the
+    labels hold one row per node, so the write is small, a lost executor
+    recomputes at most one round, and the lineage never grows.
     """
     both = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.distinct().checkpoint(eager=True)
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint(eager=True)
-    for round_no in range(1, max_rounds + 1):
+    for _ in range(max_rounds):
         offered = both.join(labels.withColumnRenamed("node", "src"), on="src", how="inner").select(
-            F.col("dst").alias("node"), "label"
-        )
-        updated = (
-            labels.union(offered).groupBy("node").agg(F.min("label").alias("label"))
+            F.col("dst").alias("node"), "label", F.lit(False).alias("__own")
         )
-        if round_no % checkpoint_every == 0:
-            updated = updated.checkpoint(eager=True)
-        changed = (
-            updated.alias("u")
-            .join(labels.alias("l"), "node")
-            .where(F.col("u.label") != F.col("l.label"))
-            .limit(1)
-            .count()
+        rounds = (
+            labels.select("node", "label", F.lit(True).alias("__own"))
+            .union(offered)
+            .groupBy("node")
+            .agg(F.min("label").alias("label"), F.min(F.when(F.col("__own"), F.col("label"))).alias("__before"))
+            .checkpoint(eager=True)
         )
-        labels = updated
-        if changed == 0:
+        labels = rounds.select("node", "label")
+        if rounds.where(F.col("label") < F.col("__before")).isEmpty():
             break
     return labels
 
