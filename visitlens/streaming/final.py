@@ -12,15 +12,14 @@ from pyspark.sql import functions as F
 
 from visitlens.functions.labels import is_study, segment_label
 from visitlens.schema import STUDY_SERVICE
-from visitlens.sources.exports import INGEST_COLUMNS, parse_lines, resend_origins
+from visitlens.sources.exports import INGEST_COLUMNS, mark_resends, parse_lines
 from visitlens.streaming.feed import late_line_view
 
 
 def accepted_lines(lines: DataFrame) -> DataFrame:
     """Valid, non-re-sent lines, typed, with their load time."""
-    parsed = parse_lines(lines).where(F.col("reason").isNull())
-    resent = resend_origins(lines).select("line_id")
-    return parsed.join(resent, on="line_id", how="left_anti").select(*INGEST_COLUMNS, "loaded_ts")
+    kept = mark_resends(lines).where(F.col("original_line_id").isNull()).select(*lines.columns)
+    return parse_lines(kept).where(F.col("reason").isNull()).select(*INGEST_COLUMNS, "loaded_ts")
 
 
 def daily_service_counts(lines: DataFrame, close_days: int = 8) -> DataFrame:
