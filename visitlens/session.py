@@ -8,13 +8,19 @@ from pyspark.sql import SparkSession
 
 # Settings every job expects: adaptive execution (runtime coalescing, skew-join
 # splitting, broadcast only when a side's measured size is under the
-# threshold), wall-clock timestamps pinned to UTC, and ANSI casts.
+# threshold), wall-clock timestamps pinned to UTC, ANSI casts, and streaming
+# state kept in RocksDB (off the JVM heap, checkpointed incrementally), since
+# the re-send state holds one entry per distinct export line ever seen.
 JOB_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
