@@ -28,7 +28,8 @@ def read_typed(spark: SparkSession, path: str, schema: StructType, fmt: str = "p
     """Read Parquet or CSV with a declared schema.
 
     CSV files are read with a header line and an empty field as NULL; the
-    four-letter text ``NULL`` stays text, as the visit log expects.
+    four-letter text ``NULL`` stays text and edge spaces are kept, as the
+    visit log expects (analyses compare text exactly).
     """
     reader = spark.read.schema(schema)
     if fmt == "parquet":
@@ -40,6 +41,8 @@ def read_typed(spark: SparkSession, path: str, schema: StructType, fmt: str = "p
             .option("dateFormat", "yyyy-MM-dd")
             .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
             .option("nullValue", "")
+            .option("ignoreLeadingWhiteSpace", "false")
+            .option("ignoreTrailingWhiteSpace", "false")
             .csv(path)
         )
     raise ValueError(f"unsupported format: {fmt}")
