@@ -182,3 +182,18 @@ i AS (
   UNION ALL SELECT term, 'text_null_on_tutoring' FROM r
             WHERE subject = 'NULL' AND service IS DISTINCT FROM '{STUDY_SERVICE}')
 SELECT term, "check", CAST(count(*) AS BIGINT) AS rows FROM i GROUP BY ALL"""
+
+# White space as Java's Unicode-aware ``\s`` sees it, written for RE2.
+_SPACE = r"[\t\n\x0B\f\r\x{85}\p{Z}]"
+
+
+def _sql_normal(col: str, lower: bool) -> str:
+    value = f"lower({col})" if lower else col
+    trimmed = f"regexp_replace(nfc_normalize({value}), '^{_SPACE}+|{_SPACE}+$', '', 'g')"
+    return f"regexp_replace({trimmed}, '{_SPACE}+', ' ', 'g') AS {col}"
+
+
+NORMALIZED_VISITS_SQL = "SELECT " + ", ".join(
+    _sql_normal(c, c in ("mode", "service")) if c in ("mode", "service", "subject", "course", "course_title") else c
+    for c in VISIT_COLUMNS
+) + " FROM visits"
