@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from visitlens.functions.labels import is_study, segment_label
 from visitlens.schema import STUDY_SERVICE
-from visitlens.sources.exports import INGEST_COLUMNS, mark_resends, parse_lines
+from visitlens.sources.exports import ACCEPTED_LINES_CTES, INGEST_COLUMNS, mark_resends, parse_lines
 from visitlens.streaming.feed import late_line_view
 
 
@@ -73,3 +73,42 @@ def active_students(lines: DataFrame) -> DataFrame:
     return file_first.join(firsts, on="source_file", how="left").select(
         "source_file", "lines", F.coalesce("new_students", F.lit(0)).cast("bigint").alias("new_students")
     )
+
+
+# Reference SQL of each view's final state, over ``visit_lines``.
+
+STREAMING_LATE_LINES_SQL = ACCEPTED_LINES_CTES + """
+SELECT line_id, source_file, student_id, visit_date, loaded_ts,
+       CAST(date_diff('day', visit_date, CAST(loaded_ts AS DATE)) AS INTEGER) AS days_late
+FROM accepted
+WHERE visit_date IS NOT NULL AND loaded_ts >= CAST(visit_date + INTERVAL 8 DAY AS TIMESTAMP)
+"""
+
+STREAMING_DAILY_SERVICE_COUNTS_SQL = ACCEPTED_LINES_CTES + """
+SELECT visit_date, service, count(*) AS visits
+FROM accepted
+WHERE visit_date IS NOT NULL AND loaded_ts < CAST(visit_date + INTERVAL 8 DAY AS TIMESTAMP)
+GROUP BY visit_date, service
+"""
+
+STREAMING_SEGMENTS_SQL = ACCEPTED_LINES_CTES + f"""
+SELECT student_id, term,
+       CASE WHEN bool_or(service IS NOT DISTINCT FROM '{STUDY_SERVICE}')
+                 AND bool_or(service IS DISTINCT FROM '{STUDY_SERVICE}') THEN 'Studying and Tutoring'
+            WHEN bool_or(service IS DISTINCT FROM '{STUDY_SERVICE}') THEN 'Only Tutoring'
+            ELSE 'Only Studying' END AS segment
+FROM accepted GROUP BY student_id, term
+"""
+
+STREAMING_ACTIVE_STUDENTS_SQL = ACCEPTED_LINES_CTES + """,
+files AS (SELECT source_file, count(*) AS lines, min(loaded_ts) AS first_ts FROM accepted GROUP BY source_file),
+firsts AS (
+  SELECT student_id, arg_min(f.source_file, (f.first_ts, f.source_file)) AS first_file
+  FROM (SELECT DISTINCT student_id, source_file FROM accepted WHERE student_id IS NOT NULL) a
+  JOIN files f USING (source_file)
+  GROUP BY student_id
+)
+SELECT f.source_file, f.lines, CAST(count(s.student_id) AS BIGINT) AS new_students
+FROM files f LEFT JOIN firsts s ON s.first_file = f.source_file
+GROUP BY f.source_file, f.lines
+"""
