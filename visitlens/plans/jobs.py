@@ -35,6 +35,11 @@ def build_segments_table(
     )
 
 
+# What the two saved tables hold, as plain SQL over ``visits`` and ``bookings``.
+BUILD_SEGMENTS_TABLE_SQL = f"SELECT term, student_id, segment FROM ({engagement.ENGAGEMENT_SEGMENTS_SQL})"
+BUILD_ENRICHED_BOOKINGS_SQL = engagement.ENRICH_WITH_SEGMENTS_SQL
+
+
 def build_enriched_bookings(
     spark: SparkSession,
     bookings: DataFrame,
