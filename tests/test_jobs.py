@@ -62,3 +62,19 @@ def test_refresh_one_term_equals_full_recompute(spark):
         assert _bag(saved) == _bag(expected), name
     reported = {r.output for r in report.collect()}
     assert reported == set(jobs.PER_TERM_OUTPUTS) | set(jobs.CROSS_TERM_OUTPUTS)
+
+
+def test_export_ingest_reruns_add_no_duplicates(spark):
+    from visitlens.sources import exports
+    from visitlens.sources.tables import load_visit_lines
+
+    lines = load_visit_lines(spark, data_dir("sf0.001"))
+    first_files = lines.select("source_file").distinct().orderBy("source_file").limit(3)
+    early = lines.join(first_files, on="source_file", how="left_semi")
+    jobs.ingest_exports(spark, early, table="t_log", quarantine="t_quarantine")
+    for _ in range(2):
+        got = jobs.ingest_exports(spark, lines, table="t_log", quarantine="t_quarantine", only_new=True)
+    cols = exports.INGEST_COLUMNS
+    assert _bag(got.select(*cols)) == _bag(exports.ingest_visit_exports(lines).select(*cols))
+    quarantined = spark.table("t_quarantine").select("line_id", "reason")
+    assert _bag(quarantined) == _bag(exports.visit_line_rejects(lines).select("line_id", "reason"))

@@ -75,7 +75,7 @@ def ingest_exports(
         fresh.select(*spark.table(table).columns).write.mode("append").insertInto(table)
         known = spark.table(quarantine).select("line_id") if catalog.tableExists(quarantine) else None
         new_rejects = rejects if known is None else rejects.join(known, on="line_id", how="left_anti")
-        new_rejects.checkpoint(eager=True).write.mode("append").saveAsTable(quarantine)
+        materialize(new_rejects.checkpoint(eager=True), quarantine, mode="append")
     else:
         materialize(rows, table, partition_by=["term"])
         materialize(rejects, quarantine)

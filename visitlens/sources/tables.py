@@ -93,10 +93,14 @@ def materialize(
     """Save a query result as a catalog table and return a scan of it.
 
     The default ``overwrite`` makes a rerun replace the table instead of
-    failing or appending. Reading the table back cuts the lineage, so later
-    steps restart from the saved files if an executor is lost.
+    failing or appending. The files go to ``<warehouse>/<name>`` as an
+    external table, so a rerun in a new session whose catalog has forgotten
+    the table still replaces the files instead of refusing a non-empty
+    location. Reading the table back cuts the lineage, so later steps restart
+    from the saved files if an executor is lost.
     """
-    writer = df.write.mode(mode).format("parquet")
+    location = df.sparkSession.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/" + name
+    writer = df.write.mode(mode).format("parquet").option("path", location)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(name)
