@@ -197,3 +197,47 @@ NORMALIZED_VISITS_SQL = "SELECT " + ", ".join(
     _sql_normal(c, c in ("mode", "service")) if c in ("mode", "service", "subject", "course", "course_title") else c
     for c in VISIT_COLUMNS
 ) + " FROM visits"
+
+
+def no_show_rates(reconciled: DataFrame, terms: DataFrame) -> DataFrame:
+    """Booked student-days, no-shows and walk-ins per term, service and calendar week.
+
+    Takes the output of :func:`booking_visit_reconciliation` (one row per
+    student, term, day and service) and counts its statuses per calendar week
+    of the term (from ``starts_on``; days outside the term's dates are left
+    out). ``no_show_rate`` is no-shows over booked student-days. The calendar
+    has one row per term, so adaptive execution broadcasts it after measuring.
+    """
+    calendar = terms.select("term", "starts_on", "ends_on")
+    dated = (
+        reconciled.join(calendar, on="term", how="inner")
+        .where(F.col("visit_date").between(F.col("starts_on"), F.col("ends_on")))
+        .withColumn("week", (F.floor(F.datediff("visit_date", "starts_on") / 7) + 1).cast("int"))
+    )
+    counted = dated.groupBy("term", "service", "week").agg(
+        F.sum((F.col("booked") > 0).cast("bigint")).alias("booked_days"),
+        F.sum((F.col("status") == "no_show").cast("bigint")).alias("no_shows"),
+        F.sum((F.col("status") == "walk_in").cast("bigint")).alias("walk_ins"),
+    )
+    return counted.withColumn(
+        "no_show_rate",
+        F.when(F.col("booked_days") > 0, F.col("no_shows") / F.col("booked_days")),
+    )
+
+
+NO_SHOW_RATES_SQL = f"""
+WITH r AS ({BOOKING_VISIT_RECONCILIATION_SQL}),
+d AS (
+  SELECT r.*, CAST(floor(datediff('day', t.starts_on, r.visit_date) / 7) + 1 AS INTEGER) AS week
+  FROM r JOIN terms t ON r.term = t.term
+  WHERE r.visit_date BETWEEN t.starts_on AND t.ends_on
+)
+SELECT term, service, week,
+       CAST(sum(CASE WHEN booked > 0 THEN 1 ELSE 0 END) AS BIGINT) AS booked_days,
+       CAST(sum(CASE WHEN status = 'no_show' THEN 1 ELSE 0 END) AS BIGINT) AS no_shows,
+       CAST(sum(CASE WHEN status = 'walk_in' THEN 1 ELSE 0 END) AS BIGINT) AS walk_ins,
+       CASE WHEN sum(CASE WHEN booked > 0 THEN 1 ELSE 0 END) > 0
+            THEN sum(CASE WHEN status = 'no_show' THEN 1 ELSE 0 END)
+                 / sum(CASE WHEN booked > 0 THEN 1 ELSE 0 END) END AS no_show_rate
+FROM d GROUP BY term, service, week
+"""

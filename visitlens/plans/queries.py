@@ -323,3 +323,8 @@ def return_next_term_model(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def weekly_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     return models.weekly_demand_forecast(load_visits(spark, source_dir), load_terms(spark, source_dir))
+
+
+def booking_no_show_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    reconciled = quality.booking_visit_reconciliation(load_visits(spark, source_dir), load_bookings(spark, source_dir))
+    return quality.no_show_rates(reconciled, load_terms(spark, source_dir))
