@@ -72,6 +72,7 @@ def prefix_aggregates(
     values: dict[str, Column],
     how: str,
     inclusive: bool = True,
+    keep_buckets: bool = False,
 ) -> DataFrame:
     """Add one running ``how`` (sum, max or min) column per entry of ``values``.
 
@@ -81,8 +82,16 @@ def prefix_aggregates(
     order or make ties harmless. For ``max`` and ``min`` NULL values are
     skipped; for ``sum`` an empty prefix gives 0. All values share the same
     shuffles.
+
+    With ``keep_buckets`` the result keeps its key and bucket columns, and is
+    left hash-partitioned by the bucket. A later call on that result (with the
+    same keys and buckets) reuses them instead of building new ones, so its
+    per-bucket aggregate and window need no shuffle of the full data: only the
+    one-row-per-bucket side moves. Chained running aggregates, where one
+    depends on another, use this.
     """
-    prepared = _prepare(df, keys, buckets)
+    reuse = _GROUP in df.columns and _BUCKET in df.columns
+    prepared = df if reuse else _prepare(df, keys, buckets)
     tmp = {name: f"__v_{i}" for i, name in enumerate(values)}
     for name, col in values.items():
         prepared = prepared.withColumn(tmp[name], col)
@@ -102,7 +111,9 @@ def prefix_aggregates(
     out = local.join(earlier_buckets, on=_BUCKET, how="inner")
     for name, t in tmp.items():
         out = out.withColumn(name, _combine(how, F.col(f"{t}_before"), F.col(f"{t}_local")))
-    drop = [_GROUP, _BUCKET] + [c for t in tmp.values() for c in (t, f"{t}_before", f"{t}_local")]
+    drop = [c for t in tmp.values() for c in (t, f"{t}_before", f"{t}_local")]
+    if not keep_buckets:
+        drop += [_GROUP, _BUCKET]
     return out.drop(*drop)
 
 
@@ -115,9 +126,10 @@ def prefix_aggregate(
     how: str,
     name: str,
     inclusive: bool = True,
+    keep_buckets: bool = False,
 ) -> DataFrame:
     """Add ``name``: the running ``how`` of ``value``; see :func:`prefix_aggregates`."""
-    return prefix_aggregates(df, keys, order, buckets, {name: value}, how, inclusive)
+    return prefix_aggregates(df, keys, order, buckets, {name: value}, how, inclusive, keep_buckets)
 
 
 def ordinal(
