@@ -10,8 +10,9 @@ travel as one block. Equal windows have equal anchors at equal places, so:
 * any other block is cut into smaller blocks and compared again, down to
   single windows.
 
-Exact copies are folded into one text first, and blocks are counted with
-partial aggregates, so a group of copies of any size never meets in one task.
+Exact copies are folded into one text first, and equal blocks within each chunk
+of text into one row, so what meets in one task for a very frequent passage is a
+row per chunk, not a row per occurrence. Each level is shuffled once.
 """
 
 from __future__ import annotations
@@ -21,14 +22,14 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitlens.llm import symbols
 
 #: Identify a text by its content: 96 bits.
 KEY = ["key_a", "key_b"]
-BLOCK = "core long, whole long, key_a long, key_b long, anchor int, first int, n int"
+BLOCK = "core long, whole long, key_a long, key_b long, anchor int, first int, n int, weight int"
 
 Encoder = Callable[[bytes], np.ndarray]
 
@@ -63,6 +64,21 @@ def _whole(names: np.ndarray, size: int, first: np.ndarray, end: np.ndarray) ->
     return symbols.paired(symbols.paired(names[first], names[(first + last) // 2]), names[last])
 
 
+def _folded(rows: pd.DataFrame) -> pd.DataFrame:
+    """Let one of several equal blocks stand for all.
+
+    It carries their number as its weight. The others are known to be repeated
+    and get weight 0 and a core of their own, which spreads them evenly.
+    """
+    core, whole = rows["core"].to_numpy(), rows["whole"].to_numpy()
+    order = np.lexsort((whole, core))
+    new = np.append(True, (np.diff(core[order]) != 0) | (np.diff(whole[order]) != 0))
+    weight = np.zeros(len(rows), dtype=np.int32)
+    weight[order[new]] = np.diff(np.append(np.flatnonzero(new), len(rows)))
+    place = symbols.paired(rows["key_a"].to_numpy().view(np.uint64), (rows["anchor"].to_numpy().astype(np.int64) << 32 | rows["first"].to_numpy()).view(np.uint64))
+    return rows.assign(core=np.where(weight > 0, core, place.view(np.int64)), weight=weight)
+
+
 def _runs(encode: Encoder, window: int, seed: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     """Blocks of consecutive windows with the same anchor."""
     size = 1 << (window.bit_length() - 1)
@@ -83,11 +99,11 @@ def _runs(encode: Encoder, window: int, seed: int) -> Callable[[Iterator[pd.Data
                 place = (n * (4 * window) + at - first).astype(np.uint64)
                 whole = symbols.paired(_whole(names[size], size, first, first + n - 1 + window), place)
                 of, moved = owner[piece[first]], (offset - begin[:-1])[piece[first]]
-                yield pd.DataFrame({
+                yield _folded(pd.DataFrame({
                     "core": names[seed][at].view(np.int64), "whole": whole.view(np.int64),
                     "key_a": key_a[of], "key_b": key_b[of],
                     "anchor": (at + moved).astype(np.int32), "first": (first + moved).astype(np.int32), "n": n.astype(np.int32),
-                })
+                }))
 
     return run
 
@@ -133,10 +149,10 @@ def _cut(encode: Encoder, window: int, block: int) -> Callable[[Iterator[pd.Data
                 parts.append(one(body, opened).assign(key_a=key_a, key_b=key_b))
                 rows += len(parts[-1])
                 if rows > 200_000:
-                    yield pd.concat(parts)
+                    yield _folded(pd.concat(parts))
                     parts, rows = [], 0
             if parts:
-                yield pd.concat(parts)
+                yield _folded(pd.concat(parts))
 
     return run
 
@@ -150,17 +166,16 @@ def repeated_blocks(texts: DataFrame, encode: Encoder, window: int, seed: int, b
     found: DataFrame | None = None
     level = texts.mapInPandas(_runs(encode, window, seed), BLOCK)
     for block in (*blocks, 0):
-        again = level.groupBy("core").agg(F.count(F.lit(1)).alias("n_core")).where("n_core > 1").select("core")
-        alive = level.join(again, "core")
-        same = alive.groupBy("core", "whole").agg(F.count(F.lit(1)).alias("n_whole"), F.min(F.struct(*KEY, "anchor", "first", "n")).alias("one"))
-        twice = alive.join(same.where("n_whole > 1").select("core", "whole"), ["core", "whole"]).select(*KEY, "first", "n")
+        same_core, same_whole = Window.partitionBy("core"), Window.partitionBy("core", "whole")
+        place = F.struct(*KEY, "first")
+        judged = level.withColumns({"low": F.min("whole").over(same_core), "high": F.max("whole").over(same_core)})
+        judged = judged.withColumns({"times": F.sum("weight").over(same_whole), "one": F.min(F.when(F.col("weight") > 0, place)).over(same_whole)})
+        twice = judged.where("weight = 0 or times > 1").select(*KEY, "first", "n")
         found = twice if found is None else found.unionByName(twice)
-        if not block:
-            break
-        mixed = same.groupBy("core").agg(F.count(F.lit(1)).alias("n_same")).where("n_same > 1").select("core")
-        opened = same.join(mixed, "core").select("core", "one.*")
-        opened = opened.groupBy(*KEY).agg(F.collect_list(F.struct("core", "anchor", "first", "n")).alias("opened"))
-        level = texts.join(opened.hint("shuffle_hash"), KEY).mapInPandas(_cut(encode, window, block), BLOCK)
+        if block:
+            opened = judged.where((F.col("weight") > 0) & (F.col("low") != F.col("high")) & (F.col("one") == place))
+            opened = opened.groupBy(*KEY).agg(F.collect_list(F.struct("core", "anchor", "first", "n")).alias("opened"))
+            level = texts.join(opened.hint("shuffle_hash"), KEY).mapInPandas(_cut(encode, window, block), BLOCK)
     return found
 
 
