@@ -168,9 +168,9 @@ def repeated_blocks(texts: DataFrame, encode: Encoder, window: int, seed: int, b
     for block in (*blocks, 0):
         same_core, same_whole = Window.partitionBy("core"), Window.partitionBy("core", "whole")
         place = F.struct(*KEY, "first")
-        judged = level.withColumns({"low": F.min("whole").over(same_core), "high": F.max("whole").over(same_core)})
+        judged = level.repartition("core").withColumns({"low": F.min("whole").over(same_core), "high": F.max("whole").over(same_core)})
         judged = judged.withColumns({"times": F.sum("weight").over(same_whole), "one": F.min(F.when(F.col("weight") > 0, place)).over(same_whole)})
-        twice = judged.where("weight = 0 or times > 1").select(*KEY, "first", "n")
+        twice = judged.where("weight = 0 or times > 1").select(*KEY, "anchor", "first", "n")
         found = twice if found is None else found.unionByName(twice)
         if block:
             opened = judged.where((F.col("weight") > 0) & (F.col("low") != F.col("high")) & (F.col("one") == place))
@@ -191,8 +191,12 @@ def covered(spans: list | None, size: int, window: int) -> np.ndarray:
 
 
 def with_spans(texts: DataFrame, found: DataFrame) -> DataFrame:
-    """Attach each text's repeated blocks as a list; null where it has none."""
-    spans = found.groupBy(*KEY).agg(F.collect_list(F.struct("first", "n")).alias("spans"))
+    """Attach each text's repeated blocks as a list; null where it has none.
+
+    The anchor stays in the list so that both readers of a level want the same
+    columns, and Spark shuffles the level once for both.
+    """
+    spans = found.groupBy(*KEY).agg(F.collect_list(F.struct("anchor", "first", "n")).alias("spans"))
     return texts.join(spans.hint("shuffle_hash"), KEY, "left")
 
 
