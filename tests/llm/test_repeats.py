@@ -58,13 +58,22 @@ def test_words_match_a_count_of_all_windows(spark, window):
     rows = list(enumerate(texts()))
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
     got = repeats.with_key(docs, "text").join(substring_dedup.remove_repeated_words(docs, window=window), repeats.KEY)
-    got = {r.doc_id: (r.n_words, r.n_removed, r.kept, r.kept_sha256) for r in got.collect()}
+    got = {r.doc_id: (r.n_words, r.n_removed, r.kept_text, r.kept_sha256) for r in got.collect()}
     split = [(t or "").encode().split() for _, t in rows]
     counts = windows(split, window)
     for (i, _), words in zip(rows, split, strict=True):
         gone = covered(words, counts, window)
         kept = b" ".join(w for w, g in zip(words, gone, strict=True) if not g)
-        assert got[i] == (len(words), sum(gone), kept.decode(), hashlib.sha256(kept).hexdigest()), i
+        assert got[i][:2] == (len(words), sum(gone)) and got[i][3] == hashlib.sha256(kept).hexdigest(), i
+        assert got[i][2].encode().split() == kept.split(), i
+
+
+def test_documents_without_repeats_stay_as_written(spark):
+    passage = " ".join(f"w{i}" for i in range(40))
+    rows = [(1, "Own\n\n text.  ", 3), (2, f"One\t{passage} two\n three", 4), (3, f"{passage}\n", 5), (4, None, 6), (5, "", None)]
+    docs = spark.createDataFrame(rows, "key_a long, text string, kept_text int")
+    got = {r.key_a: (r.text, r.kept_text) for r in substring_dedup.remove_repeated_passages(docs).collect()}
+    assert got == {1: ("Own\n\n text.  ", 3), 2: ("One\ttwo\n three", 4), 4: (None, 6), 5: ("", None)}
 
 
 def test_long_texts_are_cut_without_losing_windows(spark, monkeypatch):

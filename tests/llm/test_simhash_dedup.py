@@ -65,5 +65,12 @@ def test_documents_with_odd_rows(spark):
     assert got == [(0, None), (1, 1), (1, 1), (2, 2), (3, 2), (5, 1), (9, 9)]
 
 
+def test_one_document_of_each_group_stays(spark):
+    rows = [(5, "a b c d", 1), (1, "A b c d", 2), (1, "A b c d", 2), (None, "a b c d", 3), (None, "p q r s t", 4), (2, None, 5), (3, "", 6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, component int")
+    kept = sh.remove_near_duplicates(docs)
+    assert kept.columns == docs.columns and sorted(r.component for r in kept.collect()) == [2, 4, 5]
+
+
 def test_empty_table(spark):
     assert sh.near_duplicate_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0

@@ -22,11 +22,13 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitlens.llm import symbols
 
+#: Identify a row by its id and content; equal rows are one.
+ROW = ["__row_id", "__row_a", "__row_b"]
 #: Identify a text by its content: 96 bits.
 KEY = ["key_a", "key_b"]
 BLOCK = "core long, whole long, key_a long, key_b long, anchor int, first int, n int, weight int"
@@ -45,10 +47,27 @@ def word_codes(raw: bytes) -> np.ndarray:
     return symbols.word_names(data, *symbols.word_spans(data))
 
 
-def with_key(docs: DataFrame, text: str) -> DataFrame:
-    """Add the content key of a text column; null counts as empty."""
+def content_key(text: str) -> tuple[Column, Column]:
+    """Two checksums of a text; null counts as empty."""
     value = F.coalesce(F.col(text), F.lit(""))
-    return docs.withColumns({"key_a": F.xxhash64(value), "key_b": F.crc32(value.cast("binary"))})
+    return F.xxhash64(value), F.crc32(value.cast("binary"))
+
+
+def with_key(docs: DataFrame, text: str) -> DataFrame:
+    """Add the content key of a text column as :data:`KEY`."""
+    return docs.withColumns(dict(zip(KEY, content_key(text), strict=True)))
+
+
+def row_key(doc_id: str, text: tuple[Column, Column]) -> list[Column]:
+    """Columns :data:`ROW`, without nulls; a null id differs from an empty one."""
+    known = F.coalesce(F.concat(F.lit("="), F.col(doc_id).cast("string")), F.lit(""))
+    return [c.alias(n) for n, c in zip(ROW, (known, *text), strict=True)]
+
+
+def pick_rows(docs: DataFrame, picked: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """Join documents with a table keyed by :data:`ROW`; equal rows come back as one."""
+    keyed = docs.select("*", *row_key(doc_id, content_key(text)))
+    return keyed.dropDuplicates(ROW).join(picked, ROW).drop(*ROW)
 
 
 def distinct_texts(docs: DataFrame, text: str) -> DataFrame:

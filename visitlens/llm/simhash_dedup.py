@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitlens.llm import repeats, symbols
+from visitlens.llm.stored import stored
 from visitlens.operators.components import connected_components
 
 SHINGLE = 3
@@ -120,23 +121,30 @@ def close_fingerprints(marks: DataFrame, max_bits: int = MAX_BITS, crowded: int
 def near_duplicate_groups(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = SHINGLE, max_bits: int = MAX_BITS, crowded: int = CROWDED
 ) -> DataFrame:
-    """Per document: doc_id, content key, fingerprint and component_id.
+    """Per document: doc_id, content key, fingerprint, component and component_id.
 
     ``component_id`` is the smallest doc_id reachable over links between
-    fingerprints within ``max_bits`` bits. Null and empty texts share
+    fingerprints within ``max_bits`` bits, ``component`` the smallest fingerprint. Null and empty texts share
     fingerprint 0 and link like others. A null doc_id never names a component;
     a component with null ids only has a null one. Repeated rows come back as
     often as they came in. Equal fingerprints are folded before any join.
     """
-    rows = fingerprints(docs, doc_id, text, shingle).select("*").checkpoint()
+    rows = stored(fingerprints(docs, doc_id, text, shingle))
     marks = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     groups = connected_components(close_fingerprints(marks, max_bits, crowded), "a", "b").withColumnRenamed("node", "fingerprint")
     linked = marks.join(groups, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
     lowest = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = linked.select("fingerprint", "component").join(lowest, "component").select("fingerprint", "component_id")
+    named = linked.select("fingerprint", "component").join(lowest, "component").select("fingerprint", "component", "component_id")
     return rows.join(named, "fingerprint")
 
 
+def remove_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = SHINGLE, max_bits: int = MAX_BITS) -> DataFrame:
+    """Keep one document of each group: the one with the smallest id, null last."""
+    groups = near_duplicate_groups(docs, doc_id, text, shingle, max_bits)
+    first = groups.groupBy("component").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", *repeats.KEY)).alias("first")).select("first.*")
+    return repeats.pick_rows(docs, first.select(*repeats.row_key("doc_id", (F.col("key_a"), F.col("key_b")))), doc_id, text)
+
+
 def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per document: its fingerprint in hex and the component it belongs to."""
     docs = spark.read.parquet(f"{source_dir}/documents.parquet")
