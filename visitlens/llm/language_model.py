@@ -27,7 +27,7 @@ from visitlens.llm.stored import stored
 ORDER = 6
 #: A context predicts if it precedes at least this share of all bytes, so an
 #: order has at most ``1 / CONTEXT_SHARE`` contexts, however large the corpus.
-CONTEXT_SHARE = 1 / 200_000
+CONTEXT_SHARE = 1 / 100_000
 #: Words with at least this share of all words are sent to the tasks; the
 #: counts of all others are joined.
 WORD_SHARE = 1 / 1_000_000
@@ -61,7 +61,7 @@ def _chunks(texts: list) -> Iterator[tuple[list[np.ndarray], list[np.ndarray]]]:
         bodies.append(body)
         words.append(names)
         size += len(body)
-        if size >= 4 * symbols.CHUNK:
+        if size >= 2 * symbols.CHUNK:
             yield bodies, words
             bodies, words, size = [], [], 0
     if bodies:
@@ -111,7 +111,7 @@ class ByteModel:
         symbol = self.kind[joined]
         parts = [(begin[i] + at, min(STRETCH, len(t) + 1 - at), i) for i, t in enumerate(texts) for at in range(0, len(t) + 1, STRETCH)]
         place, size, owner = (np.array(x) for x in zip(*sorted(parts, key=lambda p: -p[1]), strict=True))
-        total, state = np.zeros(len(place)), np.zeros(len(place), dtype=np.int64)
+        total, state = np.zeros(len(place)), np.zeros(len(place), dtype=np.int32)
         for t in range(ORDER):
             state = self.step[state + symbol[place + t]]
         active = np.searchsorted(-size, -np.arange(size[0]), side="left")
@@ -129,7 +129,7 @@ def compile_trie(levels: list[tuple[np.ndarray, np.ndarray]]) -> ByteModel:
     seen n times gets n/(t+d) and an escape d/(t+d), both after exclusion.
     """
     seen = np.unique(levels[0][0] & 255)
-    kind = np.full(256, len(seen), dtype=np.int64)
+    kind = np.full(256, len(seen), dtype=np.int32)
     kind[seen] = np.arange(len(seen))
     width = len(seen) + 1  # the last column stands for any byte never seen
     contexts = [np.unique(codes >> 8) for codes, _ in levels]
@@ -140,21 +140,21 @@ def compile_trie(levels: list[tuple[np.ndarray, np.ndarray]]) -> ByteModel:
     with np.errstate(divide="ignore", invalid="ignore"):
         for k, (codes, counts) in enumerate(levels):
             own = contexts[k]
-            n = np.zeros((len(own), width))
+            n = np.zeros((len(own), width), dtype=np.float32)
             n[np.searchsorted(own, codes >> 8), kind[codes & 255]] = counts
             known = n > 0
             if k:
                 shorter = np.searchsorted(contexts[k - 1], own & ((1 << 8 * (k - 1)) - 1))
                 left = np.where(known, 0, before[shorter])
-                rest, kinds = left.sum(axis=1, keepdims=True), (left > 0).sum(axis=1, keepdims=True)
+                rest, kinds = left.sum(axis=1, keepdims=True), (left > 0).sum(axis=1, keepdims=True, dtype=np.float32)
                 escape = np.where(kinds > 0, np.log10(kinds / (rest + kinds)), 0)
                 deeper = np.where(left > 0, np.log10(left / (rest + kinds)), escape + below[shorter])
                 parent = base[k - 1] + np.searchsorted(contexts[k - 1], own >> 8)
                 step[parent, kind[own & 255]] = base[k] + np.arange(len(own))
                 step[base[k] : base[k + 1]] = step[base[k - 1] + shorter]
             else:
-                deeper = np.full((1, width), -np.log10(max(1, 256 - len(seen))))
-            total, kinds = n.sum(axis=1, keepdims=True), known.sum(axis=1, keepdims=True)
+                deeper = np.full((1, width), -np.log10(max(1, 256 - len(seen))), dtype=np.float32)
+            total, kinds = n.sum(axis=1, keepdims=True), known.sum(axis=1, keepdims=True, dtype=np.float32)
             cost[base[k] : base[k + 1]] = np.where(known, np.log10(n / (total + kinds)), np.log10(kinds / (total + kinds)) + deeper)
             before, below = n, deeper
     return ByteModel(kind, (step * np.int32(width)).ravel(), cost.ravel(), width)
