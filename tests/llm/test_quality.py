@@ -46,8 +46,7 @@ def test_junk_is_told_from_prose(spark):
     kept = quality_classifier.remove_low_quality(docs, labels)
     assert kept.columns == docs.columns and kept.where("score != 'x'").count() == 0
 
-    trusted = docs.join(labels.where("quality = 1"), "doc_id", "left_semi")
-    verdict = ngram_quality.judge_quality(docs, trusted, ["doc_id"]).join(labels, "doc_id").where("quality is not null").toPandas()
+    verdict = ngram_quality.judge_quality(docs, labels.where("quality = 1"), ["doc_id"]).join(labels, "doc_id").where("quality is not null").toPandas()
     assert (verdict.kept == (verdict.quality == 1)).mean() > 0.95
 
 

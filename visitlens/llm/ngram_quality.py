@@ -25,6 +25,8 @@ BUCKET_BITS = 16
 #: Lowest mean log ratio of a kept document.
 MIN_SCORE = -0.1
 MIN_WORDS = 10
+#: Trusted documents that the target is counted over.
+MAX_TRUSTED = 50_000
 MAX_REPEAT_PERCENT = 20
 
 
@@ -52,22 +54,26 @@ def _buckets(texts: list) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield chunk()
 
 
-def bucket_counts(docs: DataFrame, text: str = "text") -> np.ndarray:
-    """Number of n-grams in each bucket over all documents."""
+def bucket_counts(docs: DataFrame, text: str, trusted: str) -> tuple[np.ndarray, np.ndarray]:
+    """Number of n-grams in each bucket: over trusted documents and over all, in one pass."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << BUCKET_BITS, dtype=np.int64)
+        totals = np.zeros((2, 1 << BUCKET_BITS), dtype=np.int64)
         for batch in batches:
-            for codes, _ in _buckets(batch.column(0).to_pylist()):
-                total += np.bincount(codes, minlength=len(total))
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["bucket", "n"])
-
-    sums = docs.select(F.col(text).alias("body")).mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
-    out = np.zeros(1 << BUCKET_BITS, dtype=np.float64)
-    for bucket, n in sums.toLocalIterator():
-        out[bucket] = n
-    return out
+            texts, marks = batch.column(0).to_pylist(), batch.column(1).to_pylist()
+            for kind in (0, 1):
+                for codes, _ in _buckets([t for t, m in zip(texts, marks, strict=True) if bool(m) == (kind == 0)]):
+                    totals[kind] += np.bincount(codes, minlength=1 << BUCKET_BITS)
+        used = np.flatnonzero(totals.any(axis=0))
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (used, totals[0][used], totals[1][used])], names=["bucket", "good", "other"])
+
+    rows = docs.select(F.col(text).alias("body"), F.col(trusted).alias("trusted"))
+    sums = rows.mapInArrow(count, "bucket long, good long, other long").groupBy("bucket").agg(F.sum("good").alias("good"), F.sum("other").alias("other"))
+    found = sums.toPandas()
+    good, everything = np.zeros(1 << BUCKET_BITS), np.zeros(1 << BUCKET_BITS)
+    good[found["bucket"]] = found["good"]
+    everything[found["bucket"]] = found["good"] + found["other"]
+    return good, everything
 
 
 def log_ratios(trusted: np.ndarray, raw: np.ndarray) -> np.ndarray:
@@ -96,16 +102,26 @@ def score_ngrams(docs: DataFrame, ratios: np.ndarray, keep: list[str], text: str
     return map_texts(docs, text, keep, f"{text_stats.FIELDS}, ngram_score double", make)
 
 
-def judge_quality(docs: DataFrame, trusted: DataFrame, keep: list[str], text: str = "text", min_score: float = MIN_SCORE) -> DataFrame:
+def judge_quality(
+    docs: DataFrame, trusted: DataFrame, keep: list[str], doc_id: str = "doc_id", text: str = "text", min_score: float = MIN_SCORE, max_trusted: int = MAX_TRUSTED
+) -> DataFrame:
     """Return the ``keep`` columns, the text's counts, its score and the verdict.
 
-    ``trusted`` holds texts known to be good in a column of the same name.
+    ``trusted`` lists the ``doc_id`` of documents known to be good. At most
+    ``max_trusted`` of them, picked by a checksum, teach the target: this many
+    ids fit into every task, so no text is shuffled. The raw counts cover every
+    document.
+
     ``base_failed``: fewer than ten words, or more than a fifth of the words in
     passages that the text repeats. ``kept``: not failed, and the score reaches
     ``min_score``. Null and empty texts fail. Without trusted texts all ratios
     are zero and the counts alone decide.
     """
-    ratios = log_ratios(bucket_counts(trusted, text), bucket_counts(docs, text))
+    some = trusted.select(F.col("doc_id").alias("trusted_id")).where("trusted_id is not null").distinct()
+    some = some.orderBy(F.xxhash64("trusted_id"), "trusted_id").limit(max_trusted).withColumn("trusted", F.lit(True))
+    plain = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
+    marked = plain.join(F.broadcast(some), F.col("id") == F.col("trusted_id"), "left")
+    ratios = log_ratios(*bucket_counts(marked, "text", "trusted"))
     scored = score_ngrams(docs, ratios, keep, text)
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     return scored.withColumn("base_failed", failed).withColumn("kept", ~failed & (F.col("ngram_score") >= min_score))
@@ -117,6 +133,4 @@ def ngram_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     Documents labelled as good are the trusted text.
     """
     docs = spark.read.parquet(f"{source_dir}/documents.parquet")
-    good = spark.read.parquet(f"{source_dir}/labels.parquet").where("quality = 1").select("doc_id").distinct()
-    trusted = docs.select("doc_id", "text").join(good, "doc_id", "left_semi")
-    return judge_quality(docs, trusted, ["doc_id"])
+    return judge_quality(docs, spark.read.parquet(f"{source_dir}/labels.parquet").where("quality = 1"), ["doc_id"])
