@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from visitlens.llm.stored import stored
+
 #: Host and path prefixes with their verdicts.
 RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
 #: Path segments that form the tree; deeper ones belong to the last branch.
@@ -62,6 +64,8 @@ def _with_templates(urls: DataFrame, depth: int) -> DataFrame:
             "parent": F.when(F.col("segment").isNull(), F.col("parent")).otherwise(F.col("template")),
             "template": F.concat("template", F.when(F.col("segment").isNull(), "").when(F.col("fixed"), F.concat(F.lit("/"), "segment")).otherwise("/*")),
         }).drop("fixed", "segment")
+        # Every level reads the rows three times; written once, the plan stays small.
+        rows = stored(rows)
     return rows.drop("segments")
 
 
