@@ -71,8 +71,9 @@ def _sums(rows: DataFrame, part: Callable[[np.ndarray, np.ndarray], np.ndarray])
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = None
-        for frame in frames:
-            if len(frame):
+        for whole in frames:
+            for at in range(0, len(whole), 2000):
+                frame = whole.iloc[at : at + 2000]
                 made = part(np.array(frame["stats"].tolist()), frame["label"].to_numpy(dtype=np.float64))
                 total = made if total is None else total + made
         if total is not None:

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+#: Rows whose texts are Python objects at once; keeps a task's memory low.
+ROWS = 1000
+
 #: Takes the texts of a batch, returns the new columns in order.
 Compute = Callable[[list], list]
 
@@ -29,7 +32,7 @@ def map_texts(docs: DataFrame, text: str, keep: list[str], fields: str, make: Ca
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = make()
-        for batch in batches:
+        for batch in (b.slice(at, ROWS) for b in batches for at in range(0, max(1, b.num_rows), ROWS)):
             made = compute(batch.column(len(keep)).to_pylist())
             columns = [batch.column(i) for i in range(len(keep))]
             columns += [pa.array(values, type=kind) for values, kind in zip(made, types, strict=True)]

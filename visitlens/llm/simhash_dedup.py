@@ -11,16 +11,15 @@ must pass the whole chain of budgets; the last budget is the full bit distance.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
-import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitlens.llm import repeats, symbols
+from visitlens.llm.rows import map_texts
 from visitlens.llm.stored import stored
 from visitlens.operators.components import connected_components
 
@@ -58,12 +57,9 @@ def fingerprint(text: str | None, shingle: int = SHINGLE) -> int:
 def fingerprints(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = SHINGLE) -> DataFrame:
     """One row per document: doc_id, content key, fingerprint."""
 
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            yield frame[["doc_id", *repeats.KEY]].assign(fingerprint=[fingerprint(x, shingle) for x in frame["text"]])
-
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    return repeats.with_key(rows, "text").mapInPandas(run, "doc_id long, key_a long, key_b long, fingerprint long")
+    marks = lambda texts: [[fingerprint(x, shingle) for x in texts]]
+    return map_texts(repeats.with_key(rows, "text"), "text", ["doc_id", *repeats.KEY], "fingerprint long", lambda: marks)
 
 
 def _ring_keys() -> list:

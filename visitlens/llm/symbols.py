@@ -9,7 +9,7 @@ import numpy as np
 #: Bytes that separate words.
 SPACES = (0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D)
 #: Symbols handled at once; bounds a task's memory whatever the length of a text.
-CHUNK = 1 << 21
+CHUNK = 1 << 20
 
 _ODD_1 = np.uint64(0x9E3779B97F4A7C15)
 _ODD_2 = np.uint64(0xBF58476D1CE4E5B9)
