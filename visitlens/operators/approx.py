@@ -10,39 +10,15 @@ from visitlens.operators.visits import distinct_visits
 from visitlens.schema import STUDY_SERVICE, VISIT_COLUMNS, VISIT_ORDER
 
 
-def approx_students_per_week(
-    visits: DataFrame, rsd: float = 0.01, exact_below: int = 200
-) -> DataFrame:
+def approx_students_per_week(visits: DataFrame, log_entries: int = 14) -> DataFrame:
     """Estimated distinct students per (term, week_no), NULLs as groups.
 
-    One HyperLogLog++ pass (``approx_count_distinct``) gives every estimate
-    from sketches of fixed size. Sketches are not exact at small counts, so
-    groups whose estimate is under ``exact_below`` are recounted exactly; such
-    groups hold few students each, so the recount is small.
+    One pass of theta sketches with ``2**log_entries`` entries. A sketch is
+    exact until it is full, so small groups get their true count, and its error
+    beyond is under 1% at the default size.
     """
-    keys = ["term", "week_no"]
-    est = visits.groupBy(*keys).agg(F.approx_count_distinct("student_id", rsd).alias("estimate"))
-    small = est.where(F.col("estimate") < exact_below).select(F.struct(*keys).alias("__k"))
-    exact = (
-        visits.where(F.col("student_id").isNotNull())
-        .withColumn("__k", F.struct(*keys))
-        .join(small, on="__k", how="left_semi")
-        .select("__k", "student_id")
-        .distinct()
-        .groupBy("__k")
-        .agg(F.count(F.lit(1)).alias("exact"))
-    )
-    return (
-        est.withColumn("__k", F.struct(*keys))
-        .join(exact, on="__k", how="left")
-        .select(
-            *keys,
-            F.when(F.col("estimate") < exact_below, F.coalesce("exact", F.lit(0)))
-            .otherwise(F.col("estimate"))
-            .cast("bigint")
-            .alias("students_approx"),
-        )
-    )
+    sketch = F.theta_sketch_agg("student_id", log_entries)
+    return visits.groupBy("term", "week_no").agg(F.coalesce(F.theta_sketch_estimate(sketch), F.lit(0)).cast("bigint").alias("students_approx"))
 
 
 def approx_visit_quantiles(visits: DataFrame, accuracy: int = 10_000) -> DataFrame:

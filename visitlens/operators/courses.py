@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitlens.functions.labels import is_real, is_tutoring_service
+from visitlens.operators.components import connected_components
 from visitlens.schema import STUDY_SERVICE
 
 
@@ -111,37 +112,6 @@ def course_links(
     return linked.select("course_a", "course_b").distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Smallest reachable node label for every node, by min-label propagation.
-
-    ``nodes`` has a column ``node``; ``edges`` has ``src`` and ``dst``
-    (undirected). Each round every node takes the smallest label among itself
-    and its neighbours: one join and one grouped ``min`` that also keeps the
-    node's previous label, so the stop test (no label went down) reads the
-    round's result without another join. Every round is checkpointed: the
-    labels hold one row per node, so the write is small, a lost executor
-    recomputes at most one round, and the lineage never grows.
-    """
-    both = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.distinct().checkpoint(eager=True)
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        offered = both.join(labels.withColumnRenamed("node", "src"), on="src", how="inner").select(
-            F.col("dst").alias("node"), "label", F.lit(False).alias("__own")
-        )
-        rounds = (
-            labels.select("node", "label", F.lit(True).alias("__own"))
-            .union(offered)
-            .groupBy("node")
-            .agg(F.min("label").alias("label"), F.min(F.when(F.col("__own"), F.col("label"))).alias("__before"))
-            .checkpoint(eager=True)
-        )
-        labels = rounds.select("node", "label")
-        if rounds.where(F.col("label") < F.col("__before")).isEmpty():
-            break
-    return labels
-
-
 def course_communities(
     visits: DataFrame,
     min_shared: int = 3,
@@ -157,7 +127,8 @@ def course_communities(
     links = course_links(visits, min_shared, min_share, study_service).select(
         F.col("course_a").alias("src"), F.col("course_b").alias("dst")
     )
-    labels = connected_components(nodes, links)
+    found = connected_components(links, "src", "dst")
+    labels = nodes.join(found, on="node", how="left").select("node", F.coalesce("component", "node").alias("label"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, on="label").select(
         F.col("node").alias("course"), F.col("label").alias("community"), F.col("size").cast("bigint")

@@ -262,13 +262,13 @@ def tutoring_weeks(visits: DataFrame, terms: DataFrame, study_service: str = STU
     calendar has one row per term, so adaptive execution broadcasts it after
     measuring it.
     """
-    calendar = terms.select("term", "starts_on", "ends_on", "weeks")
+    weeks = (F.floor(F.datediff("ends_on", "starts_on") / 7) + 1).cast("int")
+    calendar = terms.select("term", "starts_on", "ends_on", weeks.alias("weeks"))
     kept = distinct_visits(visits.where(is_tutoring_service("service", study_service)))
     dated = (
         kept.join(calendar, on="term", how="inner")
         .where(F.col("visit_date").between(F.col("starts_on"), F.col("ends_on")))
         .withColumn("week", (F.floor(F.datediff("visit_date", "starts_on") / 7) + 1).cast("int"))
-        .where(F.col("week") <= F.col("weeks"))
     )
     counts = dated.groupBy("term", "service", "week").agg(F.count(F.lit(1)).alias("visits"))
     grid = (

@@ -49,18 +49,18 @@ def visit_quality_report(
 
     Rows are first collapsed to distinct rows with their copy count (partial
     aggregation), so repeated rows are weighed by ``copies`` and the
-    ``repeated_row`` check counts ``copies - 1``. All checks are summed in
-    one grouped pass, then unpivoted to (term, check) rows with a positive
-    count.
+    ``repeated_row`` check counts ``copies - 1``. All checks are summed per
+    term and service; the flag for case variants depends on the service alone
+    and joins those few sums. They are unpivoted to (term, check) rows with a
+    positive count.
     """
-    rows = distinct_visits_with_copies(visits).join(case_variant_services(visits), on="service", how="left")
+    rows = distinct_visits_with_copies(visits)
     service = F.col("service")
     checks: dict[str, Column] = {
         "null_student": F.col("student_id").isNull(),
         "null_date": F.col("visit_date").isNull(),
         "null_service": service.isNull(),
-        "service_spacing_or_case": service.isNotNull()
-        & ((service != F.regexp_replace(service, r"(?U)^\s+|\s+$", "")) | F.col("__case_variant").isNotNull()),
+        "service_spacing_or_case": service != F.regexp_replace(service, r"(?U)^\s+|\s+$", ""),
         "bad_duration": F.col("duration_hours").isNull()
         | (F.col("duration_hours") <= 0)
         | (F.col("duration_hours") > max_hours),
@@ -71,7 +71,12 @@ def visit_quality_report(
         for name, cond in checks.items()
     ]
     sums.append(F.sum(F.col("copies") - 1).alias("repeated_row"))
-    counted = rows.groupBy("term").agg(*sums)
+    sums.append(F.sum("copies").alias("__all"))
+    per_service = rows.groupBy("term", "service").agg(*sums).join(case_variant_services(visits), on="service", how="left")
+    odd_name = F.when(F.col("__case_variant").isNotNull(), F.col("__all")).otherwise(F.col("service_spacing_or_case"))
+    counted = per_service.withColumn("service_spacing_or_case", odd_name).groupBy("term").agg(
+        *[F.sum(c).alias(c) for c in QUALITY_CHECKS]
+    )
     long = counted.unpivot("term", QUALITY_CHECKS, "check", "rows")
     return long.where(F.col("rows") > 0).select("term", "check", F.col("rows").cast("bigint").alias("rows"))
 
@@ -204,15 +209,20 @@ def no_show_rates(reconciled: DataFrame, terms: DataFrame) -> DataFrame:
 
     Takes the output of :func:`booking_visit_reconciliation` (one row per
     student, term, day and service) and counts its statuses per calendar week
-    of the term (from ``starts_on``; days outside the term's dates are left
-    out). ``no_show_rate`` is no-shows over booked student-days. The calendar
+    of the term (from ``starts_on``). Days outside the term's dates, and undated
+    ones, are counted under a NULL week. ``no_show_rate`` is no-shows over booked student-days. The calendar
     has one row per term, so adaptive execution broadcasts it after measuring.
     """
     calendar = terms.select("term", "starts_on", "ends_on")
     dated = (
-        reconciled.join(calendar, on="term", how="inner")
-        .where(F.col("visit_date").between(F.col("starts_on"), F.col("ends_on")))
-        .withColumn("week", (F.floor(F.datediff("visit_date", "starts_on") / 7) + 1).cast("int"))
+        reconciled.join(calendar, on="term", how="left")
+        .withColumn(
+            "week",
+            F.when(
+                F.col("visit_date").between(F.col("starts_on"), F.col("ends_on")),
+                (F.floor(F.datediff("visit_date", "starts_on") / 7) + 1).cast("int"),
+            ),
+        )
     )
     counted = dated.groupBy("term", "service", "week").agg(
         F.sum((F.col("booked") > 0).cast("bigint")).alias("booked_days"),
@@ -228,9 +238,9 @@ def no_show_rates(reconciled: DataFrame, terms: DataFrame) -> DataFrame:
 NO_SHOW_RATES_SQL = f"""
 WITH r AS ({BOOKING_VISIT_RECONCILIATION_SQL}),
 d AS (
-  SELECT r.*, CAST(floor(datediff('day', t.starts_on, r.visit_date) / 7) + 1 AS INTEGER) AS week
-  FROM r JOIN terms t ON r.term = t.term
-  WHERE r.visit_date BETWEEN t.starts_on AND t.ends_on
+  SELECT r.*, CASE WHEN r.visit_date BETWEEN t.starts_on AND t.ends_on
+                   THEN CAST(floor(datediff('day', t.starts_on, r.visit_date) / 7) + 1 AS INTEGER) END AS week
+  FROM r LEFT JOIN terms t ON r.term = t.term
 )
 SELECT term, service, week,
        CAST(sum(CASE WHEN booked > 0 THEN 1 ELSE 0 END) AS BIGINT) AS booked_days,

@@ -82,6 +82,11 @@ def ingest_exports(
     return spark.table(table).select(*exports.INGEST_COLUMNS)
 
 
+def quarantine_rejects(lines: DataFrame, table: str = QUARANTINE_TABLE) -> DataFrame:
+    """Save the rejected lines of an export, with the reason, as a table; rerun replaces it."""
+    return materialize(exports.visit_line_rejects(lines), table)
+
+
 # Dashboard datasets: name -> builder over (visits, bookings). All of them are
 # written by one scheduled run of :func:`write_dashboard_datasets`.
 DASHBOARD_DATASETS: dict[str, Callable[[DataFrame, DataFrame], DataFrame]] = {
@@ -102,13 +107,11 @@ DASHBOARD_DATASETS: dict[str, Callable[[DataFrame, DataFrame], DataFrame]] = {
 def write_dashboard_datasets(visits: DataFrame, bookings: DataFrame, prefix: str = "") -> DataFrame:
     """Write every dashboard dataset as a table and return rows per dataset.
 
-    The visit columns are checkpointed once, so all datasets read one
-    consistent snapshot of the log and a lost executor recomputes from it.
+    Every dataset reads the log itself, so each scan takes only its columns.
     """
-    snapshot = visits.select(*VISIT_COLUMNS).checkpoint(eager=True)
     counts = []
     for name, build in DASHBOARD_DATASETS.items():
-        saved = materialize(build(snapshot, bookings), prefix + name)
+        saved = materialize(build(visits, bookings), prefix + name)
         counts.append(saved.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("dataset"), "rows"))
     out = counts[0]
     for c in counts[1:]:

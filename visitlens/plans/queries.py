@@ -246,12 +246,13 @@ def stratified_audit_sample(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def ingest_visit_exports(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The typed visit rows of the export lines (no table is written)."""
-    return exports.ingest_visit_exports(load_visit_lines(spark, source_dir))
+    """Load the export lines into the visit log, quarantine rejects, return the log's rows."""
+    return jobs.ingest_exports(spark, load_visit_lines(spark, source_dir))
 
 
 def visit_line_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
-    return exports.visit_line_rejects(load_visit_lines(spark, source_dir))
+    """Save rejected export lines to the quarantine table and return them."""
+    return jobs.quarantine_rejects(load_visit_lines(spark, source_dir))
 
 
 def stream_visit_exports(spark: SparkSession, source_dir: str) -> DataFrame:

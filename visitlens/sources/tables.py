@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from visitlens.schema import (
@@ -110,23 +111,14 @@ def materialize(
 def replace_partition(df: DataFrame, table: str, column: str, value: str) -> None:
     """Replace the rows of one partition (``column = value``) of a saved table.
 
-    Rows of ``df`` must all have ``column = value``. Other partitions are left
-    as they are: the insert runs with dynamic partition overwrite, which
-    rewrites only the partitions that the written rows fall in. When ``df`` is
-    empty the partition is dropped, so stale rows cannot survive a refresh.
+    Other partitions are left as they are. An empty ``df`` leaves an empty
+    partition without files, so stale rows cannot come back.
     """
     spark = df.sparkSession
-    if df.isEmpty():
-        literal = "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({column} = {literal})")
-        return
-    key = "spark.sql.sources.partitionOverwriteMode"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, "dynamic")
-    try:
-        df.select(*spark.table(table).columns).write.mode("overwrite").insertInto(table)
-    finally:
-        spark.conf.set(key, previous)
+    literal = "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    columns = [c for c in spark.table(table).columns if c != column]
+    rows = df.where(F.col(column) == value).select(*columns)
+    spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({column} = {literal}) SELECT * FROM {{rows}}", rows=rows)
 
 
 def read_table(spark: SparkSession, name: str) -> DataFrame:

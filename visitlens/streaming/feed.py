@@ -234,8 +234,10 @@ def start_segment_upserts(
     student-term). Each micro-batch merges its changed pairs into the table:
     the table's other rows are kept, the merged result is checkpointed to cut
     its dependency on the files it replaces, then the touched term partitions
-    are overwritten. Replaying a batch rewrites the same rows.
+    are overwritten. Replaying a batch rewrites the same rows. An empty table is
+    written first if there is none, so a failed read always stops the stream.
     """
+    spark.createDataFrame([], SEGMENTS_SCHEMA).write.mode("ignore").partitionBy("term").parquet(segments_path)
     log = read_visit_log_stream(spark, visit_log)
     study = is_study("service", study_service)
     flags = log.groupBy("student_id", "term").agg(
@@ -247,22 +249,15 @@ def start_segment_upserts(
             "student_id", "term", segment_label(F.col("has_study"), F.col("has_other")).alias("segment")
         )
         session = batch.sparkSession
-        try:
-            current = session.read.parquet(segments_path)
-        except Exception:
-            current = None
-        if current is not None:
-            touched_terms = changed.select("term").distinct()
-            kept = (
-                current.join(touched_terms, current["term"].eqNullSafe(touched_terms["term"]), "left_semi")
-                .withColumn("__k", F.struct("student_id", "term"))
-                .join(changed.select(F.struct("student_id", "term").alias("__k")), on="__k", how="left_anti")
-                .drop("__k")
-            )
-            merged = kept.select("student_id", "term", "segment").unionByName(changed)
-        else:
-            merged = changed
-        merged = merged.checkpoint(eager=True)
+        current = session.read.schema(SEGMENTS_SCHEMA).parquet(segments_path)
+        touched_terms = changed.select("term").distinct()
+        kept = (
+            current.join(touched_terms, current["term"].eqNullSafe(touched_terms["term"]), "left_semi")
+            .withColumn("__k", F.struct("student_id", "term"))
+            .join(changed.select(F.struct("student_id", "term").alias("__k")), on="__k", how="left_anti")
+            .drop("__k")
+        )
+        merged = kept.select("student_id", "term", "segment").unionByName(changed).checkpoint(eager=True)
         (
             merged.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -279,6 +274,9 @@ def start_segment_upserts(
     )
 
 
+SEGMENTS_SCHEMA = StructType(
+    [StructField("student_id", LongType()), StructField("segment", StringType()), StructField("term", StringType())]
+)
 SEEN_STATE = StructType([StructField("first_file", StringType())])
 NEW_STUDENT = StructType([StructField("source_file", StringType()), StructField("student_id", LongType())])
 
