@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitlens.llm import symbols
-from visitlens.llm.rows import map_texts
+from visitlens.llm.rows import ROWS, map_texts, slices
 from visitlens.llm.stored import stored
 
 #: Longest context in bytes.
@@ -72,7 +72,7 @@ def _counted(docs: DataFrame, text: str, codes: Callable[[list, list], np.ndarra
     """Count codes over all texts; each chunk is counted before the shuffle."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, 4 * ROWS):
             for bodies, words in _chunks(batch.column(0).to_pylist()):
                 found, n = np.unique(codes(bodies, words), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], names=["code", "n"])

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitlens.llm import symbols, text_stats
-from visitlens.llm.rows import map_texts
+from visitlens.llm.rows import map_texts, slices
 
 #: Bytes of an n-gram, and buckets (a power of two) that they are hashed into.
 NGRAM = 4
@@ -59,7 +59,7 @@ def bucket_counts(docs: DataFrame, text: str, trusted: str) -> tuple[np.ndarray,
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((2, 1 << BUCKET_BITS), dtype=np.int64)
-        for batch in batches:
+        for batch in slices(batches):
             texts, marks = batch.column(0).to_pylist(), batch.column(1).to_pylist()
             for kind in (0, 1):
                 for codes, _ in _buckets([t for t, m in zip(texts, marks, strict=True) if bool(m) == (kind == 0)]):

@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitlens.llm import symbols
+from visitlens.llm.rows import map_slices
 
 #: Identify a row by its id and content; equal rows are one.
 ROW = ["__row_id", "__row_a", "__row_b"]
@@ -183,7 +184,7 @@ def repeated_blocks(texts: DataFrame, encode: Encoder, window: int, seed: int, b
     undecided blocks are cut, ending in 1.
     """
     found: DataFrame | None = None
-    level = texts.mapInPandas(_runs(encode, window, seed), BLOCK)
+    level = map_slices(texts, _runs(encode, window, seed), BLOCK)
     for block in (*blocks, 0):
         same_core, same_whole = Window.partitionBy("core"), Window.partitionBy("core", "whole")
         place = F.struct(*KEY, "first")
@@ -194,7 +195,7 @@ def repeated_blocks(texts: DataFrame, encode: Encoder, window: int, seed: int, b
         if block:
             opened = judged.where((F.col("weight") > 0) & (F.col("low") != F.col("high")) & (F.col("one") == place))
             opened = opened.groupBy(*KEY).agg(F.collect_list(F.struct("core", "anchor", "first", "n")).alias("opened"))
-            level = texts.join(opened.hint("shuffle_hash"), KEY).mapInPandas(_cut(encode, window, block), BLOCK)
+            level = map_slices(texts.join(opened.hint("shuffle_hash"), KEY), _cut(encode, window, block), BLOCK)
     return found
 
 

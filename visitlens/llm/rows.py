@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import StructType
 
 #: Rows whose texts are Python objects at once; keeps a task's memory low.
@@ -17,6 +19,34 @@ ROWS = 1000
 Compute = Callable[[list], list]
 
 
+def slices(batches: Iterator[pa.RecordBatch], size: int = ROWS) -> Iterator[pa.RecordBatch]:
+    """Cut batches into short ones; freed memory goes back to the system after each batch.
+
+    Python workers are kept between tasks, so what they hold on to would count
+    against the executor's memory in every later stage.
+    """
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    for batch in batches:
+        for at in range(0, max(1, batch.num_rows), size):
+            yield batch.slice(at, size)
+        del batch
+        pa.default_memory_pool().release_unused()
+        if trim:
+            trim(0)
+
+
+def map_slices(frame: DataFrame, run: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]], fields: str) -> DataFrame:
+    """Like ``mapInPandas``, but only few rows are pandas objects at once."""
+    schema = StructType.fromDDL(fields)
+    kinds = to_arrow_schema(schema)
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for made in run(part.to_pandas() for part in slices(batches)):
+            yield pa.RecordBatch.from_pandas(made, schema=kinds, preserve_index=False)
+
+    return frame.mapInArrow(convert, schema)
+
+
 def map_texts(docs: DataFrame, text: str, keep: list[str], fields: str, make: Callable[[], Compute]) -> DataFrame:
     """Return the ``keep`` columns of each row and the ``fields`` computed from its text.
 
@@ -32,7 +62,7 @@ def map_texts(docs: DataFrame, text: str, keep: list[str], fields: str, make: Ca
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = make()
-        for batch in (b.slice(at, ROWS) for b in batches for at in range(0, max(1, b.num_rows), ROWS)):
+        for batch in slices(batches):
             made = compute(batch.column(len(keep)).to_pylist())
             columns = [batch.column(i) for i in range(len(keep))]
             columns += [pa.array(values, type=kind) for values, kind in zip(made, types, strict=True)]

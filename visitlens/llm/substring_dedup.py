@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitlens.llm import repeats, symbols
+from visitlens.llm.rows import map_slices
 
 WINDOW = 35
 RESULT = "key_a long, key_b long, n_words long, n_removed long, kept_text string, kept_sha256 string"
@@ -56,7 +57,7 @@ def remove_repeated_words(docs: DataFrame, text: str = "text", window: int = WIN
     """
     texts = repeats.distinct_texts(docs, text)
     found = repeats.repeated_blocks(texts, repeats.word_codes, window, max(1, (window + 3) // 4), (1,))
-    return repeats.with_spans(texts, found).mapInPandas(_strip(window), RESULT)
+    return map_slices(repeats.with_spans(texts, found), _strip(window), RESULT)
 
 
 def remove_repeated_passages(docs: DataFrame, text: str = "text", window: int = WINDOW) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitlens.llm import repeats
+from visitlens.llm.rows import map_slices
 
 WINDOW = 200
 #: Length of the first rank that is compared across the corpus.
@@ -58,7 +59,7 @@ def remove_repeated_bytes(docs: DataFrame, text: str = "text", window: int = WIN
     """
     texts = repeats.distinct_texts(docs, text)
     found = repeats.repeated_blocks(texts, repeats.byte_codes, window, min(SEED, window), BLOCKS)
-    return repeats.with_spans(texts, found).mapInPandas(_strip(window), RESULT)
+    return map_slices(repeats.with_spans(texts, found), _strip(window), RESULT)
 
 
 def repeated_bytes(spark: SparkSession, source_dir: str) -> DataFrame:
