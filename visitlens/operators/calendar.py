@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from visitlens.functions.labels import is_tutoring_service
 from visitlens.operators.visits import distinct_visits
+from visitlens.schema import STUDY_SERVICE
 
 
 def term_positions(terms: DataFrame) -> DataFrame:
@@ -163,6 +165,42 @@ def busiest_days(visits: DataFrame, top: int = 10) -> DataFrame:
     return ranked.where(F.col("rank") <= top).select("term", "visit_date", "visits", F.col("rank").cast("int"))
 
 
+def tutoring_return_curve(visits: DataFrame, terms: DataFrame, study_service: str = STUDY_SERVICE) -> DataFrame:
+    """Share of students back for tutoring within so many days of their first tutoring day of a term.
+
+    Students who have not returned are watched until the term ends and leave
+    the count of those still at risk then (the Kaplan-Meier estimate), so a
+    late first visit does not count as a failure to return. The windows run
+    over one row per term and number of days.
+    """
+    days = (
+        visits.where(F.col("student_id").isNotNull() & is_tutoring_service("service", study_service))
+        .select("term", "student_id", "visit_date")
+        .distinct()
+        .join(terms.select("term", "starts_on", "ends_on").distinct(), on="term")
+        .where(F.col("visit_date").between(F.col("starts_on"), F.col("ends_on")))
+    )
+    # A set holds at most one entry per day of the term.
+    visited = days.groupBy("term", "ends_on", "student_id").agg(F.sort_array(F.collect_set("visit_date")).alias("d"))
+    returned = F.size("d") > 1
+    waits = visited.select(
+        "term",
+        returned.cast("bigint").alias("returned"),
+        F.datediff(F.when(returned, F.get("d", F.lit(1))).otherwise(F.col("ends_on")), F.get("d", F.lit(0))).alias("days"),
+    )
+    per_day = waits.groupBy("term", "days").agg(F.sum("returned").alias("returned"), F.count(F.lit(1)).alias("students"))
+    upwards = Window.partitionBy("term").orderBy("days").rowsBetween(Window.unboundedPreceding, 0)
+    onwards = Window.partitionBy("term").orderBy("days").rowsBetween(0, Window.unboundedFollowing)
+    at_risk = per_day.withColumn("at_risk", F.sum("students").over(onwards)).where(F.col("returned") > 0)
+    return at_risk.select(
+        "term",
+        "days",
+        "at_risk",
+        "returned",
+        (1 - F.product(1 - F.col("returned") / F.col("at_risk")).over(upwards)).alias("share_returned"),
+    )
+
+
 # Reference SQL (DuckDB, over views named like the tables) for the queries above.
 
 _TERM_IDX_SQL = "SELECT term, row_number() OVER (ORDER BY starts_on, term) - 1 AS idx FROM terms"
@@ -218,3 +256,23 @@ WITH d AS (SELECT term, visit_date, count(*) AS visits FROM (SELECT DISTINCT * F
 r AS (SELECT d.*, CAST(1 + (SELECT count(*) FROM d e WHERE e.term IS NOT DISTINCT FROM d.term AND e.visits > d.visits)
                         AS INTEGER) AS rank FROM d)
 SELECT term, visit_date, CAST(visits AS BIGINT) AS visits, rank FROM r WHERE rank <= 10"""
+
+TUTORING_RETURN_CURVE_SQL = f"""
+WITH d AS (
+  SELECT DISTINCT v.term, v.student_id, v.visit_date, t.ends_on
+  FROM visits v JOIN (SELECT DISTINCT term, starts_on, ends_on FROM terms) t USING (term)
+  WHERE v.student_id IS NOT NULL AND v.service <> '{STUDY_SERVICE}' AND v.visit_date BETWEEN t.starts_on AND t.ends_on
+),
+n AS (SELECT *, row_number() OVER (PARTITION BY term, student_id ORDER BY visit_date) AS n FROM d),
+w AS (
+  SELECT a.term, date_diff('day', a.visit_date, coalesce(b.visit_date, a.ends_on)) AS days, b.term IS NOT NULL AS back
+  FROM n a LEFT JOIN n b ON b.term = a.term AND b.student_id = a.student_id AND b.n = 2 WHERE a.n = 1
+),
+r AS (
+  SELECT term, days, count(*) AS returned,
+         (SELECT count(*) FROM w o WHERE o.term = w.term AND o.days >= w.days) AS at_risk
+  FROM w WHERE back GROUP BY term, days
+)
+SELECT term, CAST(days AS INTEGER) AS days, at_risk, returned,
+       1 - product(1 - returned / at_risk) OVER (PARTITION BY term ORDER BY days) AS share_returned
+FROM r"""

@@ -20,12 +20,13 @@ from visitlens.operators import (
     intervals,
     models,
     profiles,
+    publishing,
     quality,
     retention,
     usage,
     visits as visit_ops,
 )
-from visitlens.plans import dashboards, jobs
+from visitlens.plans import dashboards, jobs, presentation
 from visitlens.sources import exports
 from visitlens.sources.tables import load_bookings, load_terms, load_visit_lines, load_visits
 from visitlens.streaming import final
@@ -329,3 +330,20 @@ def weekly_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
 def booking_no_show_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     reconciled = quality.booking_visit_reconciliation(load_visits(spark, source_dir), load_bookings(spark, source_dir))
     return quality.no_show_rates(reconciled, load_terms(spark, source_dir))
+
+
+def ordered_dashboard_datasets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Save eight dashboard datasets in chart order; every row's position and sort columns."""
+    return presentation.ordered_datasets(load_visits(spark, source_dir), load_bookings(spark, source_dir))
+
+
+def audit_log_against_exports(spark: SparkSession, source_dir: str) -> DataFrame:
+    return exports.audit_log(load_visits(spark, source_dir), load_visit_lines(spark, source_dir))
+
+
+def publishable_usage_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return publishing.publishable_usage_counts(load_visits(spark, source_dir))
+
+
+def tutoring_return_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    return calendar.tutoring_return_curve(load_visits(spark, source_dir), load_terms(spark, source_dir))
