@@ -1,120 +1,74 @@
-"""The streaming feed, stopped and restarted, ends where the batch jobs do."""
+"""The streamed feed, stopped, restarted and replayed, ends where the reference SQL does."""
 
 from __future__ import annotations
 
 import os
-import tempfile
-from collections import Counter
 
 import pandas as pd
 import pytest
 
-from tests.compare import data_dir
+from tests.compare import assert_same, data_dir, duck_connection
+from visitlens.plans import queries
 from visitlens.sources import exports
-from visitlens.sources.tables import load_visit_lines
 from visitlens.streaming import feed, final
 
-
-def stage_landing_files(source: str, folder: str, chunks: int) -> list[str]:
-    """Write the export lines as landing files in load order, several export files each."""
-    lines = pd.read_parquet(os.path.join(source, "visit_lines.parquet"))
-    order = lines.groupby("source_file")["loaded_ts"].min().sort_values().index.tolist()
-    per_chunk = max(1, len(order) // chunks + 1)
-    paths = []
-    for i in range(0, len(order), per_chunk):
-        group = set(order[i : i + per_chunk])
-        part = lines[lines["source_file"].isin(group)].sort_values(["loaded_ts", "line_id"])
-        path = os.path.join(folder, f"part-{i:05d}.parquet")
-        paths.append((path, part))
-    return paths
-
-
-def _rows(df, cols):
-    return Counter(tuple(r) for r in df.select(*cols).collect())
+VIEWS = {
+    "visits": (queries.stream_visit_exports, exports.INGEST_VISIT_EXPORTS_SQL),
+    "day_counts": (queries.streaming_daily_service_counts, final.STREAMING_DAILY_SERVICE_COUNTS_SQL),
+    "segments": (queries.streaming_segments, final.STREAMING_SEGMENTS_SQL),
+    "late": (queries.streaming_late_lines, final.STREAMING_LATE_LINES_SQL),
+    "resends": (queries.streaming_replay_dedup, exports.STREAMING_REPLAY_DEDUP_SQL),
+    "students": (queries.streaming_active_students, final.STREAMING_ACTIVE_STUDENTS_SQL),
+}
 
 
 @pytest.fixture(scope="module")
-def pipeline(spark):
-    root = tempfile.mkdtemp(prefix="visitlens-stream-")
-    landing, ckpt = os.path.join(root, "landing"), os.path.join(root, "ckpt")
-    os.makedirs(landing)
-    out = {name: os.path.join(root, name) for name in ["visit_log", "resends", "quarantine", "late", "daily", "segments", "active"]}
-    staged = stage_landing_files(data_dir("sf0.001"), root, chunks=8)
-    half = len(staged) // 2
-
-    def land(items, start):
-        for n, (path, part) in enumerate(items):
-            target = os.path.join(landing, os.path.basename(path))
-            part.to_parquet(target, index=False)
-            os.utime(target, (1_600_000_000 + start + n, 1_600_000_000 + start + n))
-
-    def run_all():
-        queries = feed.start_export_ingest(spark, landing, out["visit_log"], out["resends"], ckpt)
-        queries.append(feed.start_export_quarantine(spark, landing, out["quarantine"], ckpt))
-        feed.await_all(queries)
-        live = [
-            feed.start_late_lines(spark, out["visit_log"], out["late"], ckpt),
-            feed.start_daily_service_counts(spark, out["visit_log"], out["daily"], ckpt),
-            feed.start_segment_upserts(spark, out["visit_log"], out["segments"], ckpt),
-        ]
-        live += feed.start_active_students(spark, out["visit_log"], out["active"], ckpt)
-        feed.await_all(live)
-
-    land(staged[:half], 0)
-    run_all()
-    # Stop, more files arrive, restart from the same checkpoints.
-    land(staged[half:], half)
-    run_all()
-    # The watermark set by the first run's loads is in force during the second run.
-    out["first_run_last_load"] = max(part["loaded_ts"].max() for _, part in staged[:half])
-    return out
-
-
-def test_ingest_exactly_once(spark, pipeline):
-    lines = load_visit_lines(spark, data_dir("sf0.001"))
-    got = spark.read.parquet(pipeline["visit_log"])
-    assert got.count() == got.select("line_id").distinct().count()
-    cols = exports.INGEST_COLUMNS
-    assert _rows(got, cols) == _rows(exports.ingest_visit_exports(lines), cols)
-
-
-def test_resends_and_quarantine(spark, pipeline):
-    lines = load_visit_lines(spark, data_dir("sf0.001"))
-    resend_cols = ["line_id", "source_file", "original_line_id"]
-    assert _rows(spark.read.parquet(pipeline["resends"]), resend_cols) == _rows(
-        exports.resend_origins(lines), resend_cols
-    )
-    reject_cols = ["line_id", "source_file", "line_no", "field_count", "reason"]
-    assert _rows(spark.read.parquet(pipeline["quarantine"]), reject_cols) == _rows(
-        exports.visit_line_rejects(lines), reject_cols
-    )
-
-
-def test_live_views(spark, pipeline):
-    lines = load_visit_lines(spark, data_dir("sf0.001"))
-    late_cols = ["line_id", "source_file", "student_id", "visit_date", "loaded_ts", "days_late"]
-    assert _rows(spark.read.parquet(pipeline["late"]), late_cols) == _rows(final.late_lines(lines), late_cols)
-
-    seg_cols = ["student_id", "term", "segment"]
-    assert _rows(spark.read.parquet(pipeline["segments"]), seg_cols) == _rows(final.live_segments(lines), seg_cols)
-
-    active_cols = ["source_file", "lines", "new_students"]
-    assert _rows(feed.active_students_result(spark, pipeline["active"]), active_cols) == _rows(
-        final.active_students(lines), active_cols
-    )
-
-
-def test_closed_days_are_final(spark, pipeline):
-    lines = load_visit_lines(spark, data_dir("sf0.001"))
-    emitted = spark.read.parquet(pipeline["daily"])
-    cols = ["visit_date", "service", "visits"]
-    expected = set(_rows(final.daily_service_counts(lines), cols))
-    got = _rows(emitted, cols)
-    assert max(got.values()) == 1
-    assert set(got) <= expected
-    # Every day whose close (midnight eight days after it) the first run's
-    # watermark had passed is emitted by the second run.
-    watermark = pd.Timestamp(pipeline["first_run_last_load"]) - pd.Timedelta(hours=1)
-    closed = {r for r in expected if pd.Timestamp(r[0]) + pd.Timedelta(days=8) < watermark}
-    assert closed
-    assert closed <= set(got)
+def fed(spark, tmp_path_factory):
+    """A feed that took half the export files, stopped, lost its last commit and took the rest."""
+    source = tmp_path_factory.mktemp("feed")
+    root = str(source / "out")
+    landing = source / "visit_lines.parquet"
+    landing.mkdir()
+    lines = pd.read_parquet(os.path.join(data_dir("sf0.001"), "visit_lines.parquet"))
+    files = lines.groupby("source_file")["loaded_ts"].min().sort_values().index.tolist()
+    step = len(files) // 4 + 1
+
+    def land(first: int) -> None:
+        part = lines[lines["source_file"].isin(files[first : first + step])]
+        path = landing / f"part-{first:05d}.parquet"
+        part.to_parquet(path, index=False)
+        os.utime(path, (1_600_000_000 + first, 1_600_000_000 + first))
+
+    def run() -> None:
+        feed.follow_exports(spark, str(landing), root, files_per_trigger=1).awaitTermination()
+
+    land(0)
+    land(step)
+    run()
+    # A stop after the last batch wrote its rows, but before it was marked as done.
+    for name in ["1", ".1.crc"]:
+        (source / "out" / "checkpoint" / "commits" / name).unlink()
+    for first in range(2 * step, len(files), step):
+        land(first)
+    run()
+    return str(source), root
+
+
+@pytest.mark.parametrize("view", sorted(VIEWS))
+def test_view_after_restart(spark, fed, view):
+    source, root = fed
+    query, sql = VIEWS[view]
+    assert assert_same(query(spark, source, root), duck_connection(data_dir("sf0.001")), sql) > 0
+
+
+def test_rejects_go_to_quarantine(spark, fed):
+    rejects = feed.feed_table(spark, fed[1], "quarantine")
+    assert assert_same(rejects, duck_connection(data_dir("sf0.001")), exports.VISIT_LINE_REJECTS_SQL) > 0
+
+
+def test_each_day_is_emitted_once_closed(spark, fed):
+    latest = duck_connection(data_dir("sf0.001")).execute("SELECT max(loaded_ts) FROM visit_lines").fetchone()[0]
+    sql = f"""SELECT * FROM ({final.STREAMING_DAILY_SERVICE_COUNTS_SQL})
+              WHERE visit_date + INTERVAL {feed.CLOSE_DAYS} DAY <= TIMESTAMP '{latest}'"""
+    closed = feed.feed_table(spark, fed[1], "closed_days")
+    assert assert_same(closed, duck_connection(data_dir("sf0.001")), sql) > 0

@@ -9,6 +9,8 @@ keep their documented defaults here.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,9 +29,10 @@ from visitlens.operators import (
     visits as visit_ops,
 )
 from visitlens.plans import dashboards, jobs, presentation
+from visitlens.session import ensure_checkpoint_dir
 from visitlens.sources import exports
-from visitlens.sources.tables import load_bookings, load_terms, load_visit_lines, load_visits
-from visitlens.streaming import final
+from visitlens.sources.tables import load_bookings, load_terms, load_visit_lines, load_visits, table_path
+from visitlens.streaming import feed
 
 
 def service_active_days(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -256,29 +259,50 @@ def visit_line_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     return jobs.quarantine_rejects(load_visit_lines(spark, source_dir))
 
 
-def stream_visit_exports(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Final content of the streamed visit log, without its load-time column."""
-    return final.accepted_lines(load_visit_lines(spark, source_dir)).select(*exports.INGEST_COLUMNS)
+def follow_exports(spark: SparkSession, source_dir: str, feed_dir: str | None = None) -> str:
+    """Stream the export lines that have arrived since the last run; return the feed's folder.
+
+    ``feed_dir`` keeps the feed's tables and checkpoint: a run with the folder of
+    an earlier run goes on where that one stopped. The default is a folder of
+    this application and source, below the session's checkpoint folder.
+    """
+    if feed_dir is None:
+        source = hashlib.sha256(source_dir.encode()).hexdigest()[:16]
+        feed_dir = f"{ensure_checkpoint_dir(spark)}/{spark.sparkContext.applicationId}/exports-{source}"
+    # A pattern, since Spark streams a table that is a single file only through one.
+    lines = table_path(source_dir, "{visit_lines}")
+    feed.follow_exports(spark, lines, feed_dir).awaitTermination()
+    return feed_dir
+
+
+def stream_visit_exports(spark: SparkSession, source_dir: str, feed_dir: str | None = None) -> DataFrame:
+    """Accepted export lines, appended to the visit log once each; rejects go to quarantine."""
+    return feed.feed_table(spark, follow_exports(spark, source_dir, feed_dir), "visits").select(*exports.INGEST_COLUMNS)
 
 
-def streaming_daily_service_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return final.daily_service_counts(load_visit_lines(spark, source_dir))
+def streaming_daily_service_counts(spark: SparkSession, source_dir: str, feed_dir: str | None = None) -> DataFrame:
+    """Visits per day and service from the feed; later lines than a week do not count."""
+    return feed.day_counts(spark, follow_exports(spark, source_dir, feed_dir))
 
 
-def streaming_segments(spark: SparkSession, source_dir: str) -> DataFrame:
-    return final.live_segments(load_visit_lines(spark, source_dir))
+def streaming_segments(spark: SparkSession, source_dir: str, feed_dir: str | None = None) -> DataFrame:
+    """The engagement segments that the feed keeps current."""
+    return feed.segments(spark, follow_exports(spark, source_dir, feed_dir))
 
 
-def streaming_late_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    return final.late_lines(load_visit_lines(spark, source_dir))
+def streaming_late_lines(spark: SparkSession, source_dir: str, feed_dir: str | None = None) -> DataFrame:
+    """Lines of the feed that arrived more than a week after their visit."""
+    return feed.feed_table(spark, follow_exports(spark, source_dir, feed_dir), "late")
 
 
-def streaming_replay_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
-    return exports.streaming_replay_dedup(load_visit_lines(spark, source_dir))
+def streaming_replay_dedup(spark: SparkSession, source_dir: str, feed_dir: str | None = None) -> DataFrame:
+    """Lines of the feed that repeat a line of an earlier file."""
+    return feed.feed_table(spark, follow_exports(spark, source_dir, feed_dir), "resends")
 
 
-def streaming_active_students(spark: SparkSession, source_dir: str) -> DataFrame:
-    return final.active_students(load_visit_lines(spark, source_dir))
+def streaming_active_students(spark: SparkSession, source_dir: str, feed_dir: str | None = None) -> DataFrame:
+    """Lines and first-time students per export file of the feed."""
+    return feed.active_students(spark, follow_exports(spark, source_dir, feed_dir))
 
 
 def build_segments_table(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,167 +1,76 @@
-"""Continuous ingest of the export feed and live views over it.
-
-Export files land in a folder as they are loaded (one Parquet or CSV-derived
-file of ``visit_lines`` rows per export file, in load order). The pipeline has
-two layers, each a Structured Streaming query with its own checkpoint, so a
-stop at any point resumes without losing or repeating rows:
-
-1. :func:`start_export_ingest` reads the landing folder, drops re-sent lines
-   with a keyed state store (``applyInPandasWithState`` keyed by a SHA-256 of
-   the line text), parses the rest and appends the valid rows to the visit log
-   through an exactly-once file sink partitioned by term. Re-sent lines are
-   logged with the line they repeat, and :func:`start_export_quarantine`
-   writes rejected lines to a quarantine sink as they arrive.
-2. Live views read the visit log as a stream: late lines
-   (:func:`start_late_lines`), per-day service counts that are emitted once a
-   day closes (:func:`start_daily_service_counts`), segments upserted by
-   student and term (:func:`start_segment_upserts`) and first appearances of
-   students per file (:func:`start_active_students`).
-
-The batch jobs in :mod:`visitlens.streaming.final` compute what these
-streams hold once every line has arrived.
+"""Continuous ingest of the export feed, with live views over it.
+
+Export files of ``visit_lines`` rows land in a folder in load order. One
+Structured Streaming query, :func:`follow_exports`, takes them in micro-batches
+and keeps these tables up to date under one root folder:
+
+* ``visits``: accepted lines (valid, not re-sent), typed, with their load time;
+* ``quarantine``: rejected lines with the first rule they break;
+* ``resends``: re-sent lines with the line they repeat;
+* ``late``: accepted lines that arrived after their visit date was closed;
+* ``day_counts`` and ``closed_days``: visits per day and service, emitted once
+  the day closes;
+* ``segments``: the engagement segment of each student and term, upserted;
+* ``files`` and ``students``: lines per export file, and the file in which each
+  student appears first.
+
+Every micro-batch writes its rows to a folder of its own (``batch=<id>``) and
+reads only the folders of earlier batches. A batch that is replayed after a stop
+gets the same input and replaces its own folders, so no row is lost or repeated.
+All steps are built-in expressions; no Python touches the lines.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import os
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import (
-    DateType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampNTZType,
-)
+from pyspark.sql.types import StructType
 
 from visitlens.functions.labels import is_study, segment_label
 from visitlens.schema import STUDY_SERVICE, VISIT_LINES_SCHEMA, VISITS_SCHEMA
-from visitlens.sources.exports import INGEST_COLUMNS, is_skipped, parse_lines
-
-# Columns of the streamed visit log: the ingested columns plus the load time,
-# which the live views need for lateness and day closing.
-VISIT_LOG_SCHEMA = StructType(
-    [StructField("line_id", LongType()), StructField("source_file", StringType())]
-    + VISITS_SCHEMA.fields
-    + [StructField("loaded_ts", TimestampNTZType())]
-)
-
-MARKED_SCHEMA = StructType(VISIT_LINES_SCHEMA.fields + [StructField("original_line_id", LongType())])
-RESEND_STATE = StructType(
-    [
-        StructField("first_file", StringType()),
-        StructField("first_line_id", LongType()),
-        StructField("second_line_id", LongType()),
-    ]
-)
-
-
-def read_export_feed(spark: SparkSession, folder: str, files_per_trigger: int = 1) -> DataFrame:
-    """Stream the landing folder of export files (``visit_lines`` rows), oldest first."""
-    return (
-        spark.readStream.schema(VISIT_LINES_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .option("latestFirst", "false")
-        .parquet(folder)
-    )
+from visitlens.sources.exports import INGEST_COLUMNS, first_copies, mark_resends, parse_lines, visit_line_rejects
 
+CLOSE_DAYS = 8
 
-def _mark_resends(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per line text: keep the first file's copies, point later files' copies back.
+_VISIT_FIELDS = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in VISITS_SCHEMA.fields)
+TABLES = {
+    "texts": "text binary, source_file string, first struct<loaded_ts: timestamp_ntz, line_id: bigint>",
+    "resends": "line_id bigint, source_file string, original_line_id bigint",
+    "quarantine": "line_id bigint, source_file string, line_no int, field_count int, reason string",
+    "visits": f"line_id bigint, source_file string, {_VISIT_FIELDS}, loaded_ts timestamp_ntz",
+    "late": "line_id bigint, source_file string, student_id bigint, visit_date date, loaded_ts timestamp_ntz,"
+    " days_late int",
+    "loads": "latest timestamp_ntz",
+    "day_counts": "visit_date date, service string, visits bigint",
+    "closed_days": "visit_date date, service string, visits bigint",
+    "segments": "student_id bigint, term string, has_study boolean, has_other boolean",
+    "files": "source_file string, lines bigint, first_ts timestamp_ntz",
+    "students": "student_id bigint, source_file string",
+}
 
-    The state holds the first file that sent the text, its earliest line and
-    the earliest line of any other file. Rows of a micro-batch are taken in
-    load order.
-    """
-    rows = pd.concat(list(batches), ignore_index=True).sort_values(["loaded_ts", "line_id"])
-    if state.exists:
-        first_file, first_id, second_id = state.get
-    else:
-        first_file, first_id, second_id = None, None, None
-    originals = []
-    for source_file, line_id in zip(rows["source_file"], rows["line_id"]):
-        if first_file is None:
-            first_file, first_id = source_file, int(line_id)
-            originals.append(None)
-        elif source_file != first_file:
-            originals.append(first_id)
-            if second_id is None:
-                second_id = int(line_id)
-        else:
-            originals.append(second_id)
-    state.update((first_file, first_id, second_id))
-    rows["original_line_id"] = pd.array(originals, dtype="Int64")
-    yield rows[[f.name for f in MARKED_SCHEMA.fields]]
-
-
-def mark_resends(lines: DataFrame) -> DataFrame:
-    """Add ``original_line_id`` to every non-skipped line: NULL unless it is a re-send.
-
-    Keyed by a SHA-256 digest of the line, so the state holds 32 bytes of key
-    per distinct text instead of the text itself. Correct when lines arrive in
-    load order across micro-batches, as export files do.
-    """
-    content = lines.where(~is_skipped("line")).withColumn("__text_key", F.sha2("line", 256))
-    return content.groupBy("__text_key").applyInPandasWithState(
-        _mark_resends, MARKED_SCHEMA, RESEND_STATE, "append", GroupStateTimeout.NoTimeout
-    )
 
+def read_export_feed(spark: SparkSession, source: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the export files found at a folder or glob pattern, oldest first."""
+    reader = spark.readStream.schema(VISIT_LINES_SCHEMA)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(source)
 
-def _sink(df: DataFrame, path: str, checkpoint: str, partition_by: list[str] | None = None) -> StreamingQuery:
-    writer = df.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    return writer.outputMode("append").trigger(availableNow=True).start()
 
+def text_key():
+    """A SHA-256 digest that stands for the text of a line in the saved state."""
+    return F.unhex(F.sha2("line", 256))
 
-def start_export_ingest(
-    spark: SparkSession, landing: str, visit_log: str, resend_log: str, checkpoint_root: str
-) -> list[StreamingQuery]:
-    """Start the ingest: the visit log (valid, non-re-sent lines) and the re-send log.
 
-    Each output is its own query with its own file sink and checkpoint, so each
-    has an exactly-once commit log; both keep their own re-send state.
-    """
-    marked = mark_resends(read_export_feed(spark, landing))
-    kept = parse_lines(marked.where(F.col("original_line_id").isNull()).drop("original_line_id"))
-    valid = kept.where(F.col("reason").isNull()).select(*INGEST_COLUMNS, "loaded_ts")
-    resends = mark_resends(read_export_feed(spark, landing)).where(F.col("original_line_id").isNotNull())
-    return [
-        _sink(valid, visit_log, os.path.join(checkpoint_root, "visit_log"), ["term"]),
-        _sink(
-            resends.select("line_id", "source_file", "original_line_id"),
-            resend_log,
-            os.path.join(checkpoint_root, "resend_log"),
-        ),
-    ]
-
-
-def start_export_quarantine(spark: SparkSession, landing: str, quarantine: str, checkpoint_root: str) -> StreamingQuery:
-    """Write every rejected line, with its first failing check, as it arrives."""
-    rejected = parse_lines(read_export_feed(spark, landing)).where(F.col("reason").isNotNull())
-    return _sink(
-        rejected.select("line_id", "source_file", "line_no", "field_count", "reason"),
-        quarantine,
-        os.path.join(checkpoint_root, "quarantine"),
-    )
+def closing_time(visit_date: str = "visit_date"):
+    """Midnight at which a visit date stops taking lines."""
+    return F.date_add(visit_date, CLOSE_DAYS).cast("timestamp_ntz")
 
 
-def read_visit_log_stream(spark: SparkSession, visit_log: str) -> DataFrame:
-    """Stream the visit log written by the ingest, in commit order."""
-    return spark.readStream.schema(VISIT_LOG_SCHEMA).parquet(visit_log)
-
-
-def late_line_view(log: DataFrame, close_days: int = 8) -> DataFrame:
-    """Lines loaded on or after midnight ``close_days`` days after their visit date."""
-    closes = F.date_add("visit_date", close_days).cast("timestamp_ntz")
-    return log.where(F.col("visit_date").isNotNull() & (F.col("loaded_ts") >= closes)).select(
+def late_line_view(log: DataFrame) -> DataFrame:
+    """Lines loaded once their visit date was closed."""
+    return log.where(F.col("visit_date").isNotNull() & (F.col("loaded_ts") >= closing_time())).select(
         "line_id",
         "source_file",
         "student_id",
@@ -171,161 +80,141 @@ def late_line_view(log: DataFrame, close_days: int = 8) -> DataFrame:
     )
 
 
-def start_late_lines(spark: SparkSession, visit_log: str, out: str, checkpoint_root: str) -> StreamingQuery:
-    """Report late lines continuously."""
-    return _sink(late_line_view(read_visit_log_stream(spark, visit_log)), out, os.path.join(checkpoint_root, "late"))
+def day_count_view(log: DataFrame) -> DataFrame:
+    """Lines per visit date and service loaded before the date closed."""
+    on_time = log.where(F.col("visit_date").isNotNull() & (F.col("loaded_ts") < closing_time()))
+    return on_time.groupBy("visit_date", "service").agg(F.count(F.lit(1)).alias("visits"))
 
 
-DAY_STATE = StructType([StructField("visits", LongType())])
-DAY_OUTPUT = StructType(
-    [StructField("visit_date", DateType()), StructField("service", StringType()), StructField("visits", LongType())]
-)
-_EPOCH = dt.date(1970, 1, 1)
+class _Batch:
+    """The tables as one micro-batch sees them: its own rows and those of earlier batches."""
 
+    def __init__(self, spark: SparkSession, root: str, batch_id: int):
+        self.spark, self.root, self.batch_id = spark, root, batch_id
 
-def _close_days(close_days: int):
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        visit_date, service = key
-        if state.hasTimedOut:
-            (visits,) = state.get
-            state.remove()
-            yield pd.DataFrame({"visit_date": [visit_date], "service": [service], "visits": [visits]})
-            return
-        arrived = sum(len(b) for b in batches)
-        visits = (state.get[0] if state.exists else 0) + arrived
-        state.update((visits,))
-        closes_ms = ((visit_date - _EPOCH).days + close_days) * 86_400_000
-        state.setTimeoutTimestamp(closes_ms)
-        yield pd.DataFrame(columns=["visit_date", "service", "visits"])
+    def save(self, name: str, rows: DataFrame) -> DataFrame:
+        path = f"{self.root}/{name}/batch={self.batch_id}"
+        rows.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(TABLES[name]).parquet(path)
 
-    return step
+    def earlier(self, name: str) -> DataFrame:
+        return _read(self.spark, self.root, name).where(F.col("batch") < self.batch_id).drop("batch")
 
 
-def start_daily_service_counts(
-    spark: SparkSession, visit_log: str, out: str, checkpoint_root: str, close_days: int = 8
-) -> StreamingQuery:
-    """Count on-time lines per (visit date, service); emit each day once it closes.
+def _read(spark: SparkSession, root: str, name: str) -> DataFrame:
+    return spark.read.schema(f"{TABLES[name]}, batch bigint").parquet(f"{root}/{name}")
 
-    A line counts when it is loaded before midnight ``close_days`` days after
-    its visit date. The count of a day lives in keyed state until the load-time
-    watermark passes that midnight, then it is emitted once and dropped, so the
-    state holds only the open days. Days still open when the feed pauses are
-    emitted when later loads move the watermark past them.
-    """
-    log = read_visit_log_stream(spark, visit_log)
-    closes = F.date_add("visit_date", close_days).cast("timestamp_ntz")
-    on_time = (
-        log.where(F.col("visit_date").isNotNull() & (F.col("loaded_ts") < closes))
-        .withColumn("__event", F.col("loaded_ts").cast("timestamp"))
-        .withWatermark("__event", "1 hour")
+
+def _load_lines(batch: _Batch, lines: DataFrame) -> DataFrame:
+    """Split a batch into accepted, re-sent and rejected lines; return the accepted ones."""
+    known = batch.earlier("texts")
+    sent = lines.select(text_key().alias("text")).distinct()
+    known = known.join(sent, on="text", how="left_semi")
+    marked = mark_resends(lines, text_key(), known)
+    resent = F.col("original_line_id").isNotNull()
+    batch.save("resends", marked.where(resent).select("line_id", "source_file", "original_line_id"))
+    batch.save("quarantine", visit_line_rejects(lines))
+    # Two files per text are enough to judge every later copy, so the state stops growing with re-sends.
+    fresh = first_copies(lines, text_key(), known).where("fresh")
+    batch.save("texts", fresh.select("text", "source_file", "first"))
+    kept = parse_lines(marked.where(~resent).select(*lines.columns)).where(F.col("reason").isNull())
+    return batch.save("visits", kept.select(*INGEST_COLUMNS, "loaded_ts"))
+
+
+def _close_days(batch: _Batch, lines: DataFrame, log: DataFrame) -> None:
+    """Count the batch's lines per day; emit the days that closed since the last batch."""
+    batch.save("day_counts", day_count_view(log))
+    before = batch.earlier("loads").agg(F.max("latest")).first()[0]
+    now = batch.save("loads", lines.agg(F.max("loaded_ts").alias("latest"))).first()[0]
+    counts = _read(batch.spark, batch.root, "day_counts").where(F.col("batch") <= batch.batch_id)
+    closed = counts.where(closing_time() <= F.lit(now).cast("timestamp_ntz"))
+    if before is not None:
+        closed = closed.where(closing_time() > F.lit(before).cast("timestamp_ntz"))
+    batch.save("closed_days", closed.groupBy("visit_date", "service").agg(F.sum("visits").alias("visits")))
+
+
+def _upsert_segments(batch: _Batch, log: DataFrame, study_service: str) -> None:
+    """Write the new state of every student and term that the batch touches."""
+    study = is_study("service", study_service)
+    pair = F.struct("student_id", "term").alias("pair")
+    touched = log.select(pair).distinct()
+    known = batch.earlier("segments").select(pair, "has_study", "has_other").join(touched, on="pair", how="left_semi")
+    merged = log.select(pair, study.alias("has_study"), (~study).alias("has_other")).unionByName(known)
+    state = merged.groupBy("pair").agg(F.bool_or("has_study").alias("has_study"), F.bool_or("has_other").alias("has_other"))
+    batch.save("segments", state.select("pair.*", "has_study", "has_other"))
+
+
+def _first_appearances(batch: _Batch, log: DataFrame) -> None:
+    """Count lines per file and record in which file a student appears first."""
+    files = batch.save(
+        "files",
+        log.groupBy("source_file").agg(F.count(F.lit(1)).alias("lines"), F.min("loaded_ts").alias("first_ts")),
     )
-    counts = on_time.groupBy("visit_date", "service").applyInPandasWithState(
-        _close_days(close_days), DAY_OUTPUT, DAY_STATE, "append", GroupStateTimeout.EventTimeTimeout
+    seen = log.where(F.col("student_id").isNotNull()).select("student_id", "source_file").distinct()
+    firsts = (
+        seen.join(batch.earlier("students").select("student_id"), on="student_id", how="left_anti")
+        .join(files, on="source_file")
+        .groupBy("student_id")
+        .agg(F.min(F.struct("first_ts", "source_file")).alias("first"))
     )
-    return _sink(counts, out, os.path.join(checkpoint_root, "daily_counts"))
+    batch.save("students", firsts.select("student_id", "first.source_file"))
 
 
-def start_segment_upserts(
-    spark: SparkSession, visit_log: str, segments_path: str, checkpoint_root: str, study_service: str = STUDY_SERVICE
+def follow_exports(
+    spark: SparkSession,
+    source: str,
+    root: str,
+    files_per_trigger: int | None = None,
+    study_service: str = STUDY_SERVICE,
 ) -> StreamingQuery:
-    """Keep a segments table current: one row per (student_id, term), upserted.
-
-    The running flags are a streaming aggregation (update mode, state per
-    student-term). Each micro-batch merges its changed pairs into the table:
-    the table's other rows are kept, the merged result is checkpointed to cut
-    its dependency on the files it replaces, then the touched term partitions
-    are overwritten. Replaying a batch rewrites the same rows. An empty table is
-    written first if there is none, so a failed read always stops the stream.
-    """
-    spark.createDataFrame([], SEGMENTS_SCHEMA).write.mode("ignore").partitionBy("term").parquet(segments_path)
-    log = read_visit_log_stream(spark, visit_log)
-    study = is_study("service", study_service)
-    flags = log.groupBy("student_id", "term").agg(
-        F.bool_or(study).alias("has_study"), F.bool_or(~study).alias("has_other")
-    )
+    """Take in every export file that has arrived since the last run with this ``root``.
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select(
-            "student_id", "term", segment_label(F.col("has_study"), F.col("has_other")).alias("segment")
-        )
-        session = batch.sparkSession
-        current = session.read.schema(SEGMENTS_SCHEMA).parquet(segments_path)
-        touched_terms = changed.select("term").distinct()
-        kept = (
-            current.join(touched_terms, current["term"].eqNullSafe(touched_terms["term"]), "left_semi")
-            .withColumn("__k", F.struct("student_id", "term"))
-            .join(changed.select(F.struct("student_id", "term").alias("__k")), on="__k", how="left_anti")
-            .drop("__k")
-        )
-        merged = kept.select("student_id", "term", "segment").unionByName(changed).checkpoint(eager=True)
-        (
-            merged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("term")
-            .parquet(segments_path)
-        )
+    Micro-batches must hold whole export files and arrive in load order.
+    """
+    for name, schema in TABLES.items():
+        # Gives every table a first folder, so a failed read is never taken for an empty table.
+        empty = spark.createDataFrame([], StructType.fromDDL(schema))
+        empty.write.mode("ignore").parquet(f"{root}/{name}/batch=-1")
+
+    def take(lines: DataFrame, batch_id: int) -> None:
+        batch = _Batch(lines.sparkSession, root, batch_id)
+        log = _load_lines(batch, lines)
+        batch.save("late", late_line_view(log))
+        _close_days(batch, lines, log)
+        _upsert_segments(batch, log, study_service)
+        _first_appearances(batch, log)
 
     return (
-        flags.writeStream.outputMode("update")
-        .foreachBatch(upsert)
-        .option("checkpointLocation", os.path.join(checkpoint_root, "segments"))
+        read_export_feed(spark, source, files_per_trigger)
+        .writeStream.foreachBatch(take)
+        .option("checkpointLocation", f"{root}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
 
 
-SEGMENTS_SCHEMA = StructType(
-    [StructField("student_id", LongType()), StructField("segment", StringType()), StructField("term", StringType())]
-)
-SEEN_STATE = StructType([StructField("first_file", StringType())])
-NEW_STUDENT = StructType([StructField("source_file", StringType()), StructField("student_id", LongType())])
+def feed_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The rows of one of the feed's tables, as of the last finished batch."""
+    return _read(spark, root, name).drop("batch")
 
 
-def _first_file(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches), ignore_index=True)
-    if state.exists:
-        yield pd.DataFrame(columns=["source_file", "student_id"])
-        return
-    first = rows.sort_values(["loaded_ts", "line_id"]).iloc[0]
-    state.update((first["source_file"],))
-    yield pd.DataFrame({"source_file": [first["source_file"]], "student_id": [key[0]]})
+def day_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Visits per day and service: closed days and those still open."""
+    return feed_table(spark, root, "day_counts").groupBy("visit_date", "service").agg(F.sum("visits").alias("visits"))
 
 
-def start_active_students(
-    spark: SparkSession, visit_log: str, out_root: str, checkpoint_root: str
-) -> list[StreamingQuery]:
-    """Record, per export file, its parsed lines and the students it shows first.
-
-    One query keeps a first-seen file per student (keyed state) and appends a
-    row when a student first appears; another appends each micro-batch's line
-    count per file. :func:`active_students_result` adds both up per file.
-    """
-    log = read_visit_log_stream(spark, visit_log)
-    firsts = log.where(F.col("student_id").isNotNull()).groupBy("student_id").applyInPandasWithState(
-        _first_file, NEW_STUDENT, SEEN_STATE, "append", GroupStateTimeout.NoTimeout
+def segments(spark: SparkSession, root: str) -> DataFrame:
+    """One segment per student and term: the newest row of a pair holds."""
+    newest = _read(spark, root, "segments").groupBy("student_id", "term").agg(
+        F.max_by(F.struct("has_study", "has_other"), "batch").alias("s")
     )
-    lines = read_visit_log_stream(spark, visit_log).select("source_file", "line_id")
-    return [
-        _sink(firsts, os.path.join(out_root, "first_seen"), os.path.join(checkpoint_root, "first_seen")),
-        _sink(lines, os.path.join(out_root, "file_lines"), os.path.join(checkpoint_root, "file_lines")),
-    ]
+    return newest.select("student_id", "term", segment_label(F.col("s.has_study"), F.col("s.has_other")).alias("segment"))
 
 
-def active_students_result(spark: SparkSession, out_root: str) -> DataFrame:
-    """Per export file: parsed lines and students appearing for the first time."""
-    lines = spark.read.parquet(os.path.join(out_root, "file_lines")).groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("lines")
-    )
-    firsts = spark.read.parquet(os.path.join(out_root, "first_seen")).groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("new_students")
-    )
-    return lines.join(firsts, on="source_file", how="left").select(
+def active_students(spark: SparkSession, root: str) -> DataFrame:
+    """Per export file: accepted lines and students appearing for the first time."""
+    files = feed_table(spark, root, "files").groupBy("source_file").agg(F.sum("lines").alias("lines"))
+    firsts = feed_table(spark, root, "students").groupBy("source_file").agg(F.count(F.lit(1)).alias("new_students"))
+    return files.join(firsts, on="source_file", how="left").select(
         "source_file", "lines", F.coalesce("new_students", F.lit(0)).cast("bigint").alias("new_students")
     )
-
-
-def await_all(queries: list[StreamingQuery]) -> None:
-    """Wait for ``availableNow`` queries to drain their input."""
-    for q in queries:
-        q.awaitTermination()
-

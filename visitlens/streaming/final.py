@@ -1,81 +1,10 @@
-"""What each live view of the export feed holds once every line has arrived.
+"""Reference SQL of what each live view of the export feed holds once every line has arrived.
 
-These batch jobs read the whole ``visit_lines`` table and compute the final
-state of the streaming views in :mod:`visitlens.streaming.feed`, with the same
-parsing and re-send rules. They serve backfills and checks of the streams.
+Runs over the view ``visit_lines``, for checks of the streamed tables.
 """
 
-from __future__ import annotations
-
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from visitlens.functions.labels import is_study, segment_label
 from visitlens.schema import STUDY_SERVICE
-from visitlens.sources.exports import ACCEPTED_LINES_CTES, INGEST_COLUMNS, mark_resends, parse_lines
-from visitlens.streaming.feed import late_line_view
-
-
-def accepted_lines(lines: DataFrame) -> DataFrame:
-    """Valid, non-re-sent lines, typed, with their load time."""
-    kept = mark_resends(lines).where(F.col("original_line_id").isNull()).select(*lines.columns)
-    return parse_lines(kept).where(F.col("reason").isNull()).select(*INGEST_COLUMNS, "loaded_ts")
-
-
-def daily_service_counts(lines: DataFrame, close_days: int = 8) -> DataFrame:
-    """Accepted lines per (visit date, service) loaded before the day closed."""
-    closes = F.date_add("visit_date", close_days).cast("timestamp_ntz")
-    return (
-        accepted_lines(lines)
-        .where(F.col("visit_date").isNotNull() & (F.col("loaded_ts") < closes))
-        .groupBy("visit_date", "service")
-        .agg(F.count(F.lit(1)).alias("visits"))
-    )
-
-
-def late_lines(lines: DataFrame, close_days: int = 8) -> DataFrame:
-    """Accepted lines loaded on or after the midnight that closes their day."""
-    return late_line_view(accepted_lines(lines), close_days)
-
-
-def live_segments(lines: DataFrame, study_service: str = STUDY_SERVICE) -> DataFrame:
-    """Engagement segment per (student_id, term) over accepted lines, late ones included."""
-    study = is_study("service", study_service)
-    return (
-        accepted_lines(lines)
-        .groupBy("student_id", "term")
-        .agg(F.bool_or(study).alias("s"), F.bool_or(~study).alias("o"))
-        .select("student_id", "term", segment_label(F.col("s"), F.col("o")).alias("segment"))
-    )
-
-
-def active_students(lines: DataFrame) -> DataFrame:
-    """Per export file: accepted lines and students seen there for the first time.
-
-    Files are ordered by their first load time. A student's first file is the
-    smallest (first load time, file) among the files holding the student, a
-    grouped ``min`` per student.
-    """
-    accepted = accepted_lines(lines)
-    file_first = accepted.groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("lines"), F.min("loaded_ts").alias("first_ts")
-    )
-    firsts = (
-        accepted.where(F.col("student_id").isNotNull())
-        .select("student_id", "source_file")
-        .distinct()
-        .join(file_first.select("source_file", "first_ts"), on="source_file")
-        .groupBy("student_id")
-        .agg(F.min(F.struct("first_ts", "source_file")).alias("f"))
-        .groupBy(F.col("f.source_file").alias("source_file"))
-        .agg(F.count(F.lit(1)).alias("new_students"))
-    )
-    return file_first.join(firsts, on="source_file", how="left").select(
-        "source_file", "lines", F.coalesce("new_students", F.lit(0)).cast("bigint").alias("new_students")
-    )
-
-
-# Reference SQL of each view's final state, over ``visit_lines``.
+from visitlens.sources.exports import ACCEPTED_LINES_CTES
 
 STREAMING_LATE_LINES_SQL = ACCEPTED_LINES_CTES + """
 SELECT line_id, source_file, student_id, visit_date, loaded_ts,
