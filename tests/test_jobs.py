@@ -12,11 +12,18 @@ from visitlens.plans import jobs
 from visitlens.schema import VISIT_COLUMNS
 from visitlens.sources.tables import load_bookings, load_visits
 
+DATASETS = {**jobs.TERM_DATASETS, **jobs.WHOLE_DATASETS}
+
 
 def _bag(df):
     return Counter(tuple(r) for r in df.collect())
 
 
+def _rounded(df):
+    """Rows with floats rounded, since sums over other partitions differ in the last digits."""
+    return Counter(tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in df.collect())
+
+
 def test_segments_and_enriched_tables_rerun(spark):
     source = data_dir("sf0.001")
     visits, bookings = load_visits(spark, source), load_bookings(spark, source)
@@ -33,35 +40,42 @@ def test_dashboard_datasets_match_their_builders(spark):
     source = data_dir("sf0.001")
     visits, bookings = load_visits(spark, source), load_bookings(spark, source)
     counts = {r.dataset: r.rows for r in jobs.write_dashboard_datasets(visits, bookings, prefix="t_").collect()}
-    assert set(counts) == set(jobs.DASHBOARD_DATASETS)
-    for name, build in jobs.DASHBOARD_DATASETS.items():
+    assert set(counts) == set(DATASETS)
+    for name, build in DATASETS.items():
         expected = build(visits, bookings)
         saved = spark.table("t_" + name).select(*expected.columns)
         assert counts[name] == saved.count()
-        assert _bag(saved) == _bag(expected)
+        assert _rounded(saved) == _rounded(expected)
 
 
 def test_refresh_one_term_equals_full_recompute(spark):
     source = data_dir("sf0.001")
-    visits, bookings = load_visits(spark, source), load_bookings(spark, source)
-    history = jobs.save_visit_history(visits, table="t_history")
-    jobs.save_term_outputs(history, bookings, prefix="r_")
+    bookings = load_bookings(spark, source)
+    # Some students' terms are emptied for the test: the empty text must stay apart from NULL.
+    term_name = F.when(F.col("student_id") % 50 == 0, "").otherwise(F.col("term"))
+    visits = load_visits(spark, source).withColumn("term", term_name)
+    jobs.save_missing_outputs(visits, bookings, prefix="r_")
     term = "Spring 2022"
     # The corrected export of the term: its rows without the study room, a real
     # kind of correction (a mis-tagged import of study-room check-ins).
     corrected = visits.where((F.col("term") == term) & ~F.col("service").eqNullSafe("Study - Room 2401"))
-    before_other = _bag(spark.table("t_history").where(F.col("term") != term).select(*VISIT_COLUMNS))
-    report = jobs.refresh_term(spark, corrected, term, bookings, visits_table="t_history", prefix="r_")
-    after = spark.table("t_history").select(*VISIT_COLUMNS)
-    assert _bag(after.where(F.col("term") != term)) == before_other
-    assert _bag(after.where(F.col("term") == term)) == _bag(corrected.select(*VISIT_COLUMNS))
-    new_visits = visits.where(F.col("term") != term).unionByName(corrected.select(*VISIT_COLUMNS))
-    for name, build in {**jobs.PER_TERM_OUTPUTS, **jobs.CROSS_TERM_OUTPUTS}.items():
+    new_visits = visits.where(~F.col("term").eqNullSafe(term)).unionByName(corrected).select(*VISIT_COLUMNS)
+    outputs = {**jobs.TERM_OUTPUTS, **jobs.WHOLE_OUTPUTS}
+    report = jobs.refresh_term(spark, corrected, term, bookings, prefix="r_")
+    assert {r.output for r in report.collect()} == set(outputs)
+    assert _bag(spark.table("r_visit_history").select(*VISIT_COLUMNS)) == _bag(new_visits)
+    for name, build in outputs.items():
         expected = build(new_visits, bookings)
-        saved = spark.table("r_" + name).select(*expected.columns)
-        assert _bag(saved) == _bag(expected), name
-    reported = {r.output for r in report.collect()}
-    assert reported == set(jobs.PER_TERM_OUTPUTS) | set(jobs.CROSS_TERM_OUTPUTS)
+        assert _rounded(spark.table("r_" + name).select(*expected.columns)) == _rounded(expected), name
+
+
+def test_saved_outputs_are_not_rebuilt(spark):
+    source = data_dir("odd")
+    visits, bookings = load_visits(spark, source), load_bookings(spark, source)
+    jobs.save_missing_outputs(visits, bookings, prefix="k_")
+    files = set(spark.table("k_segments").inputFiles())
+    jobs.save_missing_outputs(visits, bookings, prefix="k_")
+    assert files and set(spark.table("k_segments").inputFiles()) == files
 
 
 def test_export_ingest_reruns_add_no_duplicates(spark):

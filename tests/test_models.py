@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
@@ -63,22 +62,22 @@ def test_return_model_population_and_quality(spark):
     assert auc >= 0.55
 
 
-def test_forecast_is_least_squares_line(spark):
-    source = data_dir("sf0.001")
+def test_forecast_beats_repeating_recent_weeks(spark):
+    source = data_dir("sf0.01")
     observed = 6
     got = models.weekly_demand_forecast(load_visits(spark, source), load_terms(spark, source), observed).toPandas()
     weekly = duck_connection(source).execute(models.TUTORING_WEEKS_SQL).df()
-    checked = 0
+    error, repeated_error, checked = 0.0, 0.0, 0
     for (term, service), g in weekly.groupby(["term", "service"]):
-        seen = g[g["week"] <= observed].sort_values("week")
-        slope, intercept = np.polyfit(seen["week"].astype(float), seen["visits"].astype(float), 1)
+        recent = g[g["week"].between(observed - 2, observed)]["visits"].mean()
         ahead = got[(got["term"] == term) & (got["service"] == service)].sort_values("week")
         assert list(ahead["week"]) == [w for w in sorted(g["week"]) if w > observed]
-        expected = np.maximum(0.0, intercept + slope * ahead["week"].astype(float))
-        assert np.allclose(ahead["forecast_visits"], expected, atol=1e-9)
         actual = g.set_index("week").loc[ahead["week"], "visits"].to_numpy()
         assert (ahead["actual_visits"].to_numpy() == actual).all()
-        checked += 1
-    assert checked > 0
-    assert len(got) == sum(max(0, int(w) - observed) for w in weekly.groupby(["term", "service"])["weeks"].first())
-    assert pd.api.types.is_float_dtype(got["forecast_visits"])
+        if term == "Fall 2021":  # the first term of the calendar has no earlier one to learn from
+            assert np.allclose(ahead["forecast_visits"], recent)
+        error += np.abs(ahead["forecast_visits"] - actual).sum()
+        repeated_error += np.abs(recent - actual).sum()
+        checked += len(ahead)
+    assert len(got) == checked > 0
+    assert error < 0.8 * repeated_error

@@ -15,7 +15,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitlens.functions.labels import is_tutoring_service
@@ -282,6 +282,23 @@ def tutoring_weeks(visits: DataFrame, terms: DataFrame, study_service: str = STU
     )
 
 
+def earlier_curves(weekly: DataFrame, terms: DataFrame) -> DataFrame:
+    """Per term, how visits were spread over the weeks of each earlier term (``curves``).
+
+    A curve holds one number per week, 1.0 being the term's average week. The
+    window runs over one row per calendar term.
+    """
+    per_week = weekly.groupBy("term", "week").agg(F.sum("visits").alias("v"))
+    spread = per_week.groupBy("term").agg(
+        F.sort_array(F.collect_list(F.struct("week", "v"))).alias("w"), F.avg("v").alias("mean")
+    )
+    curve = F.transform("w", lambda w: w["v"] / F.col("mean"))
+    starts = terms.groupBy("term").agg(F.min("starts_on").alias("starts_on"))
+    earlier = Window.orderBy("starts_on", "term").rowsBetween(Window.unboundedPreceding, -1)
+    dated = spread.select("term", curve.alias("curve")).join(starts, on="term")
+    return dated.select("term", F.collect_list("curve").over(earlier).alias("curves"))
+
+
 def weekly_demand_forecast(
     visits: DataFrame,
     terms: DataFrame,
@@ -290,54 +307,42 @@ def weekly_demand_forecast(
 ) -> DataFrame:
     """Forecast tutoring visits per service for the weeks of a term not yet seen.
 
-    For each term and service a least-squares line ``visits = a + b * week``
-    is fitted to the first ``observed_weeks`` weeks (half the term, rounded
-    up, when not given), from five grouped sums, so the fit is one partial
-    aggregation however large the log. The forecast of each later week is the
-    line's value, floored at 0; with a single observed week it is that week's
-    count. ``actual_visits`` is what the log recorded for the week, so a
+    The first ``observed_weeks`` weeks (half the term, rounded up, when not
+    given) set the level of each service; earlier terms, stretched to the
+    length of this one, tell how demand moves from there towards midterms and
+    finals. Without an earlier term, the mean of the last three observed weeks
+    is repeated. ``actual_visits`` is what the log recorded for the week, so a
     finished term doubles as a back-test.
     """
     weekly = tutoring_weeks(visits, terms, study_service)
     cut = F.lit(observed_weeks) if observed_weeks is not None else F.ceil(F.col("weeks") / 2).cast("int")
-    weekly = weekly.withColumn("observed_weeks", F.least(cut, F.col("weeks")).cast("int"))
-    x, y = F.col("week").cast("double"), F.col("visits").cast("double")
+    place = (F.col("week") - 0.5) / F.col("weeks")
+    usual = F.aggregate(
+        "curves", F.lit(0.0), lambda total, curve: total + F.get(curve, F.floor(place * F.size(curve)).cast("int"))
+    )
+    weekly = (
+        weekly.join(earlier_curves(weekly, terms), on="term")
+        .withColumn("observed_weeks", F.least(cut, F.col("weeks")).cast("int"))
+        .withColumn("usual", usual)
+    )
     seen = F.col("week") <= F.col("observed_weeks")
-    fits = (
-        weekly.groupBy("term", "service", "observed_weeks")
-        .agg(
-            F.sum(F.when(seen, 1.0).otherwise(0.0)).alias("__n"),
-            F.sum(F.when(seen, x).otherwise(0.0)).alias("__sx"),
-            F.sum(F.when(seen, y).otherwise(0.0)).alias("__sy"),
-            F.sum(F.when(seen, x * x).otherwise(0.0)).alias("__sxx"),
-            F.sum(F.when(seen, x * y).otherwise(0.0)).alias("__sxy"),
-        )
-        .withColumn("__den", F.col("__n") * F.col("__sxx") - F.col("__sx") * F.col("__sx"))
-        .withColumn(
-            "slope",
-            F.when(
-                F.col("__den") != 0,
-                (F.col("__n") * F.col("__sxy") - F.col("__sx") * F.col("__sy")) / F.col("__den"),
-            ).otherwise(F.lit(0.0)),
-        )
-        .withColumn(
-            "intercept",
-            F.when(F.col("__n") > 0, (F.col("__sy") - F.col("slope") * F.col("__sx")) / F.col("__n")).otherwise(
-                F.lit(0.0)
-            ),
-        )
-        .select("term", "service", "slope", "intercept")
+    recent = seen & (F.col("week") > F.col("observed_weeks") - 3)
+    levels = weekly.groupBy("term", "service").agg(
+        F.avg(F.when(recent, F.col("visits"))).alias("recent_mean"),
+        F.sum(F.when(seen, F.col("visits"))).alias("seen_visits"),
+        F.sum(F.when(seen, F.col("usual"))).alias("seen_usual"),
     )
-    ahead = weekly.where(F.col("week") > F.col("observed_weeks"))
-    return ahead.join(fits, on=["term", "service"], how="inner").select(
-        "term",
-        "service",
-        F.col("week").alias("week"),
-        "observed_weeks",
-        F.greatest(F.lit(0.0), F.col("intercept") + F.col("slope") * F.col("week").cast("double")).alias(
-            "forecast_visits"
-        ),
-        F.col("visits").alias("actual_visits"),
-        "slope",
-        "intercept",
+    by_pattern = F.col("seen_visits") * F.col("usual") / F.col("seen_usual")
+    forecast = F.when(F.col("seen_usual") > 0, by_pattern).otherwise(F.coalesce("recent_mean", F.lit(0.0)))
+    return (
+        weekly.where(~seen)
+        .join(levels, on=["term", "service"])
+        .select(
+            "term",
+            "service",
+            "week",
+            "observed_weeks",
+            forecast.alias("forecast_visits"),
+            F.col("visits").alias("actual_visits"),
+        )
     )

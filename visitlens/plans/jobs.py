@@ -10,6 +10,7 @@ the lineage: later steps restart from the files if an executor is lost.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,10 +19,11 @@ from visitlens.operators import engagement, retention, usage
 from visitlens.plans import dashboards
 from visitlens.schema import STUDY_SERVICE, VISIT_COLUMNS
 from visitlens.sources import exports
-from visitlens.sources.tables import materialize, read_table, replace_partition
+from visitlens.sources.tables import materialize, read_partition, read_table, replace_partition
 
 SEGMENTS_TABLE = "segments"
 ENRICHED_TABLE = "enriched"
+HISTORY_TABLE = "visit_history"
 VISIT_LOG_TABLE = "visit_log"
 QUARANTINE_TABLE = "visit_line_quarantine"
 
@@ -30,7 +32,7 @@ def build_segments_table(
     visits: DataFrame, table: str = SEGMENTS_TABLE, study_service: str = STUDY_SERVICE
 ) -> DataFrame:
     """Save the engagement segments as a table, partitioned by term; rerun replaces it."""
-    return materialize(engagement.engagement_segments(visits, study_service), table, partition_by=["term"]).select(
+    return materialize(engagement.engagement_segments(visits, study_service), table, partition_by="term").select(
         "term", "student_id", "segment"
     )
 
@@ -49,7 +51,7 @@ def build_enriched_bookings(
     """Tag bookings with the saved segments and save the result; rerun replaces it."""
     segments = read_table(spark, segments_table)
     enriched = engagement.enrich_with_segments(bookings, segments)
-    return materialize(enriched, table, partition_by=["term"]).select(*enriched.columns)
+    return materialize(enriched, table, partition_by="term").select(*enriched.columns)
 
 
 def ingest_exports(
@@ -72,12 +74,12 @@ def ingest_exports(
     if only_new and catalog.tableExists(table):
         loaded = spark.table(table).select("line_id")
         fresh = rows.join(loaded, on="line_id", how="left_anti").checkpoint(eager=True)
-        fresh.select(*spark.table(table).columns).write.mode("append").insertInto(table)
+        materialize(fresh, table, mode="append", partition_by="term")
         known = spark.table(quarantine).select("line_id") if catalog.tableExists(quarantine) else None
         new_rejects = rejects if known is None else rejects.join(known, on="line_id", how="left_anti")
         materialize(new_rejects.checkpoint(eager=True), quarantine, mode="append")
     else:
-        materialize(rows, table, partition_by=["term"])
+        materialize(rows, table, partition_by="term")
         materialize(rejects, quarantine)
     return spark.table(table).select(*exports.INGEST_COLUMNS)
 
@@ -87,10 +89,11 @@ def quarantine_rejects(lines: DataFrame, table: str = QUARANTINE_TABLE) -> DataF
     return materialize(exports.visit_line_rejects(lines), table)
 
 
-# Dashboard datasets: name -> builder over (visits, bookings). All of them are
-# written by one scheduled run of :func:`write_dashboard_datasets`.
-DASHBOARD_DATASETS: dict[str, Callable[[DataFrame, DataFrame], DataFrame]] = {
-    "dash_usage_hierarchy": lambda v, b: dashboards.usage_hierarchy(usage.service_active_days(v)),
+Builder = Callable[[DataFrame, DataFrame], DataFrame]
+
+# Saved outputs, as builders over (visits, bookings). A row of these depends on
+# rows of its own term alone, so they are partitioned by term.
+TERM_DATASETS: dict[str, Builder] = {
     "dash_duration_by_band": lambda v, b: dashboards.duration_by_band(retention.visit_sequence(v)),
     "dash_cohort_sizes": lambda v, b: dashboards.cohort_sizes(retention.retention_cohorts(v)),
     "dash_outreach_list": lambda v, b: dashboards.outreach_list(v),
@@ -100,93 +103,75 @@ DASHBOARD_DATASETS: dict[str, Callable[[DataFrame, DataFrame], DataFrame]] = {
         engagement.first_tutoring_visit(engagement.enrich_with_segments(b, engagement.engagement_segments(v)))
     ),
     "dash_multi_subject_students": lambda v, b: dashboards.multi_subject_students(usage.cross_subject_usage(v)),
-    "dash_return_gaps": lambda v, b: retention.return_gaps(v),
 }
-
-
-def write_dashboard_datasets(visits: DataFrame, bookings: DataFrame, prefix: str = "") -> DataFrame:
-    """Write every dashboard dataset as a table and return rows per dataset.
-
-    Every dataset reads the log itself, so each scan takes only its columns.
-    """
-    counts = []
-    for name, build in DASHBOARD_DATASETS.items():
-        saved = materialize(build(visits, bookings), prefix + name)
-        counts.append(saved.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("dataset"), "rows"))
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
-
-
-# Saved outputs of one term: name -> (builder over visits, bookings). Each
-# depends only on rows of its own term, so a refresh recomputes that term's
-# partition alone.
-PER_TERM_OUTPUTS: dict[str, Callable[[DataFrame, DataFrame], DataFrame]] = {
-    "segments": lambda v, b: engagement.engagement_segments(v),
-    "enriched": lambda v, b: engagement.enrich_with_segments(b, engagement.engagement_segments(v)),
+TERM_OUTPUTS: dict[str, Builder] = {
+    SEGMENTS_TABLE: lambda v, b: engagement.engagement_segments(v),
+    ENRICHED_TABLE: lambda v, b: engagement.enrich_with_segments(b, engagement.engagement_segments(v)),
     "retention_cohorts": lambda v, b: retention.retention_cohorts(v),
     "visit_sequence": lambda v, b: retention.visit_sequence(v),
     "cross_service_usage": lambda v, b: usage.cross_service_usage(v),
     "cross_subject_usage": lambda v, b: usage.cross_subject_usage(v),
+    **TERM_DATASETS,
 }
 
-# Saved outputs that span terms (a peak across terms, gaps across terms):
-# always recomputed whole.
-CROSS_TERM_OUTPUTS: dict[str, Callable[[DataFrame, DataFrame], DataFrame]] = {
+# Outputs that span terms (totals, a peak or gaps across terms) are always computed whole.
+WHOLE_DATASETS: dict[str, Builder] = {
+    "dash_usage_hierarchy": lambda v, b: dashboards.usage_hierarchy(usage.service_active_days(v)),
+    "dash_return_gaps": lambda v, b: retention.return_gaps(v),
+}
+WHOLE_OUTPUTS: dict[str, Builder] = {
     "course_retention": lambda v, b: retention.course_retention(v),
-    "return_gaps": lambda v, b: retention.return_gaps(v),
+    **WHOLE_DATASETS,
 }
 
 
-def save_visit_history(visits: DataFrame, table: str = "visit_history") -> DataFrame:
-    """Save the visit log as a table partitioned by term, the input of refreshes."""
-    return materialize(visits.select(*VISIT_COLUMNS), table, partition_by=["term"])
+def _row_counts(saved: dict[str, DataFrame], label: str) -> DataFrame:
+    counts = [rows.agg(F.lit(name).alias(label), F.count(F.lit(1)).alias("rows")) for name, rows in saved.items()]
+    return reduce(DataFrame.unionByName, counts)
+
 
+def write_dashboard_datasets(visits: DataFrame, bookings: DataFrame, prefix: str = "") -> DataFrame:
+    """Write every dashboard dataset as a table and return rows per dataset.
 
-def save_term_outputs(visits: DataFrame, bookings: DataFrame, prefix: str = "out_") -> None:
-    """Save every term-dependent output, per-term ones partitioned by term."""
-    for name, build in PER_TERM_OUTPUTS.items():
-        materialize(build(visits, bookings), prefix + name, partition_by=["term"])
-    for name, build in CROSS_TERM_OUTPUTS.items():
-        materialize(build(visits, bookings), prefix + name)
+    Every dataset reads the log itself, so each scan takes only its columns.
+    """
+    saved = {
+        name: materialize(build(visits, bookings), prefix + name, partition_by="term")
+        for name, build in TERM_DATASETS.items()
+    }
+    saved |= {name: materialize(build(visits, bookings), prefix + name) for name, build in WHOLE_DATASETS.items()}
+    return _row_counts(saved, "dataset")
+
+
+def save_missing_outputs(visits: DataFrame, bookings: DataFrame, prefix: str = "") -> None:
+    """Save the visit history and every output of it that is not saved yet."""
+    spark = visits.sparkSession
+    if not spark.catalog.tableExists(prefix + HISTORY_TABLE):
+        materialize(visits.select(*VISIT_COLUMNS), prefix + HISTORY_TABLE, partition_by="term")
+    history = spark.table(prefix + HISTORY_TABLE).select(*VISIT_COLUMNS)
+    for name, build in {**TERM_OUTPUTS, **WHOLE_OUTPUTS}.items():
+        if not spark.catalog.tableExists(prefix + name):
+            materialize(build(history, bookings), prefix + name, partition_by="term" if name in TERM_OUTPUTS else None)
 
 
 def refresh_term(
-    spark: SparkSession,
-    corrected: DataFrame,
-    term: str,
-    bookings: DataFrame,
-    visits_table: str = "visit_history",
-    prefix: str = "out_",
+    spark: SparkSession, corrected: DataFrame, term: str, bookings: DataFrame, prefix: str = ""
 ) -> DataFrame:
-    """Replace one term's visits with a corrected export and refresh the outputs.
-
-    ``visits_table`` must be partitioned by term (see :func:`save_visit_history`).
+    """Replace one term's visits with a corrected export and refresh every saved output.
 
-    The term's partition of the visit table is replaced with dynamic partition
-    overwrite (other terms are untouched); per-term outputs are recomputed from
-    that term's rows and replace their own partition; cross-term outputs are
-    recomputed from the whole table. Returns rows per refreshed output for the
-    term.
+    The term's partition of the visit history and of each per-term output is
+    replaced; other terms are neither read nor written there. Outputs that span
+    terms are computed from the whole history. Returns rows per refreshed
+    output: those of the term, or all rows of outputs that span terms.
     """
-    fresh = corrected.where(F.col("term") == term).select(*VISIT_COLUMNS).checkpoint(eager=True)
-    replace_partition(fresh, visits_table, "term", term)
-    history = spark.table(visits_table).select(*VISIT_COLUMNS)
-    term_rows = history.where(F.col("term") == term)
+    replace_partition(corrected.select(*VISIT_COLUMNS), prefix + HISTORY_TABLE, "term", term)
+    term_visits = read_partition(spark, prefix + HISTORY_TABLE, "term", term)
     term_bookings = bookings.where(F.col("term") == term)
-    counts = []
-    for name, build in PER_TERM_OUTPUTS.items():
-        out = build(term_rows, term_bookings)
-        table = prefix + name
-        replace_partition(out.checkpoint(eager=True), table, "term", term)
-        counts.append(spark.table(table).where(F.col("term") == term).agg(F.count(F.lit(1)).alias("rows"))
-                      .select(F.lit(name).alias("output"), "rows"))
-    for name, build in CROSS_TERM_OUTPUTS.items():
-        saved = materialize(build(history, bookings).checkpoint(eager=True), prefix + name)
-        counts.append(saved.where(F.col("term") == term).agg(F.count(F.lit(1)).alias("rows"))
-                      .select(F.lit(name).alias("output"), "rows"))
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out.select(F.lit(term).alias("term"), "output", "rows")
+    saved = {}
+    for name, build in TERM_OUTPUTS.items():
+        replace_partition(build(term_visits, term_bookings), prefix + name, "term", term)
+        saved[name] = read_partition(spark, prefix + name, "term", term)
+    history = spark.table(prefix + HISTORY_TABLE).select(*VISIT_COLUMNS)
+    for name, build in WHOLE_OUTPUTS.items():
+        saved[name] = materialize(build(history, bookings), prefix + name)
+    return _row_counts(saved, "output").select(F.lit(term).alias("term"), "output", "rows")

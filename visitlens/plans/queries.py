@@ -259,6 +259,10 @@ def visit_line_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     return jobs.quarantine_rejects(load_visit_lines(spark, source_dir))
 
 
+def _source_id(source_dir: str) -> str:
+    return hashlib.sha256(source_dir.encode()).hexdigest()[:16]
+
+
 def follow_exports(spark: SparkSession, source_dir: str, feed_dir: str | None = None) -> str:
     """Stream the export lines that have arrived since the last run; return the feed's folder.
 
@@ -267,8 +271,8 @@ def follow_exports(spark: SparkSession, source_dir: str, feed_dir: str | None =
     this application and source, below the session's checkpoint folder.
     """
     if feed_dir is None:
-        source = hashlib.sha256(source_dir.encode()).hexdigest()[:16]
-        feed_dir = f"{ensure_checkpoint_dir(spark)}/{spark.sparkContext.applicationId}/exports-{source}"
+        run = f"{spark.sparkContext.applicationId}/exports-{_source_id(source_dir)}"
+        feed_dir = f"{ensure_checkpoint_dir(spark)}/{run}"
     # A pattern, since Spark streams a table that is a single file only through one.
     lines = table_path(source_dir, "{visit_lines}")
     feed.follow_exports(spark, lines, feed_dir).awaitTermination()
@@ -322,21 +326,18 @@ def dashboard_datasets(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def refresh_term_outputs(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Save the visit history and its outputs, then refresh the latest calendar term.
+    """Refresh the latest calendar term in the saved outputs; a first run saves them all.
 
     The corrected export of that term is the term's rows of the ingested
     export lines; it replaces the term's visits and every output that
-    depends on them is recomputed.
+    depends on them is recomputed. Each source folder has tables of its own.
     """
-    visits = load_visits(spark, source_dir)
     bookings = load_bookings(spark, source_dir)
-    history = jobs.save_visit_history(visits)
-    jobs.save_term_outputs(history, bookings)
-    latest = (
-        load_terms(spark, source_dir).orderBy(F.col("starts_on").desc()).select("term").limit(1).first()["term"]
-    )
+    prefix = f"s{_source_id(source_dir)}_"
+    jobs.save_missing_outputs(load_visits(spark, source_dir), bookings, prefix)
+    latest = load_terms(spark, source_dir).agg(F.max_by("term", "starts_on")).first()[0]
     corrected = exports.ingest_visit_exports(load_visit_lines(spark, source_dir))
-    return jobs.refresh_term(spark, corrected, latest, bookings)
+    return jobs.refresh_term(spark, corrected, latest, bookings, prefix)
 
 
 def usage_clusters(spark: SparkSession, source_dir: str) -> DataFrame:

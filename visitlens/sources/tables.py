@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -85,11 +85,16 @@ def load_terms(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_terms(spark, table_path(source_dir, "terms"))
 
 
+def partition_key(value: Column) -> Column:
+    """Folder name of a partition value, which tells NULL and the empty text apart."""
+    return F.coalesce(F.concat(F.lit("="), value), F.lit("none"))
+
+
 def materialize(
     df: DataFrame,
     name: str,
     mode: str = "overwrite",
-    partition_by: list[str] | None = None,
+    partition_by: str | None = None,
 ) -> DataFrame:
     """Save a query result as a catalog table and return a scan of it.
 
@@ -98,27 +103,35 @@ def materialize(
     external table, so a rerun in a new session whose catalog has forgotten
     the table still replaces the files instead of refusing a non-empty
     location. Reading the table back cuts the lineage, so later steps restart
-    from the saved files if an executor is lost.
+    from the saved files if an executor is lost. The column ``partition_by``
+    stays in the files; the folders follow ``<column>_key``.
     """
     location = df.sparkSession.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/" + name
-    writer = df.write.mode(mode).format("parquet").option("path", location)
+    rows = df.withColumn(f"{partition_by}_key", partition_key(F.col(partition_by))) if partition_by else df
+    writer = rows.write.mode(mode).format("parquet").option("path", location)
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        writer = writer.partitionBy(f"{partition_by}_key")
     writer.saveAsTable(name)
-    return df.sparkSession.table(name)
+    return df.sparkSession.table(name).select(*df.columns)
+
+
+def read_partition(spark: SparkSession, table: str, column: str, value: str) -> DataFrame:
+    """Rows of a saved table with ``column = value``, from that partition's files alone."""
+    return spark.table(table).where(F.col(f"{column}_key") == partition_key(F.lit(value))).drop(f"{column}_key")
 
 
 def replace_partition(df: DataFrame, table: str, column: str, value: str) -> None:
     """Replace the rows of one partition (``column = value``) of a saved table.
 
     Other partitions are left as they are. An empty ``df`` leaves an empty
-    partition without files, so stale rows cannot come back.
+    partition without files, so stale rows cannot come back. ``df`` must not
+    read from that partition itself.
     """
     spark = df.sparkSession
-    literal = "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-    columns = [c for c in spark.table(table).columns if c != column]
-    rows = df.where(F.col(column) == value).select(*columns)
-    spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({column} = {literal}) SELECT * FROM {{rows}}", rows=rows)
+    key = f"{column}_key"
+    literal = "'=" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    rows = df.where(F.col(column) == value).select(*[c for c in spark.table(table).columns if c != key])
+    spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({key} = {literal}) SELECT * FROM {{rows}}", rows=rows)
 
 
 def read_table(spark: SparkSession, name: str) -> DataFrame:
