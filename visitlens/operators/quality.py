@@ -83,8 +83,12 @@ def visit_quality_report(
 
 @pandas_udf(StringType())
 def nfc(values: pd.Series) -> pd.Series:
-    """Unicode NFC form of each string; Spark has no built-in for it."""
-    return values.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
+    """Unicode NFC form of each string; Spark has no built-in for it.
+
+    Names and titles repeat heavily, so each is normalised once per batch.
+    """
+    forms = {v: unicodedata.normalize("NFC", v) for v in values.dropna().unique()}
+    return values.map(forms)
 
 
 def normalize_text(col: Column | str, lower: bool = False) -> Column:
