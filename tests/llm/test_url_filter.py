@@ -32,5 +32,13 @@ def test_templates_learn_from_labelled_branches(spark):
     assert other == {"/good/item/*": ["allow"], "/bad/item/*": ["block"]}
 
 
+def test_small_sections_of_a_large_host_are_judged_apart(spark):
+    sizes = {"en": 1940, "de": 30, "it": 30}
+    urls = [f"http://a.com/{section}/{i}" for section, n in sizes.items() for i in range(n)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = url_filter.judge_urls(pages, rules={"com/en/": "allow", "com/de/": "block"}).toPandas()
+    assert got.groupby("template").verdict.unique().map(list).to_dict() == {"/en/*": ["allow"], "/de/*": ["block"], "/it/*": ["allow"]}
+
+
 def test_empty_table(spark):
     assert url_filter.judge_urls(spark.createDataFrame([], "page_id long, url string")).count() == 0

@@ -1,7 +1,7 @@
 """Judge urls by rules and, where none fits, by templates of their paths.
 
-The paths of each host form a tree. A segment value that is rare among its
-siblings is variable and becomes a wildcard, so ``/en/15700.html`` and
+The paths of each host form a tree. A segment value with no more urls than
+chance gives one of its many siblings is variable and becomes a wildcard, so ``/en/15700.html`` and
 ``/en/93`` share the template ``/en/*``. Urls that a rule decides label their
 templates. Sibling branches whose labels don't differ significantly are merged;
 a template is then rejected if the smoothed share of allowed urls is too low.
@@ -18,8 +18,9 @@ from visitlens.llm.stored import stored
 RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
 #: Path segments that form the tree; deeper ones belong to the last branch.
 DEPTH = 3
-#: Share of a branch's urls, and number, from which a segment value is a branch of its own.
-MIN_SHARE, MIN_URLS = 0.02, 5
+#: Urls that make a segment value a branch of its own, per doubling of the number
+#: of different siblings: the highest of many chance counts grows with its logarithm.
+MIN_URLS = 5
 #: Standard errors between a branch and its siblings that keep it separate.
 DIFFERENT = 2.0
 #: Weight, in urls, of the wider estimate that smooths a share.
@@ -58,8 +59,8 @@ def _with_templates(urls: DataFrame, depth: int) -> DataFrame:
         rows = rows.withColumn("segment", F.get("segments", F.lit(level)))
         branch = ["host", "template", "segment"]
         values = rows.where("segment is not null").groupBy(*branch).agg(F.count(F.lit(1)).alias("n"))
-        whole = values.groupBy("host", "template").agg(F.sum("n").alias("n_all"))
-        fixed = values.join(whole, ["host", "template"]).where((F.col("n") >= MIN_URLS) & (F.col("n") >= MIN_SHARE * F.col("n_all")))
+        whole = values.groupBy("host", "template").agg(F.count(F.lit(1)).alias("n_values"))
+        fixed = values.join(whole, ["host", "template"]).where(F.col("n") >= MIN_URLS * F.log2(F.col("n_values") + 1))
         rows = rows.join(fixed.select(*branch, F.lit(True).alias("fixed")), branch, "left").withColumns({
             "parent": F.when(F.col("segment").isNull(), F.col("parent")).otherwise(F.col("template")),
             "template": F.concat("template", F.when(F.col("segment").isNull(), "").when(F.col("fixed"), F.concat(F.lit("/"), "segment")).otherwise("/*")),
