@@ -1,9 +1,9 @@
-"""Remove passages of words that a corpus repeats, by level-wise doubling.
+"""Remove passages of words that a corpus repeats.
 
-Windows of a quarter of the length are compared first. Those that occur once
-are done; only repeated ones are extended, to twice the length each time, until
-they reach the full length or no candidate survives
-(see :mod:`visitlens.llm.repeats` for how neighbouring windows travel together).
+Neighbouring windows that share an anchor, a string of a quarter of their
+length, are compared as one block. Blocks whose anchor occurs once are done;
+those that are partly repeated are cut into single windows of the full length
+and compared again (see :mod:`visitlens.llm.repeats`).
 """
 
 from __future__ import annotations
