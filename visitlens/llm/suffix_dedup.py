@@ -1,11 +1,10 @@
-"""Remove long byte strings that a corpus repeats, by distributed prefix doubling.
+"""Remove long byte strings that a corpus repeats.
 
-A position's rank names the string that starts there. Ranks of length 2k pair
-the ranks of length k at a position and k further on, up to the threshold.
-Spark sorts and groups (position, rank) pairs of the whole corpus at growing
-lengths; a position leaves as soon as its rank is unique. Neighbouring
-positions that share an anchor are ranked as one until they must be told apart
-(see :mod:`visitlens.llm.repeats`), so far fewer pairs than bytes are shuffled.
+Neighbouring positions that share an anchor are compared as one block, by the
+string common to all of them, and cut into smaller blocks only while they are
+partly repeated (see :mod:`visitlens.llm.repeats`), so far fewer rows than bytes
+are shuffled. Inside a task, strings are named by doubling: the name of 2k bytes
+pairs the names of k bytes at a position and k further on.
 """
 
 from __future__ import annotations
@@ -21,9 +20,9 @@ from visitlens.llm import repeats
 from visitlens.llm.rows import map_slices
 
 WINDOW = 200
-#: Length of the first rank that is compared across the corpus.
+#: Length of the first string that is compared across the corpus.
 SEED = 32
-#: Positions that one block holds when undecided ones are ranked again.
+#: Positions that one block holds when undecided ones are compared again.
 BLOCKS = (16, 1)
 RESULT = "key_a long, key_b long, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string"
 
