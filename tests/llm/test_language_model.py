@@ -1,4 +1,4 @@
-"""The compiled byte model against a plain walk over the same counts."""
+"""The byte model against a plain walk over the same counts."""
 
 import math
 import random
@@ -45,14 +45,23 @@ def plain_score(after: dict, text: bytes) -> float:
     return total
 
 
+def check_scores(spark, rows: list, training: list):
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string").repartition(3)
+    taught = spark.createDataFrame([(t,) for t in training], "text string").repartition(3)
+    got = {r.doc_id: r.score for r in lm.score_texts(docs, taught, ["doc_id"]).collect()}
+    after = counts([lm._normal(t)[0].tobytes() for t in training])
+    assert [got[i] for i in range(len(rows))] == pytest.approx([plain_score(after, lm._normal(t)[0].tobytes()) for t in rows], rel=1e-5)
+
+
 def test_scores_match_a_plain_walk(spark, monkeypatch):
-    monkeypatch.setattr(lm, "CONTEXT_SHARE", 1e-12)
-    monkeypatch.setattr(lm, "STRETCH", 7)
+    monkeypatch.setattr(lm, "TOGETHER", 700)
     rows = texts()
-    model = lm.train_bytes(spark.createDataFrame([(t,) for t in rows[:60]], "text string").repartition(3))
-    clean = [lm._normal(t)[0] for t in [*rows, None, "zzz new bytes", "ab"]]
-    after = counts([t.tobytes() for t in clean[:60]])
-    assert model.score(clean) == pytest.approx([plain_score(after, t.tobytes()) for t in clean], rel=1e-5)
+    check_scores(spark, [*rows, None, "zzz new bytes", "ab"], rows[:60])
+
+
+def test_rare_contexts_predict_in_a_large_corpus(spark):
+    """A context seen once among 300,000 bytes counts like any other."""
+    check_scores(spark, ["quartz vexed the jumbo", "quartz vexes", "the same line"], ["the same line again " * 500] * 30 + ["quartz vexed the jumbo"])
 
 
 def test_word_scores_match_brute_force(spark, monkeypatch):

@@ -1,10 +1,13 @@
 """Score texts with prediction by partial matching (PPM) over byte contexts.
 
-A trie holds which byte follows which context of up to ``ORDER`` bytes in the
+It is counted which byte follows which context of up to ``ORDER`` bytes in the
 training texts. The longest known context predicts; a byte it never saw costs an
 escape to the next shorter context, where bytes already ruled out are excluded.
-Since these costs depend on the context alone, the trie is compiled into two
-tables, next state and cost by (state, byte), and scoring is a walk through them.
+
+These costs depend on the context and the byte alone, so they are looked up once
+per chunk of text. All counts take part, however rare; no task holds them all:
+they are dealt out by the last bytes of the context, and each chunk's contexts
+meet them there.
 
 Word counts give a second, simple score: words drawn independently.
 """
@@ -12,30 +15,33 @@ Word counts give a second, simple score: words drawn independently.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitlens.llm import symbols
-from visitlens.llm.rows import ROWS, map_texts, slices
+from visitlens.llm.rows import ROWS, map_texts, release, slices
 from visitlens.llm.stored import stored
 
 #: Longest context in bytes.
 ORDER = 6
-#: A context predicts if it precedes at least this share of all bytes, so an
-#: order has at most ``1 / CONTEXT_SHARE`` contexts, however large the corpus.
-CONTEXT_SHARE = 1 / 100_000
+#: Contexts are dealt out by their last ``NEAR`` bytes. Counts of shorter ones
+#: are few and sent to every task.
+NEAR = 3
+PARTS = 1024
 #: Words with at least this share of all words are sent to the tasks; the
 #: counts of all others are joined.
 WORD_SHARE = 1 / 1_000_000
 #: Ends a text and stands before it; never occurs in UTF-8.
 END = 0xFF
-#: Bytes of a text that one walk covers; longer texts are walked in parallel parts.
-STRETCH = 1024
+#: Bytes of text whose contexts are looked up together.
+TOGETHER = 16 * symbols.CHUNK
 END_WORD = -1
+#: Stands for the part that holds word counts.
+WORDS = -1
 
 
 def _normal(text: str | None) -> tuple[np.ndarray, np.ndarray]:
@@ -68,114 +74,204 @@ def _chunks(texts: list) -> Iterator[tuple[list[np.ndarray], list[np.ndarray]]]:
         yield bodies, words
 
 
-def _counted(docs: DataFrame, text: str, codes: Callable[[list, list], np.ndarray]) -> DataFrame:
-    """Count codes over all texts; each chunk is counted before the shuffle."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 4 * ROWS):
-            for bodies, words in _chunks(batch.column(0).to_pylist()):
-                found, n = np.unique(codes(bodies, words), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], names=["code", "n"])
-
-    return docs.select(F.col(text).alias("body")).mapInArrow(run, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
-
-
-def _grams(bodies: list, words: list) -> np.ndarray:
-    """Every byte with the ``ORDER`` bytes before it, the byte itself lowest."""
+def _grams(bodies: list[np.ndarray]) -> np.ndarray:
+    """Every byte, lowest, below the ``ORDER`` bytes before it, the nearest highest."""
     joined, begin = _padded(bodies)
-    code = np.zeros(len(joined) - ORDER, dtype=np.int64)
-    for i in range(ORDER + 1):
-        code = code << 8 | joined[i : len(joined) - ORDER + i]
-    inside = np.ones(len(joined) - ORDER, dtype=bool)
+    size = len(joined) - ORDER
+    code = joined[ORDER:].astype(np.int64)
+    for i in range(ORDER):
+        code |= joined[i : i + size].astype(np.int64) << 8 * (i + 1)
+    inside = np.ones(size, dtype=bool)
     for i in range(ORDER):
         inside[begin[1:-1] - ORDER + i] = False
     return code[inside]
 
 
-def _word_codes(bodies: list, words: list) -> np.ndarray:
-    return np.concatenate([*words, np.full(len(words), END_WORD)])
+def _distinct(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Different codes in order of appearance, and which of them stands at each place."""
+    found = pa.array(codes).dictionary_encode()
+    return found.dictionary.to_numpy(), found.indices.to_numpy()
+
+
+def _summed(codes: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted different codes with the sum of their counts."""
+    found, at = np.unique(codes, return_inverse=True)
+    return found, np.bincount(at, times, len(found)).astype(np.int64)
+
+
+def _dealt(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Order of different codes by part, the parts that occur, and where each begins."""
+    part = (symbols.mixed((codes >> 8 * (ORDER + 1 - NEAR)).view(np.uint64)) % np.uint64(PARTS)).astype(np.int16)
+    order = np.lexsort((codes, part))
+    parts, begin = np.unique(part[order], return_index=True)
+    return order, parts, np.append(begin, len(codes))
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """All first bytes, then all second ones and so on: sorted codes compress well so."""
+    planes = values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
+
 
+def _opened(packed: bytes, kind: type) -> np.ndarray:
+    planes = pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), codec="zstd", asbytes=True)
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(planes, dtype=np.uint8).reshape(size, len(planes) // size).T).view(kind).ravel()
 
-@dataclass
-class ByteModel:
-    """Compiled trie: follow ``step`` and add ``cost`` (log10) per byte."""
 
-    kind: np.ndarray
-    step: np.ndarray
-    cost: np.ndarray
-    width: int
+def _unpacked(column: pa.ChunkedArray | pa.Array, kind: type = np.int64) -> np.ndarray:
+    """Values of all rows of a packed column, one after the other."""
+    return np.concatenate([np.zeros(0, dtype=kind), *(_opened(x, kind) for x in column.to_pylist())])
 
-    def score(self, texts: list[np.ndarray]) -> np.ndarray:
-        """log10 probability of each text and its end."""
-        joined, begin = _padded(texts)
-        symbol = self.kind[joined]
-        parts = [(begin[i] + at, min(STRETCH, len(t) + 1 - at), i) for i, t in enumerate(texts) for at in range(0, len(t) + 1, STRETCH)]
-        place, size, owner = (np.array(x) for x in zip(*sorted(parts, key=lambda p: -p[1]), strict=True))
-        total, state = np.zeros(len(place)), np.zeros(len(place), dtype=np.int32)
-        for t in range(ORDER):
-            state = self.step[state + symbol[place + t]]
-        active = np.searchsorted(-size, -np.arange(size[0]), side="left")
-        for t, n in enumerate(active):
-            at = state[:n] + symbol[place[:n] + ORDER + t]
-            total[:n] += self.cost[at]
-            state = self.step[at]
-        return np.bincount(owner, total, len(texts))
 
+def count_training(docs: DataFrame, text: str = "text") -> DataFrame:
+    """Packed counts of all words (part ``WORDS``) and of all bytes after their contexts."""
 
-def compile_trie(levels: list[tuple[np.ndarray, np.ndarray]]) -> ByteModel:
-    """Build the tables from each order's (context and byte, count), bytes lowest.
+    def merged(counts: list) -> list:
+        return [_summed(*(np.concatenate(x) for x in zip(*counts, strict=True)))]
 
+    def rows(grams: list, words: list) -> pa.RecordBatch:
+        [(codes, times)], [(names, uses)] = merged(grams), merged(words)
+        order, parts, begin = _dealt(codes)
+        spans = [order[a:b] for a, b in zip(begin[:-1], begin[1:], strict=True)]
+        return pa.RecordBatch.from_arrays([
+            pa.array([WORDS, *parts.tolist()], pa.int32()),
+            pa.array([_packed(names), *(_packed(codes[x]) for x in spans)], pa.binary()),
+            pa.array([_packed(uses), *(_packed(times[x]) for x in spans)], pa.binary()),
+        ], names=["part", "codes", "times"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        grams, words, size = [], [], 0
+        for batch in slices(batches):
+            for bodies, own in _chunks(batch.column(0).to_pylist()):
+                for kept, codes in ((grams, _grams(bodies)), (words, np.concatenate([*own, np.full(len(own), END_WORD)]))):
+                    found, at = _distinct(codes)
+                    kept.append((found, np.bincount(at, minlength=len(found))))
+                    size += len(found)
+            if size >= 6 * symbols.CHUNK:
+                grams, words = merged(grams), merged(words)
+                size = len(grams[0][0]) + len(words[0][0])
+                if size >= 3 * symbols.CHUNK:
+                    yield rows(grams, words)
+                    grams, words, size = [], [], 0
+        if grams:
+            yield rows(grams, words)
+
+    return docs.select(F.col(text).alias("body")).mapInArrow(run, "part int, codes binary, times binary")
+
+
+def _total(packed: DataFrame, mask: int = -1) -> DataFrame:
+    """Sum packed counts by code, of which only the bits in ``mask`` count."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            codes, times = (_unpacked(batch.column(i)) for i in (0, 1))
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in _summed(codes & mask, times)], names=["code", "n"])
+
+    return packed.select("codes", "times").mapInArrow(run, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
+
+
+def _context(order: int) -> int:
+    """Bits of a code that hold the nearest ``order`` bytes of the context."""
+    return -1 << 8 * (ORDER + 1 - order)
+
+
+def _find(known: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of wanted values in a sorted array, and whether they are there."""
+    if not len(known):
+        return np.zeros(len(wanted), dtype=np.int64), np.zeros(len(wanted), dtype=bool)
+    at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
+    return at, known[at] == wanted
+
+
+def byte_costs(near: tuple[np.ndarray, np.ndarray], far: tuple[np.ndarray, np.ndarray], asked: np.ndarray) -> np.ndarray:
+    """log10 probability of each asked code's byte after its context.
+
+    ``far`` has the codes and counts of the part to which the asked codes
+    belong, ``near`` those of all parts, cut to contexts shorter than ``NEAR``.
     Escapes follow method C: with d different bytes after t in all, a known byte
     seen n times gets n/(t+d) and an escape d/(t+d), both after exclusion.
     """
-    seen = np.unique(levels[0][0] & 255)
-    kind = np.full(256, len(seen), dtype=np.int32)
-    kind[seen] = np.arange(len(seen))
-    width = len(seen) + 1  # the last column stands for any byte never seen
-    contexts = [np.unique(codes >> 8) for codes, _ in levels]
-    base = np.cumsum([0] + [len(c) for c in contexts])
-    step = np.zeros((base[-1], width), dtype=np.int32)
-    cost = np.zeros((base[-1], width), dtype=np.float32)
-    before = below = None
-    with np.errstate(divide="ignore", invalid="ignore"):
-        for k, (codes, counts) in enumerate(levels):
-            own = contexts[k]
-            n = np.zeros((len(own), width), dtype=np.float32)
-            n[np.searchsorted(own, codes >> 8), kind[codes & 255]] = counts
-            known = n > 0
-            if k:
-                shorter = np.searchsorted(contexts[k - 1], own & ((1 << 8 * (k - 1)) - 1))
-                left = np.where(known, 0, before[shorter])
-                rest, kinds = left.sum(axis=1, keepdims=True), (left > 0).sum(axis=1, keepdims=True, dtype=np.float32)
-                escape = np.where(kinds > 0, np.log10(kinds / (rest + kinds)), 0)
-                deeper = np.where(left > 0, np.log10(left / (rest + kinds)), escape + below[shorter])
-                parent = base[k - 1] + np.searchsorted(contexts[k - 1], own >> 8)
-                step[parent, kind[own & 255]] = base[k] + np.arange(len(own))
-                step[base[k] : base[k + 1]] = step[base[k - 1] + shorter]
-            else:
-                deeper = np.full((1, width), -np.log10(max(1, 256 - len(seen))), dtype=np.float32)
-            total, kinds = n.sum(axis=1, keepdims=True), known.sum(axis=1, keepdims=True, dtype=np.float32)
-            cost[base[k] : base[k + 1]] = np.where(known, np.log10(n / (total + kinds)), np.log10(kinds / (total + kinds)) + deeper)
-            before, below = n, deeper
-    return ByteModel(kind, (step * np.int32(width)).ravel(), cost.ravel(), width)
-
-
-def train_bytes(docs: DataFrame, text: str = "text") -> ByteModel:
-    """Count contexts over all training texts and compile those frequent enough."""
-    grams = stored(_counted(docs, text, _grams))
-    total = grams.agg(F.sum("n")).first()[0] or 0
-    if not total:
-        return compile_trie([(np.array([END]), np.array([1]))])
-    levels = []
+    levels, below = [], None
     for k in range(ORDER + 1):
-        counts = grams.groupBy(F.col("code").bitwiseAND(F.lit((1 << 8 * (k + 1)) - 1)).alias("code")).agg(F.sum("n").alias("n"))
-        counts = counts.withColumn("context", F.shiftright("code", 8))
-        often = counts.groupBy("context").agg(F.sum("n").alias("all")).where(F.col("all") >= total * CONTEXT_SHARE)
-        found = counts.join(often, "context", "left_semi").select("code", "n").toPandas().sort_values("code")
-        if found.empty:
-            break
-        levels.append((found["code"].to_numpy(), found["n"].to_numpy()))
-    return compile_trie(levels)
+        codes, times = near if k < NEAR else far
+        pairs, n = _summed(codes & (_context(k) | 255), times)
+        contexts, first = np.unique(pairs & _context(k), return_index=True)
+        sums, kinds = (np.add.reduceat(n, first) if len(n) else n), np.diff(np.append(first, len(pairs)))
+        # What the next shorter context knows of the bytes that this one rules out.
+        ruled = np.zeros(len(first), dtype=np.int64)
+        if k and len(n):
+            ruled = np.add.reduceat(below[1][np.searchsorted(below[0], pairs & (_context(k - 1) | 255))], first)
+        below = pairs, n
+        levels.append((pairs, n, contexts, sums, kinds, ruled))
+    cost = np.zeros(len(asked))
+    left, out, kinds_out = np.arange(len(asked)), np.zeros(len(asked), dtype=np.int64), np.zeros(len(asked), dtype=np.int64)
+    for k in range(ORDER, -1, -1):
+        pairs, n, contexts, sums, kinds, ruled = levels[k]
+        at, known = _find(contexts, asked[left] & _context(k))
+        here, at = left[known], at[known]
+        rest, others = sums[at] - out[here], kinds[at] - kinds_out[here]
+        place, hit = _find(pairs, asked[here] & (_context(k) | 255))
+        cost[here[hit]] += np.log10(n[place[hit]] / (rest + others)[hit])
+        escaped = ~hit & (others > 0)
+        cost[here[escaped]] += np.log10(others[escaped] / (rest + others)[escaped])
+        out[here], kinds_out[here] = ruled[at], kinds[at]
+        done = np.zeros(len(asked), dtype=bool)
+        done[here[hit]] = True
+        left = left[~done[left]]
+    cost[left] -= np.log10(max(1, 256 - len(levels[0][0])))
+    return cost
+
+
+def score_bytes(texts: DataFrame, trained: DataFrame) -> DataFrame:
+    """log10 probability of each text and its end, by ``row_id``.
+
+    ``texts`` has packed normalised bodies in chunks; ``trained`` comes from
+    :func:`count_training`.
+    """
+    trained = trained.where(F.col("part") != WORDS)
+    few = _total(trained, _context(NEAR - 1) | 255).toPandas()
+    sent = texts.sparkSession.sparkContext.broadcast((few["code"].to_numpy(dtype=np.int64), few["n"].to_numpy(dtype=np.int64)))
+
+    def grams(table: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Different codes, which of them each byte has, and where each text begins."""
+        for part in table.select(["body"]).combine_chunks().to_batches(ROWS // 2):
+            own = [_opened(x, np.uint8) for x in part.column(0).to_pylist()]
+            yield *_distinct(_grams(own)), np.cumsum([0] + [len(x) + 1 for x in own[:-1]])
+
+    def different(table: pa.Table) -> np.ndarray:
+        return pa.chunked_array([pa.array(codes) for codes, _, _ in grams(table)]).unique().to_numpy()
+
+    def ask(table: pa.Table) -> pa.Table:
+        codes = different(table)
+        order, parts, begin = _dealt(codes)
+        packed = [_packed(codes[order[a:b]]) for a, b in zip(begin[:-1], begin[1:], strict=True)]
+        chunk = [table.column("chunk")[0].as_py()] * len(parts)
+        release()
+        return pa.table({"part": pa.array(parts, pa.int32()), "chunk": pa.array(chunk, pa.int64()), "codes": pa.array(packed, pa.binary())})
+
+    def answer(known: pa.Table, asked: pa.Table) -> pa.Table:
+        codes = [_unpacked(asked.column("codes").slice(i, 1)) for i in range(len(asked))]
+        found, at = _distinct(np.concatenate([np.zeros(0, dtype=np.int64), *codes]))
+        costs = byte_costs(sent.value, (_unpacked(known.column("codes")), _unpacked(known.column("times"))), found).astype(np.float32)[at]
+        ends = np.cumsum([len(x) for x in codes])
+        packed = [_packed(costs[b - len(x) : b]) for x, b in zip(codes, ends, strict=True)]
+        release()
+        return pa.table({"chunk": asked.column("chunk"), "part": asked.column("part"), "costs": pa.array(packed, pa.binary())})
+
+    def add_up(table: pa.Table, answers: pa.Table) -> pa.Table:
+        known = different(table)
+        known = known[_dealt(known)[0]]
+        order = np.argsort(known)
+        known, costs = known[order], _unpacked(answers.sort_by("part").column("costs"), np.float32)[order].astype(np.float64)
+        scores = [np.add.reduceat(costs[np.searchsorted(known, codes)][at], begin) for codes, at, begin in grams(table)]
+        release()
+        return pa.table({"row_id": table.column("row_id"), "score": pa.array(np.concatenate(scores))})
+
+    texts = texts.select("chunk", "row_id", "body")
+    asked = texts.groupBy("chunk").applyInArrow(ask, "part int, chunk long, codes binary")
+    answers = trained.groupBy("part").cogroup(asked.groupBy("part")).applyInArrow(answer, "chunk long, part int, costs binary")
+    return texts.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(add_up, "row_id long, score double")
 
 
 def held_out(doc_id: str) -> F.Column:
@@ -195,19 +291,25 @@ def score_texts(docs: DataFrame, training: DataFrame, keep: list[str], text: str
     empty and consists of its end alone. Repeated rows are scored each.
     """
     spark = docs.sparkSession
-    counts = stored(_counted(training, text, _word_codes))
+    trained = stored(count_training(training, text))
+    counts = stored(_total(trained.where(F.col("part") == WORDS)))
     n_all, n_kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     often = counts.where(F.col("n") >= max(1.0, n_all * WORD_SHARE)).toPandas().sort_values("code")
     names, times = often["code"].to_numpy(dtype=np.int64), often["n"].to_numpy(dtype=np.float64)
-    sent = spark.sparkContext.broadcast((train_bytes(training, text), names, np.log10(times + 1)))
+    sent = spark.sparkContext.broadcast((names, np.log10(times + 1)))
 
     def make() -> Callable[[list], list]:
-        model, known, logs = sent.value
+        known, logs = sent.value
+        task, size = TaskContext.get().partitionId() << 32, 0
 
         def compute(texts: list) -> list:
-            tokens, found, base, rare, scores = [], [], [], [], []
+            nonlocal size
+            tokens, found, base, rare, chunk, clean = [], [], [], [], [], []
             for bodies, words in _chunks(texts):
-                scores += model.score(bodies).tolist()
+                for body in bodies:
+                    chunk.append(task + size // TOGETHER)
+                    clean.append(_packed(body))
+                    size += len(body) + 1
                 for own in words:
                     own = np.append(own, END_WORD)
                     at = np.minimum(np.searchsorted(known, own), max(0, len(known) - 1))
@@ -216,11 +318,11 @@ def score_texts(docs: DataFrame, training: DataFrame, keep: list[str], text: str
                     found.append(int(hit.sum()))
                     base.append(float(logs[at[hit]].sum()))
                     rare.append(own[~hit])
-            return [tokens, found, base, rare, scores]
+            return [tokens, found, base, rare, chunk, clean]
 
         return compute
 
-    fields = "n_tokens long, n_often long, often_score double, rare array<long>, score double"
+    fields = "n_tokens long, n_often long, often_score double, rare array<long>, chunk long, body binary"
     scored = map_texts(docs, text, keep, fields, make)
     # Rows are numbered once and written, so a lost executor can't renumber them.
     scored = stored(scored.withColumn("row_id", F.monotonically_increasing_id()))
@@ -228,7 +330,7 @@ def score_texts(docs: DataFrame, training: DataFrame, keep: list[str], text: str
     rare = scored.select("row_id", F.explode("rare").alias("code")).join(seldom, "code")
     rare = rare.groupBy("row_id").agg(F.count(F.lit(1)).alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("rare_score"))
     whole = F.coalesce("often_score", F.lit(0.0)) + F.coalesce("rare_score", F.lit(0.0)) - F.col("n_tokens") * float(np.log10(n_all + n_kinds + 1))
-    return scored.drop("rare").join(rare, "row_id", "left").select(
+    return scored.drop("rare", "chunk", "body").join(rare, "row_id", "left").join(score_bytes(scored, trained), "row_id").select(
         *[F.col(f"`{c}`") for c in keep], "n_tokens", (F.col("n_often") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
         F.lit(n_all).cast("long").alias("train_tokens"), whole.alias("base_score"), "score",
     )

@@ -19,20 +19,25 @@ ROWS = 1000
 Compute = Callable[[list], list]
 
 
+def release() -> None:
+    """Give freed memory back to the system."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def slices(batches: Iterator[pa.RecordBatch], size: int = ROWS) -> Iterator[pa.RecordBatch]:
     """Cut batches into short ones; freed memory goes back to the system after each batch.
 
     Python workers are kept between tasks, so what they hold on to would count
     against the executor's memory in every later stage.
     """
-    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
     for batch in batches:
         for at in range(0, max(1, batch.num_rows), size):
             yield batch.slice(at, size)
         del batch
-        pa.default_memory_pool().release_unused()
-        if trim:
-            trim(0)
+        release()
 
 
 def map_slices(frame: DataFrame, run: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]], fields: str) -> DataFrame:
