@@ -11,7 +11,7 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
 from visitlens.functions.labels import is_study
-from visitlens.operators.visits import distinct_visits, distinct_visits_with_copies
+from visitlens.operators.visits import distinct_visits, distinct_visits_with_copies, most_frequent
 from visitlens.schema import STUDY_SERVICE, VISIT_COLUMNS
 
 QUALITY_CHECKS = [
@@ -25,21 +25,13 @@ QUALITY_CHECKS = [
 ]
 
 
-def case_variant_services(visits: DataFrame) -> DataFrame:
-    """Service values that share their lower-case form with another value present.
+def main_services(visits: DataFrame) -> DataFrame:
+    """The main spelling (most rows, ties to the smallest) of services that differ only in case.
 
-    One row per distinct service value, so this is as small as the service
-    catalog and its spelling variants.
+    One row per lower-cased service value, so this is as small as the service catalog.
     """
-    values = visits.where(F.col("service").isNotNull()).select("service").distinct()
-    variants = (
-        values.groupBy(F.lower("service").alias("__lower"))
-        .agg(F.count(F.lit(1)).alias("__spellings"))
-        .where(F.col("__spellings") > 1)
-    )
-    return values.join(variants, F.lower(values["service"]) == variants["__lower"], "left_semi").select(
-        "service", F.lit(True).alias("__case_variant")
-    )
+    spelled = visits.select("service", F.lower("service").alias("__lower"))
+    return most_frequent(spelled, ["__lower"], "service").withColumnRenamed("service", "__main")
 
 
 def visit_quality_report(
@@ -50,9 +42,9 @@ def visit_quality_report(
     Rows are first collapsed to distinct rows with their copy count (partial
     aggregation), so repeated rows are weighed by ``copies`` and the
     ``repeated_row`` check counts ``copies - 1``. All checks are summed per
-    term and service; the flag for case variants depends on the service alone
-    and joins those few sums. They are unpivoted to (term, check) rows with a
-    positive count.
+    term and service. Whether a service is the main one of its spellings depends
+    on the service alone, so the main ones join those few sums. They are
+    unpivoted to (term, check) rows with a positive count.
     """
     rows = distinct_visits_with_copies(visits)
     service = F.col("service")
@@ -72,8 +64,9 @@ def visit_quality_report(
     ]
     sums.append(F.sum(F.col("copies") - 1).alias("repeated_row"))
     sums.append(F.sum("copies").alias("__all"))
-    per_service = rows.groupBy("term", "service").agg(*sums).join(case_variant_services(visits), on="service", how="left")
-    odd_name = F.when(F.col("__case_variant").isNotNull(), F.col("__all")).otherwise(F.col("service_spacing_or_case"))
+    per_service = rows.groupBy("term", "service").agg(*sums).withColumn("__lower", F.lower("service"))
+    per_service = per_service.join(main_services(visits), on="__lower", how="left")
+    odd_name = F.when(service != F.col("__main"), F.col("__all")).otherwise(F.col("service_spacing_or_case"))
     counted = per_service.withColumn("service_spacing_or_case", odd_name).groupBy("term").agg(
         *[F.sum(c).alias(c) for c in QUALITY_CHECKS]
     )
@@ -88,7 +81,8 @@ def nfc(values: pd.Series) -> pd.Series:
     Names and titles repeat heavily, so each is normalised once per batch.
     """
     forms = {v: unicodedata.normalize("NFC", v) for v in values.dropna().unique()}
-    return values.map(forms)
+    # A batch of NULLs alone would otherwise come back as numbers.
+    return values.map(forms).astype(object)
 
 
 def normalize_text(col: Column | str, lower: bool = False) -> Column:
@@ -177,9 +171,9 @@ VISIT_QUALITY_REPORT_SQL = f"""
 WITH r AS (SELECT *, row_number() OVER (PARTITION BY student_id, term, visit_date, start_ts, week_no, weekday, mode,
                                         service, subject, course, course_title, duration_hours) AS copy_no
            FROM visits),
-s AS (SELECT DISTINCT service FROM visits WHERE service IS NOT NULL),
-cv AS (SELECT a.service FROM s a JOIN s b ON lower(a.service) = lower(b.service) AND a.service <> b.service
-       GROUP BY a.service),
+s AS (SELECT service, row_number() OVER (PARTITION BY lower(service) ORDER BY count(*) DESC, service) AS place
+      FROM visits WHERE service IS NOT NULL GROUP BY service),
+cv AS (SELECT service FROM s WHERE place > 1),
 i AS (
   SELECT term, 'null_student' AS "check" FROM r WHERE student_id IS NULL
   UNION ALL SELECT term, 'null_date' FROM r WHERE visit_date IS NULL
@@ -193,13 +187,13 @@ i AS (
 SELECT term, "check", CAST(count(*) AS BIGINT) AS rows FROM i GROUP BY ALL"""
 
 # White space as Java's Unicode-aware ``\s`` sees it, written for RE2.
-_SPACE = r"[\t\n\x0B\f\r\x{85}\p{Z}]"
+SPACE = r"[\t\n\x0B\f\r\x{85}\p{Z}]"
 
 
 def _sql_normal(col: str, lower: bool) -> str:
     value = f"lower({col})" if lower else col
-    trimmed = f"regexp_replace(nfc_normalize({value}), '^{_SPACE}+|{_SPACE}+$', '', 'g')"
-    return f"regexp_replace({trimmed}, '{_SPACE}+', ' ', 'g') AS {col}"
+    trimmed = f"regexp_replace(nfc_normalize({value}), '^{SPACE}+|{SPACE}+$', '', 'g')"
+    return f"regexp_replace({trimmed}, '{SPACE}+', ' ', 'g') AS {col}"
 
 
 NORMALIZED_VISITS_SQL = "SELECT " + ", ".join(

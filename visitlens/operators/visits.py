@@ -69,6 +69,17 @@ def first_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[str], pa
     return first.select(*cols)
 
 
+def most_frequent(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """The non-NULL ``value`` with most rows per key group; ties go to the smallest.
+
+    Groups without any value have no row. Equal values are counted before the
+    shuffle, so a group of any size costs a row per value and task.
+    """
+    counted = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("__rows"))
+    best = counted.groupBy(*keys).agg(F.min(F.struct(-F.col("__rows"), value)).alias("__best"))
+    return best.select(*keys, F.col(f"__best.{value}").alias(value))
+
+
 # Reference SQL (DuckDB, over views named like the tables) for the queries above.
 
 DISTINCT_VISITS_SQL = """

@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitlens.operators import engagement, retention, usage
+from visitlens.operators import engagement, repair, retention, usage
 from visitlens.plans import dashboards
 from visitlens.schema import STUDY_SERVICE, VISIT_COLUMNS
 from visitlens.sources import exports
@@ -26,6 +26,7 @@ ENRICHED_TABLE = "enriched"
 HISTORY_TABLE = "visit_history"
 VISIT_LOG_TABLE = "visit_log"
 QUARANTINE_TABLE = "visit_line_quarantine"
+REPAIRED_TABLE = "repaired_visits"
 
 
 def build_segments_table(
@@ -54,6 +55,11 @@ def build_enriched_bookings(
     return materialize(enriched, table, partition_by="term").select(*enriched.columns)
 
 
+def build_repaired_visits(visits: DataFrame, table: str = REPAIRED_TABLE) -> DataFrame:
+    """Save the repaired visit log as a table for later analyses; rerun replaces it."""
+    return materialize(repair.repaired_visits(visits), table)
+
+
 def ingest_exports(
     spark: SparkSession,
     lines: DataFrame,

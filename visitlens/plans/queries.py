@@ -320,6 +320,11 @@ def build_enriched_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
     return jobs.build_enriched_bookings(spark, load_bookings(spark, source_dir))
 
 
+def build_repaired_visits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Save the visit log with one spelling per value and full check-in times; return its rows."""
+    return jobs.build_repaired_visits(load_visits(spark, source_dir))
+
+
 def dashboard_datasets(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write every dashboard dataset in one run; rows per dataset."""
     return jobs.write_dashboard_datasets(load_visits(spark, source_dir), load_bookings(spark, source_dir))
