@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 #: Rows whose texts are Python objects at once; keeps a task's memory low.
 ROWS = 1000
@@ -61,7 +61,9 @@ def map_texts(docs: DataFrame, text: str, keep: list[str], fields: str, make: Ca
     """
     new = StructType.fromDDL(fields)
     keep = [c for c in keep if c not in new.names]
-    rows = docs.select(*[F.col(f"`{c}`") for c in keep], F.col(text).alias("body"))
+    # Places instead of names, as a kept column may have any name.
+    rows = docs.select(*[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(keep)], F.col(text).alias("body"))
+    kept = [StructField(c, f.dataType, f.nullable) for c, f in zip(keep, rows.schema, strict=False)]
     types = [to_arrow_type(f.dataType) for f in new]
     names = [*keep, *new.names]
 
@@ -73,4 +75,4 @@ def map_texts(docs: DataFrame, text: str, keep: list[str], fields: str, make: Ca
             columns += [pa.array(values, type=kind) for values, kind in zip(made, types, strict=True)]
             yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    return rows.mapInArrow(run, StructType([*rows.schema.fields[:-1], *new.fields]))
+    return rows.mapInArrow(run, StructType([*kept, *new.fields]))
