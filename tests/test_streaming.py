@@ -5,12 +5,13 @@ from __future__ import annotations
 import os
 
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_same, data_dir, duck_connection
 from visitlens.plans import queries
 from visitlens.sources import exports
-from visitlens.streaming import feed, final
+from visitlens.streaming import feed, final, no_shows
 
 VIEWS = {
     "visits": (queries.stream_visit_exports, exports.INGEST_VISIT_EXPORTS_SQL),
@@ -72,3 +73,27 @@ def test_each_day_is_emitted_once_closed(spark, fed):
               WHERE visit_date + INTERVAL {feed.CLOSE_DAYS} DAY <= TIMESTAMP '{latest}'"""
     closed = feed.feed_table(spark, fed[1], "closed_days")
     assert assert_same(closed, duck_connection(data_dir("sf0.001")), sql) > 0
+
+
+def test_missed_appointments_are_reported_once_across_stops(spark, tmp_path):
+    """Bookings and lines arrive in parts; some bookings arrive after their day closed."""
+    con = duck_connection(data_dir("sf0.001"))
+    bookings = pq.read_table(os.path.join(data_dir("sf0.001"), "bookings.parquet"))
+    lines = pd.read_parquet(os.path.join(data_dir("sf0.001"), "visit_lines.parquet")).sort_values("loaded_ts", kind="stable")
+    root, half, third = str(tmp_path / "out"), len(bookings) // 2, len(lines) // 3
+    for name in ("bookings", "lines"):
+        (tmp_path / name).mkdir()
+    seen = []
+    for part in range(3):
+        if part < 2:
+            pq.write_table(bookings[part * half : (part + 1) * half + part], tmp_path / "bookings" / f"{part}.parquet")
+        lines[part * third : (part + 1) * third if part < 2 else None].to_parquet(tmp_path / "lines" / f"{part}.parquet", index=False)
+        no_shows.follow_bookings(spark, str(tmp_path / "bookings"), root).awaitTermination()
+        if part == 1:
+            # A stop after the first batch of lines wrote its rows, but before it was marked as done.
+            for name in ["0", ".0.crc"]:
+                (tmp_path / "out" / "lines-checkpoint" / "commits" / name).unlink()
+        no_shows.follow_attendance(spark, str(tmp_path / "lines"), root).awaitTermination()
+        seen.append(no_shows.reported(spark, root).count())
+    assert 0 < seen[0] < seen[1] < seen[2]
+    assert assert_same(no_shows.final_no_shows(spark, root), con, final.STREAMING_NO_SHOWS_SQL) >= seen[2]

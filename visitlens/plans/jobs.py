@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitlens.operators import engagement, repair, retention, usage
+from visitlens.operators import engagement, history, merging, repair, retention, usage
 from visitlens.plans import dashboards
 from visitlens.schema import STUDY_SERVICE, VISIT_COLUMNS
 from visitlens.sources import exports
@@ -27,6 +27,8 @@ HISTORY_TABLE = "visit_history"
 VISIT_LOG_TABLE = "visit_log"
 QUARANTINE_TABLE = "visit_line_quarantine"
 REPAIRED_TABLE = "repaired_visits"
+MERGED_TABLE = "merged_visit_log"
+STANDING_TABLE = "student_history"
 
 
 def build_segments_table(
@@ -60,6 +62,16 @@ def build_repaired_visits(visits: DataFrame, table: str = REPAIRED_TABLE) -> Dat
     return materialize(repair.repaired_visits(visits), table)
 
 
+def build_merged_visit_log(visits: DataFrame, bookings: DataFrame, table: str = MERGED_TABLE) -> DataFrame:
+    """Save one record per visit of both logs as a table; rerun replaces it."""
+    return materialize(merging.merged_visit_log(visits, bookings), table)
+
+
+def build_student_history(visits: DataFrame, table: str = STANDING_TABLE) -> DataFrame:
+    """Save each student's standings with their dates as a table, partitioned by term; rerun replaces it."""
+    return materialize(history.student_history(visits), table, partition_by="term")
+
+
 def ingest_exports(
     spark: SparkSession,
     lines: DataFrame,

@@ -20,11 +20,14 @@ from visitlens.operators import (
     courses,
     engagement,
     intervals,
+    matching,
     models,
     profiles,
     publishing,
     quality,
     retention,
+    spans,
+    staffing,
     usage,
     visits as visit_ops,
 )
@@ -32,7 +35,7 @@ from visitlens.plans import dashboards, jobs, presentation
 from visitlens.session import ensure_checkpoint_dir
 from visitlens.sources import exports
 from visitlens.sources.tables import load_bookings, load_terms, load_visit_lines, load_visits, table_path
-from visitlens.streaming import feed
+from visitlens.streaming import feed, no_shows
 
 
 def service_active_days(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -263,6 +266,11 @@ def _source_id(source_dir: str) -> str:
     return hashlib.sha256(source_dir.encode()).hexdigest()[:16]
 
 
+def _feed_dir(spark: SparkSession, source_dir: str, name: str) -> str:
+    """A feed's folder of this application and source, below the session's checkpoint folder."""
+    return f"{ensure_checkpoint_dir(spark)}/{spark.sparkContext.applicationId}/{name}-{_source_id(source_dir)}"
+
+
 def follow_exports(spark: SparkSession, source_dir: str, feed_dir: str | None = None) -> str:
     """Stream the export lines that have arrived since the last run; return the feed's folder.
 
@@ -270,9 +278,7 @@ def follow_exports(spark: SparkSession, source_dir: str, feed_dir: str | None =
     an earlier run goes on where that one stopped. The default is a folder of
     this application and source, below the session's checkpoint folder.
     """
-    if feed_dir is None:
-        run = f"{spark.sparkContext.applicationId}/exports-{_source_id(source_dir)}"
-        feed_dir = f"{ensure_checkpoint_dir(spark)}/{run}"
+    feed_dir = feed_dir or _feed_dir(spark, source_dir, "exports")
     # A pattern, since Spark streams a table that is a single file only through one.
     lines = table_path(source_dir, "{visit_lines}")
     feed.follow_exports(spark, lines, feed_dir).awaitTermination()
@@ -309,6 +315,17 @@ def streaming_active_students(spark: SparkSession, source_dir: str, feed_dir: st
     return feed.active_students(spark, follow_exports(spark, source_dir, feed_dir))
 
 
+def streaming_no_shows(spark: SparkSession, source_dir: str, feed_dir: str | None = None) -> DataFrame:
+    """Missed tutoring appointments, from the streamed bookings and export lines, with every day closed.
+
+    ``feed_dir`` works as in :func:`follow_exports`.
+    """
+    feed_dir = feed_dir or _feed_dir(spark, source_dir, "no-shows")
+    no_shows.follow_bookings(spark, table_path(source_dir, "{bookings}"), feed_dir).awaitTermination()
+    no_shows.follow_attendance(spark, table_path(source_dir, "{visit_lines}"), feed_dir).awaitTermination()
+    return no_shows.final_no_shows(spark, feed_dir)
+
+
 def build_segments_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Save the segments table (replacing it) and return its rows."""
     return jobs.build_segments_table(load_visits(spark, source_dir))
@@ -325,6 +342,28 @@ def build_repaired_visits(spark: SparkSession, source_dir: str) -> DataFrame:
     return jobs.build_repaired_visits(load_visits(spark, source_dir))
 
 
+def build_merged_visit_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Save one record per visit of the visit log and the bookings; return the records."""
+    return jobs.build_merged_visit_log(load_visits(spark, source_dir), load_bookings(spark, source_dir))
+
+
+def build_student_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Save which segment and usage band each student had on which dates; return the periods."""
+    return jobs.build_student_history(load_visits(spark, source_dir))
+
+
+def matched_return_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return matching.matched_return_rates(load_visits(spark, source_dir), load_terms(spark, source_dir))
+
+
+def students_by_week_span(spark: SparkSession, source_dir: str) -> DataFrame:
+    return spans.students_by_week_span(load_visits(spark, source_dir), load_terms(spark, source_dir))
+
+
+def staffing_needs(spark: SparkSession, source_dir: str) -> DataFrame:
+    return staffing.staffing_needs(load_visits(spark, source_dir), load_terms(spark, source_dir))
+
+
 def dashboard_datasets(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write every dashboard dataset in one run; rows per dataset."""
     return jobs.write_dashboard_datasets(load_visits(spark, source_dir), load_bookings(spark, source_dir))

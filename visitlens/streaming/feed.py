@@ -86,26 +86,34 @@ def day_count_view(log: DataFrame) -> DataFrame:
     return on_time.groupBy("visit_date", "service").agg(F.count(F.lit(1)).alias("visits"))
 
 
-class _Batch:
+class Batch:
     """The tables as one micro-batch sees them: its own rows and those of earlier batches."""
 
-    def __init__(self, spark: SparkSession, root: str, batch_id: int):
-        self.spark, self.root, self.batch_id = spark, root, batch_id
+    def __init__(self, spark: SparkSession, root: str, batch_id: int, tables: dict[str, str] = TABLES):
+        self.spark, self.root, self.batch_id, self.tables = spark, root, batch_id, tables
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         path = f"{self.root}/{name}/batch={self.batch_id}"
         rows.write.mode("overwrite").parquet(path)
-        return self.spark.read.schema(TABLES[name]).parquet(path)
+        return self.spark.read.schema(self.tables[name]).parquet(path)
 
     def earlier(self, name: str) -> DataFrame:
-        return _read(self.spark, self.root, name).where(F.col("batch") < self.batch_id).drop("batch")
+        return read_batches(self.spark, self.root, name, self.tables).where(F.col("batch") < self.batch_id).drop("batch")
 
 
-def _read(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.schema(f"{TABLES[name]}, batch bigint").parquet(f"{root}/{name}")
+def create_tables(spark: SparkSession, root: str, tables: dict[str, str]) -> None:
+    """Give every table a first folder, so a failed read is never taken for an empty table."""
+    for name, schema in tables.items():
+        empty = spark.createDataFrame([], StructType.fromDDL(schema))
+        empty.write.mode("ignore").parquet(f"{root}/{name}/batch=-1")
+
 
+def read_batches(spark: SparkSession, root: str, name: str, tables: dict[str, str] = TABLES) -> DataFrame:
+    """All rows of a table with the ``batch`` that wrote them."""
+    return spark.read.schema(f"{tables[name]}, batch bigint").parquet(f"{root}/{name}")
 
-def _load_lines(batch: _Batch, lines: DataFrame) -> DataFrame:
+
+def _load_lines(batch: Batch, lines: DataFrame) -> DataFrame:
     """Split a batch into accepted, re-sent and rejected lines; return the accepted ones."""
     known = batch.earlier("texts")
     sent = lines.select(text_key().alias("text")).distinct()
@@ -121,19 +129,19 @@ def _load_lines(batch: _Batch, lines: DataFrame) -> DataFrame:
     return batch.save("visits", kept.select(*INGEST_COLUMNS, "loaded_ts"))
 
 
-def _close_days(batch: _Batch, lines: DataFrame, log: DataFrame) -> None:
+def _close_days(batch: Batch, lines: DataFrame, log: DataFrame) -> None:
     """Count the batch's lines per day; emit the days that closed since the last batch."""
     batch.save("day_counts", day_count_view(log))
     before = batch.earlier("loads").agg(F.max("latest")).first()[0]
     now = batch.save("loads", lines.agg(F.max("loaded_ts").alias("latest"))).first()[0]
-    counts = _read(batch.spark, batch.root, "day_counts").where(F.col("batch") <= batch.batch_id)
+    counts = read_batches(batch.spark, batch.root, "day_counts").where(F.col("batch") <= batch.batch_id)
     closed = counts.where(closing_time() <= F.lit(now).cast("timestamp_ntz"))
     if before is not None:
         closed = closed.where(closing_time() > F.lit(before).cast("timestamp_ntz"))
     batch.save("closed_days", closed.groupBy("visit_date", "service").agg(F.sum("visits").alias("visits")))
 
 
-def _upsert_segments(batch: _Batch, log: DataFrame, study_service: str) -> None:
+def _upsert_segments(batch: Batch, log: DataFrame, study_service: str) -> None:
     """Write the new state of every student and term that the batch touches."""
     study = is_study("service", study_service)
     pair = F.struct("student_id", "term").alias("pair")
@@ -144,7 +152,7 @@ def _upsert_segments(batch: _Batch, log: DataFrame, study_service: str) -> None:
     batch.save("segments", state.select("pair.*", "has_study", "has_other"))
 
 
-def _first_appearances(batch: _Batch, log: DataFrame) -> None:
+def _first_appearances(batch: Batch, log: DataFrame) -> None:
     """Count lines per file and record in which file a student appears first."""
     files = batch.save(
         "files",
@@ -171,13 +179,10 @@ def follow_exports(
 
     Micro-batches must hold whole export files and arrive in load order.
     """
-    for name, schema in TABLES.items():
-        # Gives every table a first folder, so a failed read is never taken for an empty table.
-        empty = spark.createDataFrame([], StructType.fromDDL(schema))
-        empty.write.mode("ignore").parquet(f"{root}/{name}/batch=-1")
+    create_tables(spark, root, TABLES)
 
     def take(lines: DataFrame, batch_id: int) -> None:
-        batch = _Batch(lines.sparkSession, root, batch_id)
+        batch = Batch(lines.sparkSession, root, batch_id)
         log = _load_lines(batch, lines)
         batch.save("late", late_line_view(log))
         _close_days(batch, lines, log)
@@ -195,7 +200,7 @@ def follow_exports(
 
 def feed_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The rows of one of the feed's tables, as of the last finished batch."""
-    return _read(spark, root, name).drop("batch")
+    return read_batches(spark, root, name).drop("batch")
 
 
 def day_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -205,7 +210,7 @@ def day_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def segments(spark: SparkSession, root: str) -> DataFrame:
     """One segment per student and term: the newest row of a pair holds."""
-    newest = _read(spark, root, "segments").groupBy("student_id", "term").agg(
+    newest = read_batches(spark, root, "segments").groupBy("student_id", "term").agg(
         F.max_by(F.struct("has_study", "has_other"), "batch").alias("s")
     )
     return newest.select("student_id", "term", segment_label(F.col("s.has_study"), F.col("s.has_other")).alias("segment"))

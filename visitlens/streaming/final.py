@@ -41,3 +41,10 @@ SELECT f.source_file, f.lines, CAST(count(s.student_id) AS BIGINT) AS new_studen
 FROM files f LEFT JOIN firsts s ON s.first_file = f.source_file
 GROUP BY f.source_file, f.lines
 """
+
+STREAMING_NO_SHOWS_SQL = ACCEPTED_LINES_CTES + f"""
+SELECT DISTINCT student_id, visit_date, service FROM bookings b
+WHERE student_id IS NOT NULL AND visit_date IS NOT NULL AND lower(trim(service)) <> lower('{STUDY_SERVICE}')
+  AND NOT EXISTS (FROM accepted a WHERE a.student_id = b.student_id AND a.visit_date = b.visit_date AND a.service = b.service
+                  AND loaded_ts < CAST(a.visit_date + INTERVAL 8 DAY AS TIMESTAMP))
+"""
