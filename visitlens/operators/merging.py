@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitlens.schema import BOOKING_COLUMNS, VISIT_COLUMNS, WALK_IN_STUDENT
@@ -10,6 +10,18 @@ from visitlens.schema import BOOKING_COLUMNS, VISIT_COLUMNS, WALK_IN_STUDENT
 _IDENTITY = ["student_id", "visit_date", "start_ts"]
 
 
+def _usual(column: str, count: str) -> Column:
+    """The most frequent known value among a visit's ``records`` weighed by ``count``, ties to the smallest."""
+    known = F.filter("records", lambda r: (r[count] > 0) & r[column].isNotNull())
+    values = F.array_distinct(F.transform(known, lambda r: r[column]))
+
+    def weighed(value: Column) -> Column:
+        rows = F.aggregate(known, F.lit(0).cast("long"), lambda total, r: total + F.when(r[column] == value, r[count]).otherwise(0))
+        return F.struct((-rows).alias("rows"), value.alias("value"))
+
+    return F.array_min(F.transform(values, weighed))["value"]
+
+
 def merged_visit_log(visits: DataFrame, bookings: DataFrame, shared_account: int = WALK_IN_STUDENT) -> DataFrame:
     """One row per visit recorded in either log, with how often each log records it.
 
@@ -18,8 +30,8 @@ def merged_visit_log(visits: DataFrame, bookings: DataFrame, shared_account: int
     have to agree. Each other column takes its most frequent known value in the
     visit log, else in the bookings; ties go to the smallest.
 
-    Values are counted per visit before the shuffle, so a visit recorded very
-    often costs a row per task.
+    Equal rows are counted before they meet, so a visit recorded very often costs
+    a row per task, and only distinct records of one visit are compared.
     """
     empty = {c: F.lit(None).cast("string").alias(c) for c in BOOKING_COLUMNS if c not in VISIT_COLUMNS}
     rows = visits.select(*VISIT_COLUMNS, *empty.values(), F.lit(True).alias("logged")).unionByName(
@@ -32,14 +44,17 @@ def merged_visit_log(visits: DataFrame, bookings: DataFrame, shared_account: int
     others = [c for c in BOOKING_COLUMNS if c not in _IDENTITY]
     strict = [F.when(~F.col("timed"), F.col(c)).alias(f"__{c}") for c in others if c in VISIT_COLUMNS]
 
-    def usual(column: str, logged: bool):
-        return F.mode(F.when(F.col("logged") == logged, F.col(column)), deterministic=True)
-
-    values = [(F.coalesce(usual(c, True), usual(c, False)) if c in VISIT_COLUMNS else usual(c, False)).alias(c) for c in others]
-    merged = rows.groupBy("timed", *_IDENTITY, *strict).agg(
-        *values, F.count_if("logged").alias("log_rows"), F.count_if(~F.col("logged")).alias("booking_rows")
+    records = rows.groupBy("timed", *BOOKING_COLUMNS).agg(F.count_if("logged").alias("log_rows"), F.count_if(~F.col("logged")).alias("booking_rows"))
+    merged = records.groupBy("timed", *_IDENTITY, *strict).agg(
+        F.collect_list(F.struct(*others, "log_rows", "booking_rows")).alias("records"),
+        F.sum("log_rows").alias("log_rows"),
+        F.sum("booking_rows").alias("booking_rows"),
     )
-    return merged.select(*BOOKING_COLUMNS, "log_rows", "booking_rows")
+    only = F.get("records", F.lit(0))
+    values = {
+        c: F.when(F.size("records") == 1, only[c]).otherwise(F.coalesce(_usual(c, "log_rows"), _usual(c, "booking_rows"))) for c in others
+    }
+    return merged.select(*[values.get(c, F.col(c)).alias(c) for c in BOOKING_COLUMNS], "log_rows", "booking_rows")
 
 
 def _sql_usual(column: str) -> str:
