@@ -93,10 +93,30 @@ def _distinct(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return found.dictionary.to_numpy(), found.indices.to_numpy()
 
 
+def _starts(codes: np.ndarray) -> np.ndarray:
+    """Where each different code begins in a sorted array."""
+    return np.flatnonzero(np.append(True, codes[1:] != codes[:-1])) if len(codes) else np.zeros(0, dtype=np.int64)
+
+
+def _sorted(codes: np.ndarray) -> np.ndarray:
+    """Different codes in ascending order."""
+    codes = np.sort(codes)
+    return codes[_starts(codes)]
+
+
+def _counted(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted different codes and how often each occurs."""
+    codes = np.sort(codes)
+    first = _starts(codes)
+    return codes[first], np.diff(np.append(first, len(codes)))
+
+
 def _summed(codes: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted different codes with the sum of their counts."""
-    found, at = np.unique(codes, return_inverse=True)
-    return found, np.bincount(at, times, len(found)).astype(np.int64)
+    """Sorted different codes with the sum of their counts; fast if the codes consist of sorted runs."""
+    order = np.argsort(codes, kind="stable")
+    codes = codes[order]
+    first = _starts(codes)
+    return codes[first], np.add.reduceat(times[order], first) if len(first) else times[:0]
 
 
 def _dealt(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -145,9 +165,8 @@ def count_training(docs: DataFrame, text: str = "text") -> DataFrame:
         for batch in slices(batches):
             for bodies, own in _chunks(batch.column(0).to_pylist()):
                 for kept, codes in ((grams, _grams(bodies)), (words, np.concatenate([*own, np.full(len(own), END_WORD)]))):
-                    found, at = _distinct(codes)
-                    kept.append((found, np.bincount(at, minlength=len(found))))
-                    size += len(found)
+                    kept.append(_counted(codes))
+                    size += len(kept[-1][0])
             if size >= 6 * symbols.CHUNK:
                 grams, words = merged(grams), merged(words)
                 size = len(grams[0][0]) + len(words[0][0])
@@ -192,11 +211,17 @@ def byte_costs(near: tuple[np.ndarray, np.ndarray], far: tuple[np.ndarray, np.nd
     Escapes follow method C: with d different bytes after t in all, a known byte
     seen n times gets n/(t+d) and an escape d/(t+d), both after exclusion.
     """
+    known = {ORDER: _summed(*far), NEAR - 1: _summed(*near)}
+    for k in range(ORDER - 1, -1, -1):
+        if k not in known:
+            codes, times = known[k + 1]
+            known[k] = _summed(codes & (_context(k) | 255), times)
     levels, below = [], None
     for k in range(ORDER + 1):
-        codes, times = near if k < NEAR else far
-        pairs, n = _summed(codes & (_context(k) | 255), times)
-        contexts, first = np.unique(pairs & _context(k), return_index=True)
+        pairs, n = known[k]
+        contexts = pairs & _context(k)
+        first = _starts(contexts)
+        contexts = contexts[first]
         sums, kinds = (np.add.reduceat(n, first) if len(n) else n), np.diff(np.append(first, len(pairs)))
         # What the next shorter context knows of the bytes that this one rules out.
         ruled = np.zeros(len(first), dtype=np.int64)
@@ -233,17 +258,14 @@ def score_bytes(texts: DataFrame, trained: DataFrame) -> DataFrame:
     few = _total(trained, _context(NEAR - 1) | 255).toPandas()
     sent = texts.sparkSession.sparkContext.broadcast((few["code"].to_numpy(dtype=np.int64), few["n"].to_numpy(dtype=np.int64)))
 
-    def grams(table: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Different codes, which of them each byte has, and where each text begins."""
-        for part in table.select(["body"]).combine_chunks().to_batches(ROWS // 2):
+    def grams(table: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The codes of all bytes of some texts, and where each text begins."""
+        for part in table.select(["body"]).combine_chunks().to_batches(2 * ROWS):
             own = [_opened(x, np.uint8) for x in part.column(0).to_pylist()]
-            yield *_distinct(_grams(own)), np.cumsum([0] + [len(x) + 1 for x in own[:-1]])
-
-    def different(table: pa.Table) -> np.ndarray:
-        return pa.chunked_array([pa.array(codes) for codes, _, _ in grams(table)]).unique().to_numpy()
+            yield _grams(own), np.cumsum([0] + [len(x) + 1 for x in own[:-1]])
 
     def ask(table: pa.Table) -> pa.Table:
-        codes = different(table)
+        codes = _sorted(np.concatenate([_sorted(codes) for codes, _ in grams(table)]))
         order, parts, begin = _dealt(codes)
         packed = [_packed(codes[order[a:b]]) for a, b in zip(begin[:-1], begin[1:], strict=True)]
         chunk = [table.column("chunk")[0].as_py()] * len(parts)
@@ -252,19 +274,24 @@ def score_bytes(texts: DataFrame, trained: DataFrame) -> DataFrame:
 
     def answer(known: pa.Table, asked: pa.Table) -> pa.Table:
         codes = [_unpacked(asked.column("codes").slice(i, 1)) for i in range(len(asked))]
-        found, at = _distinct(np.concatenate([np.zeros(0, dtype=np.int64), *codes]))
-        costs = byte_costs(sent.value, (_unpacked(known.column("codes")), _unpacked(known.column("times"))), found).astype(np.float32)[at]
-        ends = np.cumsum([len(x) for x in codes])
-        packed = [_packed(costs[b - len(x) : b]) for x, b in zip(codes, ends, strict=True)]
+        found = _sorted(np.concatenate([np.zeros(0, dtype=np.int64), *codes]))
+        costs = byte_costs(sent.value, (_unpacked(known.column("codes")), _unpacked(known.column("times"))), found).astype(np.float32)
+        packed = [_packed(costs[np.searchsorted(found, x)]) for x in codes]
         release()
         return pa.table({"chunk": asked.column("chunk"), "part": asked.column("part"), "costs": pa.array(packed, pa.binary())})
 
     def add_up(table: pa.Table, answers: pa.Table) -> pa.Table:
-        known = different(table)
-        known = known[_dealt(known)[0]]
-        order = np.argsort(known)
-        known, costs = known[order], _unpacked(answers.sort_by("part").column("costs"), np.float32)[order].astype(np.float64)
-        scores = [np.add.reduceat(costs[np.searchsorted(known, codes)][at], begin) for codes, at, begin in grams(table)]
+        own = [(*_distinct(codes), begin) for codes, begin in grams(table)]
+        known = _sorted(np.concatenate([codes for codes, _, _ in own]))
+        costs = np.zeros(len(known))
+        costs[_dealt(known)[0]] = _unpacked(answers.sort_by("part").column("costs"), np.float32)
+        scores = []
+        for codes, at, begin in own:
+            # Looking codes up in ascending order is many times faster.
+            order = np.argsort(codes)
+            cost = np.zeros(len(codes))
+            cost[order] = costs[np.searchsorted(known, codes[order])]
+            scores.append(np.add.reduceat(cost[at], begin))
         release()
         return pa.table({"row_id": table.column("row_id"), "score": pa.array(np.concatenate(scores))})
 
