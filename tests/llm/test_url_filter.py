@@ -40,5 +40,30 @@ def test_small_sections_of_a_large_host_are_judged_apart(spark):
     assert got.groupby("template").verdict.unique().map(list).to_dict() == {"/en/*": ["allow"], "/de/*": ["block"], "/it/*": ["allow"]}
 
 
+def test_sections_deep_in_the_path_are_judged_apart(spark):
+    urls = [f"http://{host}.net/a/b/c/d/{section}/{i}/x/{i % 3}" for host in "pq" for section in ("good", "bad") for i in range(60)]
+    # Many copies of one long path add no levels.
+    urls += ["http://p.net/a/b/c/" + "z/" * 500] * 40
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = url_filter.judge_urls(pages, rules={"p.net/a/b/c/d/good/": "allow", "p.net/a/b/c/d/bad/": "block"}).toPandas()
+    other = got[got.host == "q.net"].groupby("template").verdict.unique().map(list).to_dict()
+    assert other == {"/a/b/c/d/good/*": ["allow"], "/a/b/c/d/bad/*": ["block"]}
+    assert set(got[got.path.str.contains("z/")].template) == {"/a/b/c/*"}
+
+
+def test_purity_by_hand(spark):
+    """Four branches of one host: two stand apart, the other two pool their counts."""
+    counts = {"/a": (20, 20), "/b": (20, 0), "/c": (20, 9), "/d": (20, 11)}
+    rows = [("h", "", t, i < good) for t, (n, good) in counts.items() for i in range(n)] + [("h", "", "/c", None)]
+    got = {r.template: r.purity for r in url_filter.template_purity(spark.createDataFrame(rows, "host string, parent string, template string, allowed boolean")).collect()}
+
+    def smooth(good, n, prior):
+        return (good + 10 * prior) / (n + 10)
+
+    wide = {t: smooth(good, n, 0.5) for t, (n, good) in counts.items()}
+    expected = {"/a": smooth(20, 20, wide["/a"]), "/b": smooth(0, 20, wide["/b"]), "/c": smooth(20, 40, wide["/c"]), "/d": smooth(20, 40, wide["/d"])}
+    assert {t: round(p, 9) for t, p in got.items()} == {t: round(p, 9) for t, p in expected.items()}
+
+
 def test_empty_table(spark):
     assert url_filter.judge_urls(spark.createDataFrame([], "page_id long, url string")).count() == 0

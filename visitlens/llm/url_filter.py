@@ -16,7 +16,8 @@ from visitlens.llm.stored import stored
 
 #: Host and path prefixes with their verdicts.
 RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
-#: Path segments that form the tree; deeper ones belong to the last branch.
+#: Path segments that every template covers. Further ones follow while they have
+#: enough urls for branches of their own.
 DEPTH = 3
 #: Urls that make a segment value a branch of its own, per doubling of the number
 #: of different siblings: the highest of many chance counts grows with its logarithm.
@@ -53,21 +54,30 @@ def matching_rule(rules: dict[str, str]) -> Column:
 
 
 def _with_templates(urls: DataFrame, depth: int) -> DataFrame:
-    """Add ``template`` and ``parent``: the path with variable segments as wildcards."""
-    rows = urls.withColumns({"segments": F.slice(F.split(F.substring("path", 2, 1 << 30), "/", -1), 1, depth), "template": F.lit(""), "parent": F.lit("")})
-    for level in range(depth):
-        rows = rows.withColumn("segment", F.get("segments", F.lit(level)))
+    """Add ``template`` and ``parent``: the path with variable segments as wildcards.
+
+    From ``depth`` on, a path goes on only below branches of their own whose
+    paths differ; it ends with the first variable segment.
+    """
+    rows = urls.withColumns({"segments": F.split(F.substring("path", 2, 1 << 30), "/", -1), "template": F.lit(""), "parent": F.lit(""), "open": F.lit(True)})
+    level = 0
+    while level < depth or not rows.where("open").isEmpty():
+        rows = rows.withColumn("segment", F.when(F.col("open"), F.get("segments", F.lit(level))))
         branch = ["host", "template", "segment"]
-        values = rows.where("segment is not null").groupBy(*branch).agg(F.count(F.lit(1)).alias("n"))
+        values = rows.where("segment is not null").groupBy(*branch).agg(F.count(F.lit(1)).alias("n"), (F.min("path") != F.max("path")).alias("differ"))
         whole = values.groupBy("host", "template").agg(F.count(F.lit(1)).alias("n_values"))
-        fixed = values.join(whole, ["host", "template"]).where(F.col("n") >= MIN_URLS * F.log2(F.col("n_values") + 1))
+        # The first condition is implied by the last. It keeps the many rare values of a large host from meeting.
+        fixed = values.where((F.col("n") >= MIN_URLS) & (F.lit(level < depth) | F.col("differ")))
+        fixed = fixed.join(whole, ["host", "template"]).where(F.col("n") >= MIN_URLS * F.log2(F.col("n_values") + 1))
         rows = rows.join(fixed.select(*branch, F.lit(True).alias("fixed")), branch, "left").withColumns({
             "parent": F.when(F.col("segment").isNull(), F.col("parent")).otherwise(F.col("template")),
             "template": F.concat("template", F.when(F.col("segment").isNull(), "").when(F.col("fixed"), F.concat(F.lit("/"), "segment")).otherwise("/*")),
+            "open": F.col("segment").isNotNull() & (F.lit(level + 1 < depth) | F.coalesce("fixed", F.lit(False))),
         }).drop("fixed", "segment")
         # Every level reads the rows three times; written once, the plan stays small.
         rows = stored(rows)
-    return rows.drop("segments")
+        level += 1
+    return rows.drop("segments", "open")
 
 
 def _share(good: Column, n: Column, prior: Column) -> Column:
