@@ -38,7 +38,7 @@ def test_full_caches_do_not_change_counts(monkeypatch):
 
 def test_frequent_pre_tokens_over_all_texts(spark):
     docs = spark.createDataFrame([("b a a",), ("a b  c",), (None,)] * 3, "text string").repartition(4)
-    assert token_counts.frequent_pre_tokens(docs, size=2) == ["a", "b"]
+    assert sorted(token_counts.frequent_pre_tokens(docs, size=3)) == ["a", "b"]
 
 
 def test_registered_columns_and_empty_table(spark):

@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 
 from visitlens.llm import symbols
 from visitlens.llm.rows import map_texts, slices
+from visitlens.llm.stored import stored
 
-#: Pre-tokens in the table that every task gets.
-FREQUENT = 50_000
+#: A pre-token is frequent if it is at least one in this many; there are at most as many of them.
+FREQUENT = 200_000
 #: Pre-tokens that a task counts or remembers at once.
 CACHED = 300_000
 #: Characters of the longest pre-token worth remembering.
@@ -81,26 +82,31 @@ def check_model(model: bytes) -> None:
 
 
 def frequent_pre_tokens(docs: DataFrame, text: str = "text", size: int = FREQUENT) -> list[str]:
-    """The ``size`` most frequent pre-tokens over all texts, nearly.
+    """Pre-tokens that are at least one in ``size`` over all texts, nearly.
 
     A task counts its pre-tokens in a table of bounded size, dropping rare ones
-    when it is full, and hands on only its most frequent ones. What is missed here
-    costs time later, never a right count.
+    when it is full, and hands on only those that are frequent in its own texts.
+    What is missed here costs time later, never a right count.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter = Counter()
+        total = 0
         for batch in slices(batches):
             for body in batch.column(0).to_pylist():
-                if body:
-                    seen.update(pre_tokens(body))
+                parts = pre_tokens(body) if body else []
+                total += len(parts)
+                seen.update(parts)
             if len(seen) > CACHED:
                 seen = Counter(dict(seen.most_common(CACHED // 2)))
-        top = [(part, n) for part, n in seen.most_common(size) if len(part) <= LONGEST and n > 1]
-        yield pa.RecordBatch.from_arrays([pa.array([p for p, _ in top], pa.string()), pa.array([n for _, n in top], pa.int64())], names=["part", "n"])
-
-    sums = docs.select(F.col(text).alias("body")).mapInArrow(count, "part string, n long").groupBy("part").agg(F.sum("n").alias("n"))
-    return [r.part for r in sums.orderBy(F.desc("n"), "part").limit(size).collect()]
+        top = {part: n for part, n in seen.items() if len(part) <= LONGEST and 4 * n * size >= total}
+        # The row without a pre-token carries the total.
+        yield pa.RecordBatch.from_arrays([pa.array([*top, None], pa.string()), pa.array([*top.values(), total], pa.int64())], names=["part", "n"])
+
+    found = docs.select(F.col(text).alias("body")).mapInArrow(count, "part string, n long")
+    sums = stored(found.groupBy("part").agg(F.sum("n").alias("n")))
+    total = sums.where("part is null").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    return [r.part for r in sums.where(F.col("part").isNotNull() & (F.col("n") * size >= total)).collect()]
 
 
 def count_tokens(docs: DataFrame, model_path: str, keep: list[str], text: str = "text") -> DataFrame:
