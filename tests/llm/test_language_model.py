@@ -85,3 +85,14 @@ def test_nothing_to_learn_from(spark):
     row = lm.score_texts(docs, docs.limit(0), ["doc_id"]).first()
     assert row.train_tokens == 0 and row.n_known == 0 and np.isfinite(row.score)
     assert lm.score_texts(docs.limit(0), docs, ["doc_id"]).count() == 0
+
+
+def test_parts_grow_with_the_corpus_and_kept_columns_have_any_name(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, t, "x", 7) for i, t in enumerate(texts())], "doc_id long, text string, body string, row_id long")
+    few = {r.doc_id: r.score for r in lm.score_texts(docs, docs, ["doc_id"]).collect()}
+    monkeypatch.setattr(lm, "PARTS", 2)
+    monkeypatch.setattr(lm, "PART_BYTES", 500)
+    assert lm.parts_for(docs) > 2
+    got = lm.score_texts(docs, docs, ["doc_id", "body", "row_id"]).collect()
+    assert {r.doc_id: r.score for r in got} == pytest.approx(few)
+    assert {(r.body, r.row_id) for r in got} == {("x", 7)}

@@ -31,7 +31,9 @@ ORDER = 6
 #: Contexts are dealt out by their last ``NEAR`` bytes. Counts of shorter ones
 #: are few and sent to every task.
 NEAR = 3
+#: Parts that the contexts are dealt into, at least, and bytes of training text per part, at most.
 PARTS = 1024
+PART_BYTES = 1 << 24
 #: Words with at least this share of all words are sent to the tasks; the
 #: counts of all others are joined.
 WORD_SHARE = 1 / 1_000_000
@@ -119,9 +121,9 @@ def _summed(codes: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return codes[first], np.add.reduceat(times[order], first) if len(first) else times[:0]
 
 
-def _dealt(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _dealt(codes: np.ndarray, n_parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Order of different codes by part, the parts that occur, and where each begins."""
-    part = (symbols.mixed((codes >> 8 * (ORDER + 1 - NEAR)).view(np.uint64)) % np.uint64(PARTS)).astype(np.int16)
+    part = (symbols.mixed((codes >> 8 * (ORDER + 1 - NEAR)).view(np.uint64)) % np.uint64(n_parts)).astype(np.int32)
     order = np.lexsort((codes, part))
     parts, begin = np.unique(part[order], return_index=True)
     return order, parts, np.append(begin, len(codes))
@@ -144,7 +146,13 @@ def _unpacked(column: pa.ChunkedArray | pa.Array, kind: type = np.int64) -> np.n
     return np.concatenate([np.zeros(0, dtype=kind), *(_opened(x, kind) for x in column.to_pylist())])
 
 
-def count_training(docs: DataFrame, text: str = "text") -> DataFrame:
+def parts_for(docs: DataFrame, text: str = "text") -> int:
+    """Number of parts that keeps each one's size when the training text grows."""
+    size = docs.agg(F.coalesce(F.sum(F.octet_length(text)), F.lit(0))).first()[0]
+    return max(PARTS, -(-size // PART_BYTES))
+
+
+def count_training(docs: DataFrame, n_parts: int, text: str = "text") -> DataFrame:
     """Packed counts of all words (part ``WORDS``) and of all bytes after their contexts."""
 
     def merged(counts: list) -> list:
@@ -152,7 +160,7 @@ def count_training(docs: DataFrame, text: str = "text") -> DataFrame:
 
     def rows(grams: list, words: list) -> pa.RecordBatch:
         [(codes, times)], [(names, uses)] = merged(grams), merged(words)
-        order, parts, begin = _dealt(codes)
+        order, parts, begin = _dealt(codes, n_parts)
         spans = [order[a:b] for a, b in zip(begin[:-1], begin[1:], strict=True)]
         return pa.RecordBatch.from_arrays([
             pa.array([WORDS, *parts.tolist()], pa.int32()),
@@ -248,11 +256,11 @@ def byte_costs(near: tuple[np.ndarray, np.ndarray], far: tuple[np.ndarray, np.nd
     return cost
 
 
-def score_bytes(texts: DataFrame, trained: DataFrame) -> DataFrame:
+def score_bytes(texts: DataFrame, trained: DataFrame, n_parts: int) -> DataFrame:
     """log10 probability of each text and its end, by ``row_id``.
 
     ``texts`` has packed normalised bodies in chunks; ``trained`` comes from
-    :func:`count_training`.
+    :func:`count_training` with the same number of parts.
     """
     trained = trained.where(F.col("part") != WORDS)
     few = _total(trained, _context(NEAR - 1) | 255).toPandas()
@@ -266,7 +274,7 @@ def score_bytes(texts: DataFrame, trained: DataFrame) -> DataFrame:
 
     def ask(table: pa.Table) -> pa.Table:
         codes = _sorted(np.concatenate([_sorted(codes) for codes, _ in grams(table)]))
-        order, parts, begin = _dealt(codes)
+        order, parts, begin = _dealt(codes, n_parts)
         packed = [_packed(codes[order[a:b]]) for a, b in zip(begin[:-1], begin[1:], strict=True)]
         chunk = [table.column("chunk")[0].as_py()] * len(parts)
         release()
@@ -284,7 +292,7 @@ def score_bytes(texts: DataFrame, trained: DataFrame) -> DataFrame:
         own = [(*_distinct(codes), begin) for codes, begin in grams(table)]
         known = _sorted(np.concatenate([codes for codes, _, _ in own]))
         costs = np.zeros(len(known))
-        costs[_dealt(known)[0]] = _unpacked(answers.sort_by("part").column("costs"), np.float32)
+        costs[_dealt(known, n_parts)[0]] = _unpacked(answers.sort_by("part").column("costs"), np.float32)
         scores = []
         for codes, at, begin in own:
             # Looking codes up in ascending order is many times faster.
@@ -315,10 +323,14 @@ def score_texts(docs: DataFrame, training: DataFrame, keep: list[str], text: str
     ``score`` (log10 probability under the byte model).
 
     Texts are taken as lower-cased words joined by single spaces; a null is
-    empty and consists of its end alone. Repeated rows are scored each.
+    empty and consists of its end alone. Repeated rows are scored each. Kept
+    columns may have any name but those of the new ones.
     """
     spark = docs.sparkSession
-    trained = stored(count_training(training, text))
+    n_parts = parts_for(training, text)
+    trained = stored(count_training(training, n_parts, text))
+    own = [f"own_{i}" for i in range(len(keep))]
+    docs = docs.select(*[F.col(f"`{c}`").alias(name) for c, name in zip(keep, own, strict=True)], F.col(text).alias("text"))
     counts = stored(_total(trained.where(F.col("part") == WORDS)))
     n_all, n_kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     often = counts.where(F.col("n") >= max(1.0, n_all * WORD_SHARE)).toPandas().sort_values("code")
@@ -350,15 +362,15 @@ def score_texts(docs: DataFrame, training: DataFrame, keep: list[str], text: str
         return compute
 
     fields = "n_tokens long, n_often long, often_score double, rare array<long>, chunk long, body binary"
-    scored = map_texts(docs, text, keep, fields, make)
+    scored = map_texts(docs, "text", own, fields, make)
     # Rows are numbered once and written, so a lost executor can't renumber them.
     scored = stored(scored.withColumn("row_id", F.monotonically_increasing_id()))
     seldom = counts.where(F.col("n") < max(1.0, n_all * WORD_SHARE))
     rare = scored.select("row_id", F.explode("rare").alias("code")).join(seldom, "code")
     rare = rare.groupBy("row_id").agg(F.count(F.lit(1)).alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("rare_score"))
     whole = F.coalesce("often_score", F.lit(0.0)) + F.coalesce("rare_score", F.lit(0.0)) - F.col("n_tokens") * float(np.log10(n_all + n_kinds + 1))
-    return scored.drop("rare", "chunk", "body").join(rare, "row_id", "left").join(score_bytes(scored, trained), "row_id").select(
-        *[F.col(f"`{c}`") for c in keep], "n_tokens", (F.col("n_often") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
+    return scored.drop("rare", "chunk", "body").join(rare, "row_id", "left").join(score_bytes(scored, trained, n_parts), "row_id").select(
+        *[F.col(name).alias(c) for name, c in zip(own, keep, strict=True)], "n_tokens", (F.col("n_often") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
         F.lit(n_all).cast("long").alias("train_tokens"), whole.alias("base_score"), "score",
     )
 
