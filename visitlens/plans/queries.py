@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from visitlens.operators import (
     approx,
     calendar,
+    catalog,
     courses,
     engagement,
     intervals,
@@ -352,6 +353,14 @@ def build_student_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return jobs.build_student_history(load_visits(spark, source_dir))
 
 
+def similar_course_titles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return catalog.similar_course_titles(load_visits(spark, source_dir), load_bookings(spark, source_dir))
+
+
+def frequent_course_sets(spark: SparkSession, source_dir: str) -> DataFrame:
+    return catalog.frequent_course_sets(load_visits(spark, source_dir))
+
+
 def matched_return_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     return matching.matched_return_rates(load_visits(spark, source_dir), load_terms(spark, source_dir))
 
