@@ -123,7 +123,7 @@ def _summed(codes: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 def _dealt(codes: np.ndarray, n_parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Order of different codes by part, the parts that occur, and where each begins."""
-    part = (symbols.mixed((codes >> 8 * (ORDER + 1 - NEAR)).view(np.uint64)) % np.uint64(n_parts)).astype(np.int32)
+    part = (symbols.mixed((codes >> 8 * (ORDER + 1 - NEAR)).view(np.uint64)) % np.uint64(n_parts)).astype(np.min_scalar_type(n_parts))
     order = np.lexsort((codes, part))
     parts, begin = np.unique(part[order], return_index=True)
     return order, parts, np.append(begin, len(codes))
