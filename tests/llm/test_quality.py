@@ -1,8 +1,10 @@
 """Text counts by brute force; both quality operators on held-out made-up texts."""
 
 import random
+import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from visitlens.llm import ngram_quality, quality_classifier, text_stats
@@ -57,3 +59,57 @@ def test_without_labels_or_rows(spark):
     assert quality_classifier.remove_low_quality(docs.limit(0), none).count() == 0
     assert ngram_quality.judge_quality(docs.limit(0), docs.limit(0), ["doc_id"]).count() == 0
     assert ngram_quality.judge_quality(docs, docs.limit(0), ["doc_id"]).first().ngram_score == pytest.approx(0)
+
+
+def test_fit_equals_ridge_regression_on_all_rows(spark):
+    """The summed equations give what a single least-squares problem gives."""
+    rng = np.random.default_rng(3)
+    stats = rng.normal(size=(400, 10)) * np.arange(1, 11) + 5
+    label = (stats[:, 0] + rng.normal(size=400) > 5).astype(int)
+    rows = [(s.tolist(), int(y)) for s, y in zip(stats, label, strict=True)]
+    rows += rows[:50]  # repeated rows count each time
+    stats, label = np.array([s for s, _ in rows]), np.array([y for _, y in rows])
+    model = quality_classifier.fit_quality(spark.createDataFrame(rows, "stats array<double>, label int").repartition(7))
+    assert model.mean == pytest.approx(stats.mean(axis=0)) and model.scale == pytest.approx(stats.std(axis=0))
+
+    z = model.cosines(stats)
+    penalty = np.sqrt(quality_classifier.RIDGE * len(z) / quality_classifier.FEATURES) * np.eye(z.shape[1])
+    weights = np.linalg.lstsq(np.vstack([z, penalty]), np.append(label, np.zeros(z.shape[1])), rcond=None)[0]
+    assert z @ model.weights == pytest.approx(z @ weights, abs=1e-6)
+    assert (np.diff(model.share) >= 0).all()
+
+
+def test_cosines_approximate_the_gaussian_kernel():
+    model = quality_classifier.QualityModel(np.zeros(10), np.ones(10), np.zeros(1), np.zeros(1), np.zeros(1))
+    points = np.random.default_rng(5).normal(size=(40, 10))
+    z = model.cosines(points)[:, :-1]
+    apart = ((points[:, None] - points[None]) ** 2).sum(axis=2)
+    assert np.abs(z @ z.T - np.exp(-apart / (2 * quality_classifier.WIDTH**2))).mean() < 0.06
+
+
+def test_calibration_is_the_best_rising_fit():
+    """Brute force: the value at i is the largest, over starts up to i, of the smallest mean over ends from i."""
+    rng = random.Random(6)
+    for size in (1, 2, 9, 30):
+        n = [rng.randint(1, 9) for _ in range(size)]
+        good = [rng.randint(0, c) for c in n]
+        best = [max(min(sum(good[a:b]) / sum(n[a:b]) for b in range(i + 1, size + 1)) for a in range(i + 1)) for i in range(size)]
+        _, share = quality_classifier.isotonic(np.arange(size), np.array(good), np.array(n))
+        assert sorted({round(x, 9) for x in best}) == pytest.approx([round(x, 9) for x in share.tolist()])
+
+
+def test_scores_per_document(spark, tmp_path):
+    """The scores from kept statistics are those of the texts."""
+    rows = texts(400) + [(5000, None, 0), (5001, "", 1)]
+    docs = spark.createDataFrame([(i, t) for i, t, _ in rows], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, q) for i, _, q in rows], "doc_id long, quality int")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    got = {r.doc_id: r for r in quality_classifier.quality_scores(spark, str(tmp_path)).collect()}
+    model = quality_classifier.fit_quality(quality_classifier.labelled_statistics(docs, labels))
+    want = model.score(quality_classifier.statistics([t for _, t, _ in rows]))
+    assert len(got) == len(rows)
+    for (doc_id, _, _), score in zip(rows, want, strict=True):
+        assert got[doc_id].score == pytest.approx(score, abs=1e-6)
+        assert got[doc_id].predicted == int(got[doc_id].score >= 0.3)
+        assert got[doc_id].held_out == (zlib.crc32(str(doc_id).encode()) % 5 == 0)

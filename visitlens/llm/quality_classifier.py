@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from visitlens.llm import text_stats
 from visitlens.llm.rows import map_texts
+from visitlens.llm.stored import stored
 
 FEATURES = 256
 RIDGE = 1e-3
@@ -97,10 +98,10 @@ def isotonic(raw: np.ndarray, good: np.ndarray, n: np.ndarray) -> tuple[np.ndarr
 
 
 def fit_quality(rows: DataFrame) -> QualityModel:
-    """Fit on rows of ``stats`` (array) and ``label`` (0 or 1).
+    """Fit on rows of ``stats`` (array) and ``label`` (0 or 1), which are read three times.
 
-    All rows count; the driver only sees sums of fixed size. Without rows, or
-    with one label only, every text gets the same score.
+    All rows count, repeated ones each time; the driver only sees sums of fixed
+    size. Without rows, or with one label only, every text gets the same score.
     """
     moments = _sums(rows, lambda x, y: np.vstack([x.sum(axis=0), (x**2).sum(axis=0), np.full(x.shape[1], len(x))]))
     size = statistics([""]).shape[1]
@@ -127,14 +128,23 @@ def fit_quality(rows: DataFrame) -> QualityModel:
     return model
 
 
-def labelled_statistics(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Statistics of labelled documents outside the held-out fifth."""
-    plain = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    stats = map_texts(plain, "text", ["doc_id"], "stats array<double>", lambda: lambda texts: [statistics(texts).tolist()])
+def text_statistics(docs: DataFrame, keep: list[str], text: str = "text") -> DataFrame:
+    """Return the ``keep`` columns and ``stats``, the numbers that describe a text."""
+    return map_texts(docs, text, keep, "stats array<double>", lambda: lambda texts: [statistics(texts).tolist()])
+
+
+def with_labels(stats: DataFrame, labels: DataFrame) -> DataFrame:
+    """Statistics and labels of documents outside the held-out fifth, by ``doc_id``."""
     marks = labels.select("doc_id", F.col("quality").alias("label")).where("label is not null").where(~held_out("doc_id"))
     return stats.join(marks, "doc_id").select("stats", "label")
 
 
+def labelled_statistics(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Statistics of labelled documents outside the held-out fifth, computed once and kept."""
+    plain = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    return stored(with_labels(text_statistics(plain, ["doc_id"]), labels))
+
+
 def held_out(doc_id: str) -> F.Column:
     """A fifth of the documents, by a checksum of the id, never teaches the model."""
     return F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit("")).cast("binary")) % 5 == 0
@@ -146,6 +156,12 @@ def score_quality(docs: DataFrame, model: QualityModel, keep: list[str], text: s
     return map_texts(docs, text, keep, "score double", lambda: lambda texts: [sent.value.score(statistics(texts)).tolist()])
 
 
+def score_statistics(stats: DataFrame, model: QualityModel, keep: list[str]) -> DataFrame:
+    """Like :func:`score_quality`, from the ``stats`` of each text."""
+    sent = stats.sparkSession.sparkContext.broadcast(model)
+    return map_texts(stats, "stats", keep, "score double", lambda: lambda rows: [sent.value.score(np.array(rows).reshape(len(rows), -1)).tolist()])
+
+
 def remove_low_quality(docs: DataFrame, labels: DataFrame, text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
     """Drop documents that score below the threshold; the others keep all columns."""
     model = fit_quality(labelled_statistics(docs, labels, text=text))
@@ -157,6 +173,7 @@ def remove_low_quality(docs: DataFrame, labels: DataFrame, text: str = "text", t
 def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per document: whether it was held out, its quality score and the prediction."""
     docs = spark.read.parquet(f"{source_dir}/documents.parquet")
-    model = fit_quality(labelled_statistics(docs, spark.read.parquet(f"{source_dir}/labels.parquet")))
-    scored = score_quality(docs, model, ["doc_id"])
+    stats = stored(text_statistics(docs, ["doc_id"]))
+    model = fit_quality(stored(with_labels(stats, spark.read.parquet(f"{source_dir}/labels.parquet"))))
+    scored = score_statistics(stats, model, ["doc_id"])
     return scored.select("doc_id", held_out("doc_id").alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
