@@ -40,13 +40,16 @@ def _placed_turns(turns: DataFrame, budget: int) -> DataFrame:
     Turns that lie within one stretch of ``budget`` tokens share a window. A
     turn across the end of a stretch gets a window of its own, so only a single
     turn can exceed the budget.
+
+    Each turn is one value ``t``, also for sorting: every reader of the result
+    then wants the same columns, and Spark shuffles the texts once for all.
     """
-    rows = turns.select(
-        F.struct("conv_id").alias("conv"), "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")
-    ).withColumn("tokens", F.regexp_count("text", F.lit(r"\S+")).cast("long") + 1)
-    order = [F.col("turn").asc_nulls_first(), F.col("role"), F.col("text")]
-    bucket = [F.floor(F.col("turn") / TURNS_PER_BUCKET)]
-    rows = prefix_aggregate(rows, ["conv"], order, bucket, F.col("tokens"), "sum", "start", inclusive=False)
+    role, text = F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")
+    tokens = (F.regexp_count(text, F.lit(r"\S+")).cast("long") + 1).alias("tokens")
+    rows = turns.select(F.struct("conv_id").alias("conv"), F.struct("turn", role, text, tokens).alias("t"))
+    bucket = [F.floor(F.col("t.turn") / TURNS_PER_BUCKET)]
+    rows = prefix_aggregate(rows, ["conv"], [F.col("t")], bucket, F.col("t.tokens"), "sum", "start", inclusive=False)
+    rows = rows.select("conv", "start", "t.role", "t.text", "t.tokens")
     stretch, last = F.floor(F.col("start") / budget), F.floor((F.col("start") + F.col("tokens") - 1) / budget)
     return rows.withColumn("window", 2 * stretch + (last > stretch).cast("long"))
 
