@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same, data_dir, duck_connection
 from visitlens.operators import courses
+from visitlens.schema import WALK_IN_STUDENT
 from visitlens.sources.tables import load_visits
 
 
@@ -84,3 +87,37 @@ def test_communities_match_union_find(spark, scale):
     got = {r.course: (r.community, r.size) for r in courses.course_communities(load_visits(spark, source)).collect()}
     assert got == expected
     assert any(size > 1 for _, size in got.values())
+
+
+def _walk_shares(taken, damping=0.85):
+    """Solve for the shares of the walk with one equation per course."""
+    names = sorted({c for _, _, c in taken})
+    at = {c: i for i, c in enumerate(names)}
+    shared = np.zeros((len(names), len(names)))
+    groups = {}
+    for term, student, course in taken:
+        groups.setdefault((term, student), set()).add(course)
+    for courses_of_one in groups.values():
+        for a in courses_of_one:
+            for b in courses_of_one - {a}:
+                shared[at[a], at[b]] += 1
+    total = shared.sum(axis=1, keepdims=True)
+    go = np.where(total > 0, shared / np.maximum(total, 1), 1 / len(names))
+    solved = np.linalg.solve(np.eye(len(names)) - damping * go.T, np.full(len(names), (1 - damping) / len(names)))
+    return {c: (int((shared[i] > 0).sum()), solved[i]) for c, i in at.items()}
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.001"])
+def test_centrality_solves_the_equations_of_the_walk(spark, scale):
+    visits = load_visits(spark, data_dir(scale))
+    lonely = visits.where("student_id is not null and course is not null and service is not null").limit(1)
+    # Made-up rows: a student of one course that nobody else takes.
+    visits = visits.unionByName(lonely.withColumns({"student_id": F.lit(-5).cast("int"), "course": F.lit("LONELY 1"), "service": F.lit("Drop-in Tutoring")}))
+    taken = [tuple(r) for r in courses.tutored_courses(visits).where(F.col("student_id") != WALK_IN_STUDENT).collect()]
+    got = {r.course: r for r in courses.course_centrality(visits).collect()}
+    expected = _walk_shares(taken)
+    assert set(got) == set(expected) and got["LONELY 1"].partners == 0
+    for course, (partners, share) in expected.items():
+        assert got[course].partners == partners
+        assert got[course].centrality == pytest.approx(share, abs=1e-5)
+    assert courses.course_centrality(visits.limit(0)).collect() == []

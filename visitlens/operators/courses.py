@@ -1,4 +1,4 @@
-"""Course-level analyses: top courses, shared cohorts, communities, catalog conflicts.
+"""Course-level analyses: top courses, shared cohorts, communities, centrality, catalog conflicts.
 
 A *tutoring row* has a known service that is not the study room; a *real
 course* is neither NULL nor the text ``NULL``. Course pairs are built from
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from visitlens.functions.labels import is_real, is_tutoring_service
 from visitlens.operators.components import connected_components
-from visitlens.schema import STUDY_SERVICE
+from visitlens.schema import STUDY_SERVICE, WALK_IN_STUDENT
 
 
 def tutored_courses(visits: DataFrame, study_service: str = STUDY_SERVICE) -> DataFrame:
@@ -135,6 +135,55 @@ def course_communities(
     )
 
 
+def course_centrality(
+    visits: DataFrame,
+    damping: float = 0.85,
+    tolerance: float = 1e-6,
+    study_service: str = STUDY_SERVICE,
+    shared_account: int = WALK_IN_STUDENT,
+) -> DataFrame:
+    """How much of a long walk over shared students is spent at each course.
+
+    The walk moves between two courses in proportion to the students tutored in
+    both during one term, added up over terms. With chance ``1 - damping``, and
+    from a course that shares no students, it jumps to any course. ``partners``
+    counts the courses that share students with this one; ``centrality`` adds
+    up to 1. The shared account links no courses.
+
+    Steps are repeated until the courses' shares change by less than
+    ``tolerance`` together. Each one reads a row per linked pair; every fourth is
+    checkpointed, so lineage never grows.
+    """
+    taken = tutored_courses(visits, study_service).where(F.col("student_id") != shared_account)
+    pairs = course_pairs(taken).groupBy("course_a", "course_b").agg(F.sum("students").alias("students"))
+    ends = [F.struct(F.col(a).alias("course"), F.col(b).alias("partner")) for a, b in (("course_a", "course_b"), ("course_b", "course_a"))]
+    links = pairs.select("students", F.inline(F.array(*ends))).checkpoint()
+    linked = links.groupBy("course").agg(F.sum("students").alias("all_students"), F.count(F.lit(1)).alias("partners"))
+    steps = links.join(linked, on="course").select("course", "partner", (F.col("students") / F.col("all_students")).alias("share")).checkpoint()
+    courses = taken.select("course").distinct().join(linked.select("course", "partners"), on="course", how="left").checkpoint()
+
+    n, n_linked = courses.agg(F.count(F.lit(1)), F.count("partners")).first()
+    # What jumps bring to every course; one without partners gets nothing else.
+    jumps = (1 - damping) / (n - damping * (n - n_linked)) if n else 0.0
+    start = (1 - (n - n_linked) * jumps) / max(n_linked, 1)
+    shares = courses.where("partners is not null").select("course", F.lit(start).alias("centrality"))
+    moved = tolerance
+    while n_linked and moved >= tolerance:
+        # A few steps at a time save jobs and checkpoints.
+        for _ in range(4):
+            before = shares
+            arrived = steps.join(before, on="course").groupBy("partner").agg(F.sum(F.col("share") * F.col("centrality")).alias("arrived"))
+            shares = arrived.select(F.col("partner").alias("course"), (jumps + damping * F.col("arrived")).alias("centrality"))
+        both = shares.join(before.withColumnRenamed("centrality", "before"), on="course")
+        both = both.withColumn("moved", F.abs(F.col("centrality") - F.col("before"))).drop("before")
+        both = both.checkpoint()
+        moved = both.agg(F.sum("moved")).first()[0]
+        shares = both.drop("moved")
+    return courses.join(shares, on="course", how="left").select(
+        "course", F.coalesce("partners", F.lit(0)).cast("bigint").alias("partners"), F.coalesce("centrality", F.lit(jumps)).alias("centrality")
+    )
+
+
 def course_catalog_conflicts(visits: DataFrame, bookings: DataFrame) -> DataFrame:
     """Courses recorded under several titles or several subjects in either log.
 

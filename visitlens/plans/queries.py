@@ -27,6 +27,7 @@ from visitlens.operators import (
     publishing,
     quality,
     retention,
+    shifts,
     spans,
     staffing,
     usage,
@@ -425,3 +426,15 @@ def publishable_usage_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def tutoring_return_curve(spark: SparkSession, source_dir: str) -> DataFrame:
     return calendar.tutoring_return_curve(load_visits(spark, source_dir), load_terms(spark, source_dir))
+
+
+def demand_shifts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return shifts.demand_shifts(load_visits(spark, source_dir), load_terms(spark, source_dir))
+
+
+def course_centrality(spark: SparkSession, source_dir: str) -> DataFrame:
+    return courses.course_centrality(load_visits(spark, source_dir))
+
+
+def private_usage_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return publishing.private_usage_counts(load_visits(spark, source_dir))
