@@ -59,9 +59,9 @@ def demand_shifts(
     """Weeks from which a tutoring service had a new level of visits a week.
 
     A service's series holds all calendar weeks of the terms that it was used
-    in, one after the other; breaks between terms are left out. The rhythm of a term counts: rises towards
-    midterms and finals are levels too. A level lasts at least
-    ``min_weeks`` weeks and must explain more than chance does:
+    in, one after the other; breaks between terms are left out. The rhythm of a
+    term counts: rises towards midterms and finals are levels too. A level lasts
+    at least ``min_weeks`` weeks and must explain more than chance does:
     ``strictness`` times the usual scatter between neighbouring weeks times the
     logarithm of the series' length. ``visits_before`` and ``visits_after`` are
     the mean weekly visits of the two levels, ``starts_on`` the week's first day.
