@@ -16,6 +16,31 @@ def test_targets_are_cut_and_shared_again():
     assert mixing.source_targets([]) == []
 
 
+def test_moves_keep_words_and_number_and_favour_nobody():
+    """Both outcomes of a move keep the sums; weighted by their chances they give the old probabilities."""
+    rng = random.Random(8)
+    for _ in range(300):
+        sizes = [rng.choice([0, 1, 1, 7, 300]) for _ in range(3)]
+        chances = [rng.uniform(0.01, 0.99) for _ in range(3)]
+        ends = []
+        for luck in (0.0, 1.0):
+            units = [[p, s, luck, None] for p, s in zip(chances, sizes, strict=True)]
+            mixing._move(units)
+            after = [u[0] for u in units]
+            assert min(after) >= 0 and max(after) <= 1 and (0 in after or 1 in after)
+            assert sum(after) == pytest.approx(sum(chances), abs=1e-6)
+            assert sum(p * s for p, s in zip(after, sizes, strict=True)) == pytest.approx(sum(p * s for p, s in zip(chances, sizes, strict=True)), abs=1e-5)
+            ends.append(after)
+        # The chance of the first outcome is where luck switches from one to the other.
+        low, high = 0.0, 1.0
+        for _ in range(50):
+            middle = (low + high) / 2
+            units = [[p, s, middle, None] for p, s in zip(chances, sizes, strict=True)]
+            mixing._move(units)
+            low, high = (middle, high) if [u[0] for u in units] == ends[0] else (low, middle)
+        assert [low * a + (1 - low) * b for a, b in zip(*ends, strict=True)] == pytest.approx(chances, abs=1e-6)
+
+
 def documents(spark):
     rng = random.Random(2)
     rows = [(i, " ".join("w" * rng.randint(1, 4) for _ in range(rng.choice([1, 5, 30, 300]))), rng.choice(["a", "a", "a", "a", "b", "é", "z", None])) for i in range(3000)]

@@ -1,5 +1,6 @@
 """Text counts by brute force; both quality operators on held-out made-up texts."""
 
+import math
 import random
 import zlib
 from collections import Counter
@@ -52,6 +53,29 @@ def test_junk_is_told_from_prose(spark):
     assert (verdict.kept == (verdict.quality == 1)).mean() > 0.95
 
 
+def test_ngram_score_equals_a_plain_count(spark):
+    rows = [(i, t) for i, t, _ in texts(60)] + [(900, None), (901, ""), (902, "é"), (903, "same same"), (903, "same same")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    trusted = {i for i, _ in rows if i % 3 == 0}
+
+    def buckets(text):
+        raw = (text or "").encode() + b"\n" * 4
+        return [(int.from_bytes(raw[i : i + 4], "little") * 0x9E3779B1 % 2**32) >> 16 for i in range(len(raw) - 3)]
+
+    good, all_ = np.zeros(1 << 16), np.zeros(1 << 16)
+    for i, text in rows:
+        for bucket in buckets(text):
+            all_[bucket] += 1
+            good[bucket] += i in trusted
+    share = (all_ + 1) / (all_.sum() + len(all_))
+    pull = max(0.001 * good.sum(), 0.001 * len(all_))
+    ids = spark.createDataFrame([(i,) for i in trusted], "doc_id long")
+    got = {r.doc_id: r.ngram_score for r in ngram_quality.judge_quality(docs, ids, ["doc_id"]).collect()}
+    for i, text in rows:
+        ratios = [math.log((good[b] + pull * share[b]) / (good.sum() + pull) / share[b]) for b in buckets(text)]
+        assert got[i] == pytest.approx(sum(ratios) / len(ratios), abs=1e-4), i
+
+
 def test_without_labels_or_rows(spark):
     docs = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
     none = spark.createDataFrame([], "doc_id long, quality int")
