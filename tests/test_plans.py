@@ -4,7 +4,7 @@ from datetime import date, datetime
 
 import pytest
 
-from visitlens.operators import intervals, retention
+from visitlens.operators import intervals, repair, retention
 from visitlens.schema import VISITS_SCHEMA
 
 
@@ -25,6 +25,19 @@ def plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.fixture
+def large(spark):
+    """Plans as for tables that are too large to be broadcast."""
+    size = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", size)
+
+
 @pytest.mark.parametrize("query", [intervals.overlapping_visits, intervals.sessionize_visits, retention.visit_sequence])
 def test_tables_with_a_row_per_visit_or_hour_are_not_broadcast(log, query):
     assert "Broadcast" not in plan(query(log))
+
+
+def test_repairs_leave_the_log_in_place(log, large):
+    assert plan(repair.repaired_visits(log)).count("BroadcastHashJoin") == 3

@@ -35,15 +35,15 @@ def repaired_visits(visits: DataFrame) -> DataFrame:
     there is one. All else stays, NULLs and the text ``NULL`` included, and
     repairing a repaired log changes nothing.
 
-    The three tables of spellings have a row per value or course; adaptive
-    execution broadcasts them after measuring, so the log itself stays in place.
+    The three tables of spellings have a row per value or course, so they are
+    broadcast and the log stays in place: shuffled by mode, it would land in two tasks.
     """
     titles = most_frequent(visits.where(F.col("course").isNotNull()), ["course"], "course_title")
     joined = (
         visits.select(*VISIT_COLUMNS)
-        .join(main_spellings(visits, "mode"), on="mode", how="left")
-        .join(main_spellings(visits, "service"), on="service", how="left")
-        .join(titles.withColumnRenamed("course_title", "__course_title"), on="course", how="left")
+        .join(F.broadcast(main_spellings(visits, "mode")), on="mode", how="left")
+        .join(F.broadcast(main_spellings(visits, "service")), on="service", how="left")
+        .join(F.broadcast(titles.withColumnRenamed("course_title", "__course_title")), on="course", how="left")
     )
     undated = F.to_date("start_ts") == F.lit(TIME_ONLY_DATE).cast("date")
     moved = F.expr("start_ts + make_dt_interval(datediff(visit_date, to_date(start_ts)))")
