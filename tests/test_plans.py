@@ -4,7 +4,7 @@ from datetime import date, datetime
 
 import pytest
 
-from visitlens.operators import intervals, repair, retention
+from visitlens.operators import intervals, profiles, repair, retention
 from visitlens.schema import VISITS_SCHEMA
 
 
@@ -41,3 +41,13 @@ def test_tables_with_a_row_per_visit_or_hour_are_not_broadcast(log, query):
 
 def test_repairs_leave_the_log_in_place(log, large):
     assert plan(repair.repaired_visits(log)).count("BroadcastHashJoin") == 3
+
+
+@pytest.mark.parametrize(
+    ("query", "most"),
+    [
+        (profiles.service_transitions, 6),
+    ],
+)
+def test_one_shuffle_of_whole_visits_serves_all_steps(log, large, query, most):
+    assert plan(query(log)).count("Exchange hashpartitioning") <= most

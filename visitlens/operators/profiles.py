@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitlens.functions.labels import is_real, is_study, is_tutoring_service, segment_label
-from visitlens.operators.prefix import date_hour_buckets, previous_in_order
-from visitlens.operators.visits import distinct_visits, distinct_visits_with_copies
-from visitlens.schema import STUDY_SERVICE, VISIT_ORDER
+from visitlens.operators.prefix import date_hour_buckets, distinct_in_buckets, previous_in_order
+from visitlens.operators.visits import distinct_visits_with_copies
+from visitlens.schema import STUDY_SERVICE, VISIT_COLUMNS, VISIT_ORDER
 
 
 def student_term_profile(visits: DataFrame, study_service: str = STUDY_SERVICE) -> DataFrame:
@@ -47,8 +47,9 @@ def service_transitions(visits: DataFrame) -> DataFrame:
     the same (student, term) in visit order, found with the skew-safe
     ``previous_in_order``; a NULL service is a value like any other.
     """
-    dv = distinct_visits(visits.where(F.col("student_id").isNotNull())).withColumn("__present", F.lit(True))
-    prev = previous_in_order(dv, ["student_id", "term"], VISIT_ORDER, date_hour_buckets(), ["service", "__present"])
+    known, keys = visits.select(*VISIT_COLUMNS).where(F.col("student_id").isNotNull()), ["student_id", "term"]
+    dv = distinct_in_buckets(known, keys, date_hour_buckets()).withColumn("__present", F.lit(True))
+    prev = previous_in_order(dv, keys, VISIT_ORDER, date_hour_buckets(), ["service", "__present"])
     pairs = prev.where(F.col("previous___present"))
     return pairs.groupBy("term", F.col("previous_service").alias("from_service"), F.col("service").alias("to_service")).agg(
         F.count(F.lit(1)).alias("transitions"), F.count_distinct("student_id").alias("students")
