@@ -47,6 +47,7 @@ def test_repairs_leave_the_log_in_place(log, large):
     ("query", "most"),
     [
         (profiles.service_transitions, 6),
+        (intervals.sessionize_visits, 12),
     ],
 )
 def test_one_shuffle_of_whole_visits_serves_all_steps(log, large, query, most):
