@@ -3,8 +3,9 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
-from visitlens.operators import intervals, profiles, repair, retention
+from visitlens.operators import intervals, merging, profiles, repair, retention
 from visitlens.schema import VISITS_SCHEMA
 
 
@@ -34,6 +35,10 @@ def large(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", size)
 
 
+def as_bookings(log):
+    return log.withColumns({"service_kind": F.lit("Tutoring"), "organization": F.lit("Math Lab")})
+
+
 @pytest.mark.parametrize("query", [intervals.overlapping_visits, intervals.sessionize_visits, retention.visit_sequence])
 def test_tables_with_a_row_per_visit_or_hour_are_not_broadcast(log, query):
     assert "Broadcast" not in plan(query(log))
@@ -48,6 +53,7 @@ def test_repairs_leave_the_log_in_place(log, large):
     [
         (profiles.service_transitions, 6),
         (intervals.sessionize_visits, 12),
+        (lambda log: merging.merged_visit_log(log, as_bookings(log)), 1),
     ],
 )
 def test_one_shuffle_of_whole_visits_serves_all_steps(log, large, query, most):

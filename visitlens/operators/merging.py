@@ -30,8 +30,8 @@ def merged_visit_log(visits: DataFrame, bookings: DataFrame, shared_account: int
     have to agree. Each other column takes its most frequent known value in the
     visit log, else in the bookings; ties go to the smallest.
 
-    Equal rows are counted before they meet, so a visit recorded very often costs
-    a row per task, and only distinct records of one visit are compared.
+    The rows are shuffled once, by student, date and time, which serves both the
+    count of equal rows and the comparison of one visit's distinct records.
     """
     empty = {c: F.lit(None).cast("string").alias(c) for c in BOOKING_COLUMNS if c not in VISIT_COLUMNS}
     rows = visits.select(*VISIT_COLUMNS, *empty.values(), F.lit(True).alias("logged")).unionByName(
@@ -44,7 +44,7 @@ def merged_visit_log(visits: DataFrame, bookings: DataFrame, shared_account: int
     others = [c for c in BOOKING_COLUMNS if c not in _IDENTITY]
     strict = [F.when(~F.col("timed"), F.col(c)).alias(f"__{c}") for c in others if c in VISIT_COLUMNS]
 
-    records = rows.groupBy("timed", *BOOKING_COLUMNS).agg(F.count_if("logged").alias("log_rows"), F.count_if(~F.col("logged")).alias("booking_rows"))
+    records = rows.repartition(*_IDENTITY).groupBy("timed", *BOOKING_COLUMNS).agg(F.count_if("logged").alias("log_rows"), F.count_if(~F.col("logged")).alias("booking_rows"))
     merged = records.groupBy("timed", *_IDENTITY, *strict).agg(
         F.collect_list(F.struct(*others, "log_rows", "booking_rows")).alias("records"),
         F.sum("log_rows").alias("log_rows"),
