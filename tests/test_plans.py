@@ -1,11 +1,12 @@
 """How queries over a log of many visits are planned: no large broadcasts, no task that holds a whole file."""
 
+import re
 from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from visitlens.operators import intervals, merging, profiles, repair, retention
+from visitlens.operators import calendar, intervals, merging, profiles, repair, retention
 from visitlens.schema import VISITS_SCHEMA
 
 
@@ -58,3 +59,15 @@ def test_repairs_leave_the_log_in_place(log, large):
 )
 def test_one_shuffle_of_whole_visits_serves_all_steps(log, large, query, most):
     assert plan(query(log)).count("Exchange hashpartitioning") <= most
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        calendar.busiest_days,
+    ],
+)
+def test_whole_visits_are_not_grouped_where_a_file_is_read(log, query):
+    shuffled = [part for part in plan(query(log)).split("Exchange")[1:] if "FileScan" in part]
+    read = [part.split("FileScan")[0] for part in shuffled]
+    assert not [part for part in read if re.search(r"Aggregate\(keys=\[[^\]]*start_ts", part)]

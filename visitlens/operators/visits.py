@@ -15,19 +15,29 @@ from pyspark.sql import functions as F
 from visitlens.schema import VISIT_COLUMNS
 
 
+def equal_rows_together(rows: DataFrame) -> DataFrame:
+    """The same rows, with equal ones in one partition, for a grouping by all columns.
+
+    A log file packs many millions of rows, nearly all different. Grouped where it
+    is read, a task would hold them all; after this shuffle it holds a partition's.
+    Floating point columns are left out, as equal numbers can differ in their bits.
+    """
+    exact = [c for c, kind in rows.dtypes if kind not in ("double", "float")]
+    return rows.repartition(*exact) if exact else rows
+
+
 def distinct_visits(visits: DataFrame, columns: Sequence[str] = VISIT_COLUMNS) -> DataFrame:
     """One row per distinct visit.
 
     Projects the visit columns first, so extra input columns cannot split a
-    visit. Planned as a partial hash aggregate before the shuffle, so a visit
-    repeated many times is collapsed map-side.
+    visit.
     """
-    return visits.select(*columns).distinct()
+    return equal_rows_together(visits.select(*columns)).distinct()
 
 
 def distinct_visits_with_copies(visits: DataFrame, columns: Sequence[str] = VISIT_COLUMNS) -> DataFrame:
     """Distinct visits plus ``copies``, the number of raw rows equal to each."""
-    return visits.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
+    return equal_rows_together(visits.select(*columns)).groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def distinct_visit_days(visits: DataFrame) -> DataFrame:
