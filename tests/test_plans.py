@@ -65,6 +65,7 @@ def test_one_shuffle_of_whole_visits_serves_all_steps(log, large, query, most):
     "query",
     [
         calendar.busiest_days,
+        calendar.weekday_hour_load,
     ],
 )
 def test_whole_visits_are_not_grouped_where_a_file_is_read(log, query):
