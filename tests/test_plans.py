@@ -6,7 +6,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from visitlens.operators import calendar, intervals, merging, profiles, repair, retention, visits
+from visitlens.operators import calendar, intervals, merging, profiles, quality, repair, retention, visits
 from visitlens.schema import VISITS_SCHEMA
 
 
@@ -67,6 +67,7 @@ def test_one_shuffle_of_whole_visits_serves_all_steps(log, large, query, most):
         calendar.busiest_days,
         calendar.weekday_hour_load,
         visits.distinct_visits_with_copies,
+        quality.visit_quality_report,
     ],
 )
 def test_whole_visits_are_not_grouped_where_a_file_is_read(log, query):
