@@ -69,6 +69,7 @@ def test_one_shuffle_of_whole_visits_serves_all_steps(log, large, query, most):
         visits.distinct_visits_with_copies,
         quality.visit_quality_report,
         visits.duplicate_visit_report,
+        lambda log: quality.booking_visit_reconciliation(log, log),
     ],
 )
 def test_whole_visits_are_not_grouped_where_a_file_is_read(log, query):
