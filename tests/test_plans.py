@@ -6,7 +6,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from visitlens.operators import calendar, intervals, merging, profiles, quality, repair, retention, visits
+from visitlens.operators import calendar, history, intervals, merging, profiles, quality, repair, retention, visits
 from visitlens.schema import VISITS_SCHEMA
 
 
@@ -70,6 +70,7 @@ def test_one_shuffle_of_whole_visits_serves_all_steps(log, large, query, most):
         quality.visit_quality_report,
         visits.duplicate_visit_report,
         lambda log: quality.booking_visit_reconciliation(log, log),
+        history.student_history,
     ],
 )
 def test_whole_visits_are_not_grouped_where_a_file_is_read(log, query):
