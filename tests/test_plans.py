@@ -71,6 +71,7 @@ def test_one_shuffle_of_whole_visits_serves_all_steps(log, large, query, most):
         visits.duplicate_visit_report,
         lambda log: quality.booking_visit_reconciliation(log, log),
         history.student_history,
+        visits.distinct_visit_days,
     ],
 )
 def test_whole_visits_are_not_grouped_where_a_file_is_read(log, query):
