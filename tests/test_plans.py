@@ -72,6 +72,7 @@ def test_one_shuffle_of_whole_visits_serves_all_steps(log, large, query, most):
         lambda log: quality.booking_visit_reconciliation(log, log),
         history.student_history,
         visits.distinct_visit_days,
+        calendar.weekly_usage_trend,
     ],
 )
 def test_whole_visits_are_not_grouped_where_a_file_is_read(log, query):
