@@ -6,7 +6,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from visitlens.operators import calendar, history, intervals, merging, profiles, quality, repair, retention, visits
+from visitlens.operators import calendar, engagement, history, intervals, merging, profiles, quality, repair, retention, visits
 from visitlens.schema import VISITS_SCHEMA
 
 
@@ -73,6 +73,7 @@ def test_one_shuffle_of_whole_visits_serves_all_steps(log, large, query, most):
         history.student_history,
         visits.distinct_visit_days,
         calendar.weekly_usage_trend,
+        lambda log: engagement.enrich_with_segments(as_bookings(log), engagement.engagement_segments(log)),
     ],
 )
 def test_whole_visits_are_not_grouped_where_a_file_is_read(log, query):
