@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from visitlens.operators import calendar, engagement, history, intervals, merging, profiles, quality, repair, retention, visits
-from visitlens.schema import VISITS_SCHEMA
+from visitlens.schema import VISIT_LINES_SCHEMA, VISITS_SCHEMA
+from visitlens.sources import exports
 
 
 @pytest.fixture(scope="module")
@@ -74,6 +75,7 @@ def test_one_shuffle_of_whole_visits_serves_all_steps(log, large, query, most):
         visits.distinct_visit_days,
         calendar.weekly_usage_trend,
         lambda log: engagement.enrich_with_segments(as_bookings(log), engagement.engagement_segments(log)),
+        lambda log: exports.audit_log(log, log.sparkSession.createDataFrame([], VISIT_LINES_SCHEMA)),
     ],
 )
 def test_whole_visits_are_not_grouped_where_a_file_is_read(log, query):
