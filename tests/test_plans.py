@@ -82,3 +82,12 @@ def test_whole_visits_are_not_grouped_where_a_file_is_read(log, query):
     shuffled = [part for part in plan(query(log)).split("Exchange")[1:] if "FileScan" in part]
     read = [part.split("FileScan")[0] for part in shuffled]
     assert not [part for part in read if re.search(r"Aggregate\(keys=\[[^\]]*start_ts", part)]
+
+
+def test_export_lines_are_not_grouped_where_a_file_is_read(spark, tmp_path):
+    loaded = datetime(2021, 9, 1)
+    rows = [(i, "a.csv", i, loaded, f"made-up line {i}") for i in range(20)]
+    spark.createDataFrame(rows, VISIT_LINES_SCHEMA.fieldNames()).write.parquet(str(tmp_path / "lines"))
+    lines = spark.read.parquet(str(tmp_path / "lines"))
+    read = [part.split("FileScan")[0] for part in plan(exports.mark_resends(lines)).split("Exchange")[1:] if "FileScan" in part]
+    assert read and not [part for part in read if "Aggregate" in part]

@@ -22,6 +22,7 @@ All steps are built-in expressions; no Python touches the lines.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,7 +30,7 @@ from pyspark.sql.types import StructType
 
 from visitlens.functions.labels import is_study, segment_label
 from visitlens.schema import STUDY_SERVICE, VISIT_LINES_SCHEMA, VISITS_SCHEMA
-from visitlens.sources.exports import INGEST_COLUMNS, first_copies, mark_resends, parse_lines, visit_line_rejects
+from visitlens.sources.exports import INGEST_COLUMNS, judge_copies, parse_lines
 
 CLOSE_DAYS = 8
 
@@ -114,19 +115,22 @@ def read_batches(spark: SparkSession, root: str, name: str, tables: dict[str, st
 
 
 def _load_lines(batch: Batch, lines: DataFrame) -> DataFrame:
-    """Split a batch into accepted, re-sent and rejected lines; return the accepted ones."""
-    known = batch.earlier("texts")
-    sent = lines.select(text_key().alias("text")).distinct()
-    known = known.join(sent, on="text", how="left_semi")
-    marked = mark_resends(lines, text_key(), known)
-    resent = F.col("original_line_id").isNotNull()
-    batch.save("resends", marked.where(resent).select("line_id", "source_file", "original_line_id"))
-    batch.save("quarantine", visit_line_rejects(lines))
+    """Split a batch into accepted, re-sent and rejected lines; return the accepted ones.
+
+    The lines are judged and parsed once, and kept on disk while the tables are written.
+    """
+    sent = lines.select(text_key().alias("text"))
+    known = batch.earlier("texts").join(sent, on="text", how="left_semi")
+    judged = parse_lines(judge_copies(lines, text_key(), known)).drop("line").persist(StorageLevel.DISK_ONLY)
+    resent, valid = F.col("original_line_id").isNotNull(), F.col("reason").isNull()
+    batch.save("resends", judged.where(resent).select("line_id", "source_file", "original_line_id"))
+    batch.save("quarantine", judged.where(~valid).select("line_id", "source_file", "line_no", "field_count", "reason"))
     # Two files per text are enough to judge every later copy, so the state stops growing with re-sends.
-    fresh = first_copies(lines, text_key(), known).where("fresh")
-    batch.save("texts", fresh.select("text", "source_file", "first"))
-    kept = parse_lines(marked.where(~resent).select(*lines.columns)).where(F.col("reason").isNull())
-    return batch.save("visits", kept.select(*INGEST_COLUMNS, "loaded_ts"))
+    first = F.struct("loaded_ts", "line_id").alias("first")
+    batch.save("texts", judged.where(F.col("new_text").isNotNull()).select(F.col("new_text").alias("text"), "source_file", first))
+    log = batch.save("visits", judged.where(valid & ~resent).select(*INGEST_COLUMNS, "loaded_ts"))
+    judged.unpersist()
+    return log
 
 
 def _close_days(batch: Batch, lines: DataFrame, log: DataFrame) -> None:
