@@ -91,3 +91,8 @@ def test_export_lines_are_not_grouped_where_a_file_is_read(spark, tmp_path):
     lines = spark.read.parquet(str(tmp_path / "lines"))
     read = [part.split("FileScan")[0] for part in plan(exports.mark_resends(lines)).split("Exchange")[1:] if "FileScan" in part]
     assert read and not [part for part in read if "Aggregate" in part]
+
+
+@pytest.mark.parametrize("query", [visits.distinct_visits, visits.distinct_visits_with_copies])
+def test_visits_are_grouped_in_all_shuffle_partitions(spark, log, query):
+    assert query(log).rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))

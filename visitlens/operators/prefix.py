@@ -31,6 +31,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from visitlens.operators.visits import spread_by
+
 _GROUP = "__g"
 BUCKET = "__b"
 
@@ -52,7 +54,7 @@ def distinct_in_buckets(df: DataFrame, keys: Sequence[str], buckets: Sequence[Co
     same keys and buckets that follow. The key columns travel inside the bucket.
     """
     rest = [c for c in df.columns if c not in keys]
-    rows = _prepare(df, keys, buckets).select(BUCKET, *rest).repartition(BUCKET).distinct()
+    rows = spread_by(_prepare(df, keys, buckets).select(BUCKET, *rest), BUCKET).distinct()
     return rows.select(*[F.col(f"{BUCKET}.{_GROUP}.{c}").alias(c) if c in keys else F.col(c) for c in df.columns], BUCKET)
 
 

@@ -15,6 +15,15 @@ from pyspark.sql import functions as F
 from visitlens.schema import VISIT_COLUMNS
 
 
+def spread_by(rows: DataFrame, *columns: str) -> DataFrame:
+    """The same rows, with those that agree in ``columns`` in one of the session's shuffle partitions.
+
+    The number is given, as adaptive execution otherwise merges partitions until
+    each holds more than a million visits, all of which a grouping keeps in memory.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
+
+
 def equal_rows_together(rows: DataFrame) -> DataFrame:
     """The same rows, with equal ones in one partition, for a grouping by all columns.
 
@@ -23,7 +32,7 @@ def equal_rows_together(rows: DataFrame) -> DataFrame:
     Floating point columns are left out, as equal numbers can differ in their bits.
     """
     exact = [c for c, kind in rows.dtypes if kind not in ("double", "float")]
-    return rows.repartition(*exact) if exact else rows
+    return spread_by(rows, *exact) if exact else rows
 
 
 def distinct_visits(visits: DataFrame, columns: Sequence[str] = VISIT_COLUMNS) -> DataFrame:
