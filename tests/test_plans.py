@@ -96,3 +96,8 @@ def test_export_lines_are_not_grouped_where_a_file_is_read(spark, tmp_path):
 @pytest.mark.parametrize("query", [visits.distinct_visits, visits.distinct_visits_with_copies])
 def test_visits_are_grouped_in_all_shuffle_partitions(spark, log, query):
     assert query(log).rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_lines_without_quotes_split_at_plain_commas(spark):
+    lines = spark.range(1).select(F.concat(F.lit("a,"), F.col("id")).alias("line"))
+    assert re.search(r"split\([^()]*(\([^()]*\))?[^()]*, ,, -1\)", plan(exports.split_fields(lines)))
