@@ -101,3 +101,14 @@ def test_visits_are_grouped_in_all_shuffle_partitions(spark, log, query):
 def test_lines_without_quotes_split_at_plain_commas(spark):
     lines = spark.range(1).select(F.concat(F.lit("a,"), F.col("id")).alias("line"))
     assert re.search(r"split\([^()]*(\([^()]*\))?[^()]*, ,, -1\)", plan(exports.split_fields(lines)))
+
+
+# Queries that group whole visits.
+GROUPED = {
+    "weekday_hour_load": calendar.weekday_hour_load,
+}
+
+
+@pytest.mark.parametrize("query", GROUPED.values(), ids=GROUPED)
+def test_partitions_of_whole_visits_are_never_merged(log, query):
+    assert "REPARTITION_BY_NUM" in plan(query(log))
