@@ -106,6 +106,7 @@ def test_lines_without_quotes_split_at_plain_commas(spark):
 # Queries that group whole visits.
 GROUPED = {
     "weekday_hour_load": calendar.weekday_hour_load,
+    "visit_quality_report": quality.visit_quality_report,
 }
 
 
