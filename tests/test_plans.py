@@ -107,6 +107,7 @@ def test_lines_without_quotes_split_at_plain_commas(spark):
 GROUPED = {
     "weekday_hour_load": calendar.weekday_hour_load,
     "visit_quality_report": quality.visit_quality_report,
+    "duplicate_visit_report": visits.duplicate_visit_report,
 }
 
 
