@@ -108,6 +108,7 @@ GROUPED = {
     "weekday_hour_load": calendar.weekday_hour_load,
     "visit_quality_report": quality.visit_quality_report,
     "duplicate_visit_report": visits.duplicate_visit_report,
+    "booking_visit_reconciliation": lambda log: quality.booking_visit_reconciliation(log, log),
 }
 
 
