@@ -109,6 +109,7 @@ GROUPED = {
     "visit_quality_report": quality.visit_quality_report,
     "duplicate_visit_report": visits.duplicate_visit_report,
     "booking_visit_reconciliation": lambda log: quality.booking_visit_reconciliation(log, log),
+    "build_student_history": history.student_history,
 }
 
 
