@@ -110,6 +110,7 @@ GROUPED = {
     "duplicate_visit_report": visits.duplicate_visit_report,
     "booking_visit_reconciliation": lambda log: quality.booking_visit_reconciliation(log, log),
     "build_student_history": history.student_history,
+    "distinct_visit_days": visits.distinct_visit_days,
 }
 
 
