@@ -111,6 +111,7 @@ GROUPED = {
     "booking_visit_reconciliation": lambda log: quality.booking_visit_reconciliation(log, log),
     "build_student_history": history.student_history,
     "distinct_visit_days": visits.distinct_visit_days,
+    "weekly_usage_trend": calendar.weekly_usage_trend,
 }
 
 
