@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from visitlens.operators import calendar, engagement, history, intervals, merging, profiles, quality, repair, retention, visits
+from visitlens.operators.prefix import kept_by_month
 from visitlens.schema import VISIT_LINES_SCHEMA, VISITS_SCHEMA
 from visitlens.sources import exports
 
@@ -46,6 +47,22 @@ def test_tables_with_a_row_per_visit_or_hour_are_not_broadcast(log, query):
     assert "Broadcast" not in plan(query(log))
 
 
+@pytest.mark.parametrize("query", [retention.visit_sequence, retention.retention_cohorts, retention.return_gaps])
+def test_outputs_of_a_kept_log_do_not_move_its_visits_again(log, large, query):
+    with kept_by_month(log) as once:
+        assert "REPARTITION_BY_NUM" not in plan(query(once)).split("InMemoryRelation")[0]
+
+
+def test_bookings_move_once_for_the_first_tutoring_visits(log, large):
+    enriched = engagement.enrich_with_segments(as_bookings(log), engagement.engagement_segments(log))
+    rows = plan(engagement.first_tutoring_visit(enriched))
+    assert not re.search(r"Filter[^\n]*service_kind", rows)
+
+
+def test_numbered_visits_lie_together_by_month(log):
+    assert "date_trunc(hour" not in plan(retention.visit_sequence(log))
+
+
 def test_repairs_leave_the_log_in_place(log, large):
     assert plan(repair.repaired_visits(log)).count("BroadcastHashJoin") == 3
 
