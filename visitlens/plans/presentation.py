@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitlens.operators import engagement, retention, usage
-from visitlens.operators.prefix import global_row_number
+from visitlens.operators.prefix import global_row_number, kept_by_month
 from visitlens.sources.tables import materialize
 
 # Columns each dataset is sorted by.
@@ -54,22 +54,32 @@ def in_order(dataset: DataFrame, sort_columns: list[str]) -> DataFrame:
 
 def ordered_datasets(visits: DataFrame, bookings: DataFrame, prefix: str = "ordered_") -> DataFrame:
     """Save every dataset in order; return each row's position and sort columns."""
-    segments = materialize(engagement.engagement_segments(visits), prefix + "segment_input")
-    enriched = materialize(engagement.enrich_with_segments(bookings, segments), prefix + "booking_input")
+    with kept_by_month(visits) as once:
+        return _save_in_order(once, visits, bookings, prefix)
+
+
+def _save_in_order(once: DataFrame, visits: DataFrame, bookings: DataFrame, prefix: str) -> DataFrame:
+    segments = materialize(engagement.engagement_segments(once), prefix + "segment_input")
+    saved: dict[str, DataFrame] = {}
+
+    def enriched() -> DataFrame:
+        # Saved by term and student, so the bookings of a student lie together.
+        return saved["enrich_with_segments"].drop("position")
+
     build: dict[str, Callable[[], DataFrame]] = {
-        "visit_sequence": lambda: retention.visit_sequence(visits),
-        "retention_cohorts": lambda: retention.retention_cohorts(visits),
+        "visit_sequence": lambda: retention.visit_sequence(once),
+        "retention_cohorts": lambda: retention.retention_cohorts(once),
         "engagement_segments": lambda: segments,
-        "enrich_with_segments": lambda: enriched,
-        "first_visit": lambda: engagement.first_visit(enriched),
-        "first_tutoring_visit": lambda: engagement.first_tutoring_visit(enriched),
+        "enrich_with_segments": lambda: engagement.enrich_with_segments(bookings, segments),
+        "first_visit": lambda: engagement.first_visit(enriched()),
+        "first_tutoring_visit": lambda: engagement.first_tutoring_visit(enriched()),
         "cross_subject_usage": lambda: usage.cross_subject_usage(visits),
         "course_service_counts": lambda: usage.course_service_counts(bookings),
     }
     rows = None
     for name, sort_columns in SORT_COLUMNS.items():
-        saved = materialize(in_order(build[name](), sort_columns), prefix + name)
-        listed = saved.select(
+        saved[name] = materialize(in_order(build[name](), sort_columns), prefix + name)
+        listed = saved[name].select(
             F.lit(name).alias("dataset"),
             "position",
             *[
